@@ -283,3 +283,119 @@ def run_first_n_readings(spark: SparkSession, tables: str, n: int = 100) -> Data
 def run_newest_n_readings(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
     """Each device's newest ``n`` readings by arrival number, newest first."""
     return picks.top_n_by_idx(read_table(spark, tables, "readings"), n, newest=True)
+
+
+# Bulk answers to a table of report requests.
+
+FAN_OUT_SALTS = 64
+
+
+def _every_device(requests: DataFrame, devices: DataFrame, salts: int = FAN_OUT_SALTS) -> DataFrame:
+    """Pair each request with every device, as an equi-join on a device bucket.
+
+    Each request is repeated once per bucket and each device lands in one
+    bucket, so the pairs are produced by a distributed hash join with no
+    nested-loop plan; the number of pairs equals the number of report
+    rows the requests ask for, nothing more.
+    """
+    buckets = devices.withColumn("_bucket", F.pmod(F.xxhash64("device_id"), F.lit(salts)))
+    return (
+        requests.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .join(buckets, "_bucket")
+        .drop("_bucket")
+    )
+
+
+_ANSWER_COLUMNS = [
+    "request_id", "device_id", "slot", "temperature", "humidity", "ground1", "ground2",
+    "created_at", "sysfan", "wpump", "led",
+]
+
+
+def answer_requests(requests: DataFrame, readings: DataFrame) -> DataFrame:
+    """Rows of every valid request's report, for its device or every device.
+
+    ``latest`` gives one row as :func:`picks.latest_by_time`, ``first100``
+    the rows of :func:`picks.top_n_by_idx`, ``hourly`` 24 slots, ``week`` 7
+    days and ``month`` the month's length in days from its first Monday.
+    ``slot`` numbers the rows of one report from 0. Only the days that some
+    request asks for are aggregated: readings are semi-joined to that
+    small set of days before the per-slot picks.
+    """
+    from glasshouse.operators.requests import resolve_requests
+
+    valid = resolve_requests(requests).filter("ok").drop("ok", "reject_reason")
+    devices = device_list(readings)
+    scoped = valid.filter(F.col("device_id").isNotNull()).unionByName(
+        _every_device(valid.filter(F.col("device_id").isNull()).drop("device_id"), devices)
+    )
+    none_int = F.lit(None).cast("int")
+
+    latest = (
+        scoped.filter(F.col("kind_norm") == "latest")
+        .join(picks.latest_by_time(readings), "device_id")
+        .select(
+            "request_id", "device_id", F.lit(0).alias("slot"),
+            F.col("latest_temperature").alias("temperature"), F.col("latest_humidity").alias("humidity"),
+            F.col("latest_ground1").alias("ground1"), F.col("latest_ground2").alias("ground2"),
+            "created_at", F.col("latest_sysfan").alias("sysfan"), F.col("latest_wpump").alias("wpump"),
+            F.col("latest_led").alias("led"),
+        )
+    )
+
+    first = (
+        scoped.filter(F.col("kind_norm") == "first100")
+        .join(picks.top_n_by_idx(readings, 100), "device_id")
+        .select(
+            "request_id", "device_id", F.col("index").alias("slot"),
+            F.col("Date_temperature").alias("temperature"), F.col("Date_humidity").alias("humidity"),
+            F.col("Date_ground1").alias("ground1"), F.col("Date_ground2").alias("ground2"),
+            F.col("Created_at").alias("created_at"), none_int.alias("sysfan"), none_int.alias("wpump"),
+            none_int.alias("led"),
+        )
+    )
+
+    day_of = F.to_date("created_at")
+    hourly_req = scoped.filter(F.col("kind_norm") == "hourly")
+    hourly_days = hourly_req.select(F.col("period_start").alias("_day")).distinct()
+    hourly_picks = picks.first_per_group(
+        readings.join(hourly_days, day_of == F.col("_day"), "left_semi"),
+        {"day": day_of, "hour": F.hour("created_at")},
+    )
+    hourly = (
+        hourly_req.select(
+            "request_id", "device_id", F.col("period_start").alias("day"),
+            F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"),
+        )
+        .join(hourly_picks, ["device_id", "day", "hour"], "left")
+        .select(
+            "request_id", "device_id", F.col("hour").alias("slot"), *MEASURES, "created_at",
+            none_int.alias("sysfan"), none_int.alias("wpump"), none_int.alias("led"),
+        )
+    )
+
+    period_req = (
+        scoped.filter(F.col("kind_norm").isin("week", "month"))
+        .select(
+            "request_id", "device_id", "period_start",
+            F.explode(F.sequence(F.lit(0), F.col("period_days") - 1)).alias("slot"),
+        )
+        .withColumn("day", F.date_add("period_start", F.col("slot")))
+    )
+    period_days = period_req.select(F.col("day").alias("_day")).distinct()
+    daily = picks.daily_first(readings.join(period_days, day_of == F.col("_day"), "left_semi")).drop("idx")
+    period = (
+        period_req.join(daily, ["device_id", "day"], "left")
+        .select(
+            "request_id", "device_id", "slot", *MEASURES,
+            F.coalesce(F.col("created_at"), F.col("day").cast("timestamp_ntz")).alias("created_at"),
+            none_int.alias("sysfan"), none_int.alias("wpump"), none_int.alias("led"),
+        )
+    )
+    out = latest.unionByName(first).unionByName(hourly).unionByName(period)
+    return out.select(*[F.col(c).cast("int") if c == "slot" else F.col(c) for c in _ANSWER_COLUMNS])
+
+
+def run_answer_report_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Answer the request table in bulk against the readings."""
+    return answer_requests(read_table(spark, tables, "report_requests"), read_table(spark, tables, "readings"))
