@@ -101,3 +101,19 @@ def reject_frames(frame_rows, clocks):
             out.append((r["device_id"], r["seq"], local_time(r["received_at"], clocks.get(r["device_id"])),
                         r["line"], reason, bad))
     return out
+
+
+def min_gap(rows, gap_seconds):
+    """rows: (key, order, time) sorted any way; returns kept (key, order)."""
+    by_key = {}
+    for key, order, t in rows:
+        by_key.setdefault(key, []).append((order, t))
+    kept = []
+    for key, items in by_key.items():
+        items.sort(key=lambda x: x[0])
+        last = None
+        for order, t in items:
+            if last is None or (t - last).total_seconds() >= gap_seconds:
+                kept.append((key, order))
+                last = t
+    return kept
