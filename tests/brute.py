@@ -117,3 +117,94 @@ def min_gap(rows, gap_seconds):
                 kept.append((key, order))
                 last = t
     return kept
+
+
+FIELD_PREFIXES = [("IsRun : ", "is_run"), ("SYSFAN : ", "sysfan"), ("WPUMP : ", "wpump"), ("LED : ", "led"),
+                  ("Humidity : ", "humidity"), ("Temperature : ", "temperature"),
+                  ("Ground1 :", "ground1"), ("Ground2 :", "ground2")]
+
+
+def parse_field_line(line):
+    """(field, value, ok, blank) with flags as 1.0/0.0 and NaN kept."""
+    blank = line.rstrip() == ""
+    for prefix, field in FIELD_PREFIXES:
+        if line.startswith(prefix):
+            parts = line.split(":")
+            text = parts[1].strip() if len(parts) > 1 else ""
+            if field in ("is_run", "sysfan", "wpump", "led"):
+                if not INT_RE.fullmatch(text):
+                    return field, None, False, blank
+                return field, 1.0 if int(text) == 1 else 0.0, True, blank
+            if field in ("ground1", "ground2"):
+                v = _int32(text)
+                return (field, None, False, blank) if v is None else (field, float(v), True, blank)
+            num = text.split("%" if field == "humidity" else "*C")[0].strip()
+            if not FLOAT_RE.fullmatch(num):
+                return field, None, False, blank
+            return field, float(num), True, blank
+    return None, None, True, blank
+
+
+def field_lines_by_device(field_rows):
+    seen, by_dev = set(), {}
+    for r in field_rows:
+        k = (r["device_id"], r["seq"])
+        if k in seen:
+            continue
+        seen.add(k)
+        by_dev.setdefault(r["device_id"], []).append(r)
+    for lines in by_dev.values():
+        lines.sort(key=lambda r: r["seq"])
+    return by_dev
+
+
+def _typed(state):
+    out = []
+    for f in FIELDS:
+        v = state[f]
+        if v is not None and f in ("is_run", "sysfan", "wpump", "led"):
+            v = v == 1.0
+        elif v is not None and f in ("ground1", "ground2"):
+            v = int(v)
+        out.append(v)
+    return out
+
+
+def assemble_fields(field_rows):
+    out = []
+    for dev, lines in field_lines_by_device(field_rows).items():
+        state = {f: None for f in FIELDS}
+        for r in lines:
+            field, value, ok, _ = parse_field_line(r["line"])
+            if not ok:
+                continue
+            if field is not None:
+                state[field] = value
+            out.append((dev, r["seq"], r["received_at"], *_typed(state)))
+    return out
+
+
+def ingest_fields(field_rows, gap_seconds=1.0):
+    out = []
+    for dev, lines in field_lines_by_device(field_rows).items():
+        state = {f: None for f in FIELDS}
+        last, idx = None, 0
+        for r in lines:
+            field, value, ok, blank = parse_field_line(r["line"])
+            if not ok:
+                continue
+            if field is not None:
+                state[field] = value
+            if blank:
+                continue
+            t = r["received_at"]
+            if last is None or (t - last).total_seconds() >= gap_seconds:
+                last = t
+                idx += 1
+                vals = _typed(state)
+                for i in (4, 5):
+                    if vals[i] is not None and math.isnan(vals[i]):
+                        vals[i] = None
+                ts = t.replace(microsecond=0)
+                out.append((dev, idx, *vals, ts, ts, None, ts.date()))
+    return out
