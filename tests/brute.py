@@ -208,3 +208,61 @@ def ingest_fields(field_rows, gap_seconds=1.0):
                 ts = t.replace(microsecond=0)
                 out.append((dev, idx, *vals, ts, ts, None, ts.date()))
     return out
+
+
+import json
+
+PROFILE_KEYS = ["id", "email", "verified_email", "name", "given_name", "family_name", "picture", "locale"]
+
+
+def _decode(payload):
+    try:
+        v = json.loads(payload)
+    except (ValueError, TypeError):
+        return None
+    return v if isinstance(v, dict) else None
+
+
+def lenient_profile(payload):
+    v = _decode(payload)
+    if v is None:
+        return False, [None] * 8
+    out = []
+    for k in PROFILE_KEYS:
+        x = v.get(k)
+        if k == "verified_email":
+            out.append(x if isinstance(x, bool) else None)
+        elif k == "family_name" and k not in v:
+            out.append("")
+        else:
+            out.append(x if isinstance(x, str) else None)
+    return True, out
+
+
+def strict_profile(payload):
+    v = _decode(payload)
+    if v is None:
+        return None, False, "not_json", []
+    pid = v.get("id") if isinstance(v.get("id"), str) else None
+    missing = [k for k in PROFILE_KEYS if k not in v]
+    if missing:
+        return pid, False, "missing_key", missing
+    if any(v[k] is None for k in ["id", "email", "verified_email", "name", "given_name", "family_name"]):
+        return pid, False, "null_value", []
+    return pid, True, None, []
+
+
+def upsert(profiles, events):
+    """profiles: list of 8-tuples; events: (event_id, received_at, payload)."""
+    table = {p[0]: tuple(p) for p in profiles}
+    best = {}
+    for event_id, received_at, payload in events:
+        ok, fields = lenient_profile(payload)
+        if not ok or not isinstance(fields[0], str) or fields[0] == "":
+            continue
+        key = (received_at, event_id)
+        if fields[0] not in best or key > best[fields[0]][0]:
+            best[fields[0]] = (key, tuple(fields))
+    for pid, (_, fields) in best.items():
+        table[pid] = fields
+    return list(table.values())
