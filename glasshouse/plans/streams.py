@@ -34,3 +34,28 @@ def run_stream_min_gap_sample(spark: SparkSession, tables: str) -> DataFrame:
     stream = read_table_stream(spark, tables, "readings")
     run_until_caught_up(lambda: sr.start_stream_min_gap(stream, f"{work}/kept", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/kept")
+
+
+def run_stream_ingest_frame_logs(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings table written by streaming frame ingest over the frame log."""
+    from glasshouse.sources.tables import read_path, read_table
+    from glasshouse.streaming.ingest import start_stream_ingest_frames
+
+    work = new_scratch_dir(spark, "stream-frames")
+    stream = read_table_stream(spark, tables, "frame_log")
+    devices = read_table(spark, tables, "devices")
+    run_until_caught_up(lambda: start_stream_ingest_frames(
+        stream, devices, f"{work}/readings", f"{work}/rejects", f"{work}/checkpoint"))
+    return read_path(spark, f"{work}/readings", "readings")
+
+
+def run_stream_field_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings table written by streaming legacy snapshots over the field log."""
+    from glasshouse.sources.tables import read_path
+    from glasshouse.streaming.ingest import start_stream_field_snapshots
+
+    work = new_scratch_dir(spark, "stream-fields")
+    stream = read_table_stream(spark, tables, "field_log")
+    run_until_caught_up(lambda: start_stream_field_snapshots(
+        stream, f"{work}/readings", f"{work}/rejects", f"{work}/checkpoint"))
+    return read_path(spark, f"{work}/readings", "readings")

@@ -266,3 +266,29 @@ def upsert(profiles, events):
     for pid, (_, fields) in best.items():
         table[pid] = fields
     return list(table.values())
+
+
+def late_frames(frame_rows):
+    """(device_id, seq) of first landings that are late: a line of the same
+    device with a greater seq landed strictly earlier."""
+    by_dev = {}
+    for r in frame_rows:
+        by_dev.setdefault(r["device_id"], []).append((r["landed_at"], r["seq"]))
+    late = set()
+    firsts = {(r["device_id"], r["seq"]): r for r in first_deliveries(frame_rows)}
+    for dev, items in by_dev.items():
+        items.sort()
+        best = None
+        i = 0
+        while i < len(items):
+            j = i
+            while j < len(items) and items[j][0] == items[i][0]:
+                j += 1
+            for landed, seq in items[i:j]:
+                first = firsts[(dev, seq)]
+                if first["landed_at"] == landed and best is not None and seq < best:
+                    late.add((dev, seq))
+            for _, seq in items[i:j]:
+                best = seq if best is None else max(best, seq)
+            i = j
+    return late
