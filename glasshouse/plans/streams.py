@@ -59,3 +59,15 @@ def run_stream_field_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     run_until_caught_up(lambda: start_stream_field_snapshots(
         stream, f"{work}/readings", f"{work}/rejects", f"{work}/checkpoint"))
     return read_path(spark, f"{work}/readings", "readings")
+
+
+def run_stream_upsert_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles after the login stream is consumed."""
+    from glasshouse.sources.tables import read_table
+    from glasshouse.streaming.profiles import current_profiles, start_stream_upsert_profiles
+
+    work = new_scratch_dir(spark, "stream-profiles")
+    stream = read_table_stream(spark, tables, "profile_events")
+    run_until_caught_up(lambda: start_stream_upsert_profiles(
+        stream, f"{work}/winners", f"{work}/rejects", f"{work}/checkpoint"))
+    return current_profiles(read_table(spark, tables, "profiles"), spark, f"{work}/winners")

@@ -62,3 +62,24 @@ def test_latest_stream_equals_batch_across_batches(spark, sf001):
     got = sr.current_latest(spark, f"{work}/changes")
     expected = picks.latest_by_time(read_table(spark, sf001, "readings"))
     assert normalize(spark_rows(got)) == normalize(spark_rows(expected))
+
+
+def test_profile_stream_equals_batch_across_batches(spark, odd):
+    from glasshouse.streaming.profiles import current_profiles, start_stream_upsert_profiles
+
+    work = new_scratch_dir(spark, "profiles-stream")
+    events = read_table(spark, odd, "profile_events")
+    # Later logins in earlier files: the greatest (received_at, event_id) must still win.
+    events.filter(F.col("event_id") % 3 == 0).coalesce(1).write.parquet(f"{work}/in/part-0")
+    events.filter(F.col("event_id") % 3 == 1).coalesce(1).write.parquet(f"{work}/in/part-1")
+    events.filter(F.col("event_id") % 3 == 2).coalesce(1).write.parquet(f"{work}/in/part-2")
+    for upto in ("{0,1}", "{0,1,2}"):
+        stream = (spark.readStream.schema(schemas.PROFILE_EVENTS).option("maxFilesPerTrigger", 1)
+                  .parquet(f"{work}/in/part-{upto}"))
+        run_until_caught_up(lambda: start_stream_upsert_profiles(stream, f"{work}/w", f"{work}/r", f"{work}/cp"))
+    start = read_table(spark, odd, "profiles")
+    got = current_profiles(start, spark, f"{work}/w")
+    current = [tuple(r) for r in start.collect()]
+    expected = brute.upsert(current, [(r.event_id, r.received_at, r.payload) for r in events.collect()])
+    assert normalize(spark_rows(got)) == normalize(expected)
+    assert normalize(spark_rows(streams.run_stream_upsert_profiles(spark, odd))) == normalize(expected)
