@@ -62,80 +62,116 @@ def _split_item(x: Column) -> Column:
     )
 
 
-def _number_text(p: Column) -> Column:
-    key, raw = p["key"], p["raw"]
-    num = (
+def _number_text(key: Column, raw: Column) -> Column:
+    return (
         F.when(key == "humidity", strip_ws(F.substring_index(raw, _UNIT["humidity"], 1)))
         .when(key == "temperature", strip_ws(F.substring_index(raw, _UNIT["temperature"], 1)))
         .otherwise(raw)
     )
-    return F.struct(key.alias("key"), num.alias("num"), p["format_bad"].alias("format_bad"))
 
 
-def _check_item(p: Column) -> Column:
-    key, num = p["key"], p["num"]
-    value_ok = (
+def _value_ok(key: Column, num: Column) -> Column:
+    return (
         F.when(key.isin(*_FLAG_KEYS), is_int_text(num))
         .when(key.isin(*_INT_KEYS), int_text_fits(num))
         .when(key.isin("humidity", "temperature"), is_float_text(num))
         .otherwise(F.lit(True))
     )
+
+
+def _apply_item(acc: Column, p: Column) -> Column:
+    """Fold one split item into the line's running parse state."""
+    key = p["key"]
+    num = _number_text(key, p["raw"])
+    stopped = acc["first_bad"] > 0
+    bad = p["format_bad"] | ~_value_ok(key, num)
+    applies = ~stopped & ~bad
+    texts = [F.when(applies & (key == k), num).otherwise(acc[k]).alias(k) for k in _KEYS]
     return F.struct(
-        key.alias("key"),
-        num.alias("num"),
-        p["format_bad"].alias("format_bad"),
-        (p["format_bad"] | ~value_ok).alias("bad"),
+        (acc["n"] + 1).alias("n"),
+        F.when(stopped, acc["first_bad"]).when(bad, acc["n"] + 1).otherwise(F.lit(0)).alias("first_bad"),
+        F.when(stopped, acc["format_bad"]).otherwise(p["format_bad"]).alias("format_bad"),
+        *texts,
+        (acc["_touched"] | (applies & key.isin(*_KEYS))).alias("_touched"),
     )
 
 
-def with_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_items`` (raw item texts), ``_parsed`` (one struct per item:
-    normalised key, number text, and whether it is bad) and ``_first_bad``
-    (1-based position of the first bad item, 0 if none).
-
-    Each step is its own projection over the previous array, so the key
-    normalisation is computed once per item.
-    """
-    items = F.split(F.col(line_col), ITEM_SEPARATOR, -1)
-    return (
-        lines.withColumn("_items", items)
-        .withColumn("_parsed", F.transform("_items", _split_item))
-        .withColumn("_parsed", F.transform("_parsed", _number_text))
-        .withColumn("_parsed", F.transform("_parsed", _check_item))
-        .withColumn(
-            "_first_bad", F.array_position(F.transform("_parsed", lambda p: p["bad"]), True).cast("int")
-        )
+def _parse_init() -> Column:
+    return F.struct(
+        F.lit(0).alias("n"),
+        F.lit(0).alias("first_bad"),
+        F.lit(False).alias("format_bad"),
+        *[F.lit(None).cast("string").alias(k) for k in _KEYS],
+        F.lit(False).alias("_touched"),
     )
 
+# A frame exactly as the device prints it. Such a line parses with every
+# item known and valid, so its values can be read by position; all other
+# lines take the general item-by-item path.
+_INT = r"[+-]?[0-9]+"
+_INT32 = r"[+-]?[0-9]{1,9}"
+_FLOAT = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf|infinity)"
+CANONICAL_FRAME = (
+    rf"^IsRun: {_INT}, SYSFAN: {_INT}, WPUMP: {_INT}, LED: {_INT}, "
+    rf"Humidity: (?:{_FLOAT}) %, Temperature: (?:{_FLOAT}) \*C, Ground1: {_INT32}, Ground2: {_INT32}\z"
+)
+
 
-def _applied_items() -> Column:
-    """Items before the first bad one (all items when none is bad)."""
-    return F.when(F.col("_first_bad") == 0, F.col("_parsed")).otherwise(
-        F.slice("_parsed", 1, F.col("_first_bad") - 1)
-    )
+def _canonical_text(line: Column, position: int, key: str) -> Column:
+    item = F.substring_index(F.split_part(line, F.lit(ITEM_SEPARATOR), F.lit(position)), ": ", -1)
+    if key == "humidity":
+        return F.substring_index(item, " %", 1)
+    if key == "temperature":
+        return F.substring_index(item, " *C", 1)
+    return item
 
 
-def _last_text(applied: Column, key: str) -> Column:
-    return F.try_element_at(F.filter(applied, lambda p: p["key"] == key), F.lit(-1))["num"]
+def with_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Parse the item structure of every frame line.
 
+    Adds ``_canon`` (the line is a canonical frame), ``_texts`` (the last
+    applied text of every known key and ``_touched``, whether any known key
+    was applied), ``_first_bad`` (1-based position of the first bad item, 0
+    if none) and ``_format_bad`` (that item lacks exactly one colon).
 
-def frame_values(line_col: str = "line") -> list[Column]:
-    """Expressions for ``ok``, the eight typed values set by the line (null
-    when not set), and ``_touched`` (a known key was applied), to be used on
-    a frame from :func:`with_items`."""
-    applied = _applied_items()
-    out = [(F.col("_first_bad") == 0).alias("ok")]
+    Canonical frames are read by position with whole-stage-generated code.
+    Other lines are split and folded item by item with ``aggregate`` in a
+    single projection: items apply left to right until the first bad one.
+    """
+    line = F.col(line_col)
+    general = F.aggregate(F.transform(F.split(line, ITEM_SEPARATOR, -1), _split_item), _parse_init(), _apply_item)
+    canonical = F.struct(
+        F.lit(0).alias("n"),
+        F.lit(0).alias("first_bad"),
+        F.lit(False).alias("format_bad"),
+        *[_canonical_text(line, i + 1, k).alias(k) for i, k in enumerate(_KEYS)],
+        F.lit(True).alias("_touched"),
+    )
+    return (
+        lines.withColumn("_canon", line.rlike(CANONICAL_FRAME))
+        .withColumn("_gen", F.when(F.col("_canon"), canonical).otherwise(general))
+        .withColumn("_first_bad", F.col("_gen.first_bad"))
+        .withColumn("_format_bad", F.col("_gen.format_bad"))
+    )
+
+
+def with_frame_values(items: DataFrame) -> DataFrame:
+    """Add ``ok``, the eight typed values set by the line (null when not
+    set; a repeated key's last value wins) and ``_touched`` (a known key
+    was applied) to the output of :func:`with_items`."""
+    values = []
     for key, col, kind in FRAME_FIELDS:
-        text = _last_text(applied, key)
+        text = F.col(f"_gen.{key}")
         if kind == "flag":
             value = flag_value(text)
         elif kind == "int":
             value = int_value(text)
         else:
             value = float_value(text)
-        out.append(value.alias(col))
-    out.append(F.exists(applied, lambda p: p["key"].isin(*_KEYS)).alias("_touched"))
-    return out
+        values.append(value.alias(col))
+    return items.select(
+        "*", (F.col("_first_bad") == 0).alias("ok"), *values, F.col("_gen._touched").alias("_touched")
+    )
 
 
 def first_deliveries(frame_log: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
@@ -155,24 +191,25 @@ def first_deliveries(frame_log: DataFrame, extra_keys: tuple[str, ...] = ()) ->
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Each frame line as eight typed, nullable values and an ``ok`` flag,
     without carrying state between lines. NaN stays NaN."""
-    parsed = with_items(frames).select("device_id", "seq", *frame_values())
-    return parsed.select("device_id", "seq", "ok", *FIELD_COLUMNS)
+    return with_frame_values(with_items(frames)).select("device_id", "seq", "ok", *FIELD_COLUMNS)
+
+
+def reject_columns(line_col: str = "line") -> list[Column]:
+    """``reason`` and ``bad_item`` of a line from :func:`with_items` that
+    writes no reading: ``empty`` for an empty line, otherwise
+    ``item_format`` or ``bad_value`` for its first bad item, whose text is
+    returned exactly as in the line."""
+    line = F.col(line_col)
+    first_bad = F.col("_first_bad")
+    reason = F.when(line == "", "empty").when(F.col("_format_bad"), "item_format").otherwise("bad_value")
+    bad_item = F.when(line != "", F.element_at(F.split(line, ITEM_SEPARATOR, -1), first_bad))
+    return [F.when(first_bad > 0, reason).alias("reason"), F.when(first_bad > 0, bad_item).alias("bad_item")]
 
 
 def reject_reasons(parsed_items: DataFrame) -> DataFrame:
     """Rows of :func:`with_items` output that write no reading, with
-    ``reason`` (``empty``, ``item_format`` or ``bad_value``) and ``bad_item``,
-    the offending item's text exactly as in the line."""
-    first_bad = F.col("_first_bad")
-    bad = F.element_at("_parsed", first_bad)
-    return parsed_items.filter(first_bad > 0).select(
-        "*",
-        F.when(F.col("line") == "", "empty")
-        .when(bad["format_bad"], "item_format")
-        .otherwise("bad_value")
-        .alias("reason"),
-        F.when(F.col("line") != "", F.element_at("_items", first_bad)).alias("bad_item"),
-    )
+    ``reason`` and ``bad_item`` (see :func:`reject_columns`)."""
+    return parsed_items.filter(F.col("_first_bad") > 0).select("*", *reject_columns())
 
 
 FARM_ZONE = "Asia/Seoul"

@@ -157,15 +157,11 @@ def parsed_frame_stream(frame_log: DataFrame, devices: DataFrame) -> DataFrame:
     """Frame lines in farm-local time with their parsed values, ``ok``,
     ``_touched`` and, for bad lines, the reject reason and item."""
     items = fr.with_items(fr.localize_times(frame_log, devices))
-    parsed = items.select("*", *fr.frame_values())
-    reason = F.when(F.col("line") == "", "empty").when(
-        F.element_at("_parsed", F.greatest(F.col("_first_bad"), F.lit(1)))["format_bad"], "item_format"
-    ).otherwise("bad_value")
+    parsed = fr.with_frame_values(items)
     return parsed.select(
         "device_id", "seq", "received_at", "line", "landed_at", "ok", "_touched", *fr.FIELD_COLUMNS,
         F.isnan("humidity").alias("_nan_humidity"), F.isnan("temperature").alias("_nan_temperature"),
-        F.when(~F.col("ok"), reason).alias("reason"),
-        F.when(~F.col("ok") & (F.col("line") != ""), F.element_at("_items", F.col("_first_bad"))).alias("bad_item"),
+        *fr.reject_columns(),
     )
 
 
