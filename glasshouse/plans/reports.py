@@ -312,15 +312,19 @@ _ANSWER_COLUMNS = [
 ]
 
 
-def answer_requests(requests: DataFrame, readings: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, readings: DataFrame, prune_partitions: bool = False) -> DataFrame:
     """Rows of every valid request's report, for its device or every device.
 
     ``latest`` gives one row as :func:`picks.latest_by_time`, ``first100``
     the rows of :func:`picks.top_n_by_idx`, ``hourly`` 24 slots, ``week`` 7
     days and ``month`` the month's length in days from its first Monday.
-    ``slot`` numbers the rows of one report from 0. Only the days that some
-    request asks for are aggregated: readings are semi-joined to that
-    small set of days before the per-slot picks.
+    ``slot`` numbers the rows of one report from 0.
+
+    Hourly, weekly and monthly requests share one slot spine and one
+    aggregate: readings are semi-joined to the days some request asks for,
+    and a single grouping-sets aggregate picks both each hour's and each
+    day's first reading. With ``prune_partitions`` the semi-join is on
+    ``reading_date`` too, so only the requested partitions are read.
     """
     from glasshouse.operators.requests import resolve_requests
 
@@ -331,68 +335,69 @@ def answer_requests(requests: DataFrame, readings: DataFrame) -> DataFrame:
     )
     none_int = F.lit(None).cast("int")
 
-    latest = (
-        scoped.filter(F.col("kind_norm") == "latest")
-        .join(picks.latest_by_time(readings), "device_id")
-        .select(
-            "request_id", "device_id", F.lit(0).alias("slot"),
-            F.col("latest_temperature").alias("temperature"), F.col("latest_humidity").alias("humidity"),
-            F.col("latest_ground1").alias("ground1"), F.col("latest_ground2").alias("ground2"),
-            "created_at", F.col("latest_sysfan").alias("sysfan"), F.col("latest_wpump").alias("wpump"),
-            F.col("latest_led").alias("led"),
-        )
+    # Rows of the per-device reports, keyed by kind: one join serves both.
+    latest = picks.latest_by_time(readings).select(
+        "device_id", F.lit("latest").alias("kind_norm"), F.lit(0).alias("slot"),
+        F.col("latest_temperature").alias("temperature"), F.col("latest_humidity").alias("humidity"),
+        F.col("latest_ground1").alias("ground1"), F.col("latest_ground2").alias("ground2"),
+        "created_at", F.col("latest_sysfan").alias("sysfan"), F.col("latest_wpump").alias("wpump"),
+        F.col("latest_led").alias("led"),
     )
-
-    first = (
-        scoped.filter(F.col("kind_norm") == "first100")
-        .join(picks.top_n_by_idx(readings, 100), "device_id")
-        .select(
-            "request_id", "device_id", F.col("index").alias("slot"),
-            F.col("Date_temperature").alias("temperature"), F.col("Date_humidity").alias("humidity"),
-            F.col("Date_ground1").alias("ground1"), F.col("Date_ground2").alias("ground2"),
-            F.col("Created_at").alias("created_at"), none_int.alias("sysfan"), none_int.alias("wpump"),
-            none_int.alias("led"),
-        )
+    first = picks.top_n_by_idx(readings, 100).select(
+        "device_id", F.lit("first100").alias("kind_norm"), F.col("index").alias("slot"),
+        F.col("Date_temperature").alias("temperature"), F.col("Date_humidity").alias("humidity"),
+        F.col("Date_ground1").alias("ground1"), F.col("Date_ground2").alias("ground2"),
+        F.col("Created_at").alias("created_at"), none_int.alias("sysfan"), none_int.alias("wpump"),
+        none_int.alias("led"),
     )
-
-    day_of = F.to_date("created_at")
-    hourly_req = scoped.filter(F.col("kind_norm") == "hourly")
-    hourly_days = hourly_req.select(F.col("period_start").alias("_day")).distinct()
-    hourly_picks = picks.first_per_group(
-        readings.join(hourly_days, day_of == F.col("_day"), "left_semi"),
-        {"day": day_of, "hour": F.hour("created_at")},
+    per_device = (
+        scoped.filter(F.col("kind_norm").isin("latest", "first100"))
+        .select("request_id", "device_id", "kind_norm")
+        .join(latest.unionByName(first), ["device_id", "kind_norm"])
+        .drop("kind_norm")
     )
-    hourly = (
-        hourly_req.select(
-            "request_id", "device_id", F.col("period_start").alias("day"),
-            F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"),
-        )
-        .join(hourly_picks, ["device_id", "day", "hour"], "left")
+
+    hourly = F.col("kind_norm") == "hourly"
+    spine = (
+        scoped.filter(F.col("kind_norm").isin("hourly", "week", "month"))
         .select(
-            "request_id", "device_id", F.col("hour").alias("slot"), *MEASURES, "created_at",
-            none_int.alias("sysfan"), none_int.alias("wpump"), none_int.alias("led"),
+            "request_id", "device_id", "kind_norm", "period_start",
+            F.explode(
+                F.sequence(F.lit(0), F.when(hourly, F.lit(23)).otherwise(F.col("period_days") - 1))
+            ).alias("slot"),
         )
-    )
-
-    period_req = (
-        scoped.filter(F.col("kind_norm").isin("week", "month"))
         .select(
-            "request_id", "device_id", "period_start",
-            F.explode(F.sequence(F.lit(0), F.col("period_days") - 1)).alias("slot"),
+            "request_id", "device_id", "kind_norm", "slot",
+            F.when(hourly, F.col("period_start")).otherwise(F.date_add("period_start", F.col("slot"))).alias("day"),
+            F.when(hourly, F.col("slot")).otherwise(F.lit(-1)).alias("hour"),
         )
-        .withColumn("day", F.date_add("period_start", F.col("slot")))
     )
-    period_days = period_req.select(F.col("day").alias("_day")).distinct()
-    daily = picks.daily_first(readings.join(period_days, day_of == F.col("_day"), "left_semi")).drop("idx")
-    period = (
-        period_req.join(daily, ["device_id", "day"], "left")
+    wanted = spine.select(F.col("day").alias("_day")).distinct()
+    day_of = F.to_date("created_at")
+    cond = day_of == F.col("_day")
+    if prune_partitions:
+        cond = cond & (F.col("reading_date") == F.col("_day"))
+    asked = readings.filter(F.col("created_at").isNotNull()).join(wanted, cond, "left_semi")
+    pick = F.min(F.struct("created_at", "idx", *MEASURES)).alias("_pick")
+    slot_picks = (
+        asked.withColumn("day", day_of)
+        .withColumn("hour", F.hour("created_at"))
+        .groupingSets([["device_id", "day", "hour"], ["device_id", "day"]], "device_id", "day", "hour")
+        .agg(pick)
+        .select("device_id", "day", F.coalesce("hour", F.lit(-1)).alias("hour"), "_pick")
+    )
+    slots = (
+        spine.join(slot_picks, ["device_id", "day", "hour"], "left")
         .select(
-            "request_id", "device_id", "slot", *MEASURES,
-            F.coalesce(F.col("created_at"), F.col("day").cast("timestamp_ntz")).alias("created_at"),
+            "request_id", "device_id", "slot",
+            *[F.col(f"_pick.{m}").alias(m) for m in MEASURES],
+            F.when(hourly, F.col("_pick.created_at"))
+            .otherwise(F.coalesce(F.col("_pick.created_at"), F.col("day").cast("timestamp_ntz")))
+            .alias("created_at"),
             none_int.alias("sysfan"), none_int.alias("wpump"), none_int.alias("led"),
         )
     )
-    out = latest.unionByName(first).unionByName(hourly).unionByName(period)
+    out = per_device.unionByName(slots)
     return out.select(*[F.col(c).cast("int") if c == "slot" else F.col(c) for c in _ANSWER_COLUMNS])
 
 
