@@ -46,13 +46,13 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or stage output write only below this folder,
-    never to a machine-local temporary directory.
+    never to a machine-local temporary directory. When no checkpoint folder
+    is configured, a folder under the session's warehouse (its shared table
+    storage) is used instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_glasshouse_scratch"
     return root.rstrip("/")
 
 
