@@ -220,6 +220,11 @@ def whole_seconds(c: Column) -> Column:
     return F.date_trunc("second", c).cast("timestamp_ntz")
 
 
+def to_local_time(df: DataFrame, col: str, zone: str = FARM_ZONE) -> DataFrame:
+    """Restate a UTC wall-time column in ``zone`` wall time, cut to whole seconds."""
+    return df.withColumn(col, whole_seconds(F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col(col))))
+
+
 def localize_times(frame_log: DataFrame, devices: DataFrame, zone: str = FARM_ZONE) -> DataFrame:
     """Restate ``received_at`` in farm-local wall time, cut to whole seconds.
 

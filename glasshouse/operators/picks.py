@@ -101,11 +101,22 @@ LATEST_BY_IDX_COLUMNS = (
 )
 
 
-def latest_by_idx(df: DataFrame, keys: Sequence[str] = DEVICE) -> DataFrame:
+def latest_by_idx(df: DataFrame, keys: Sequence[str] = DEVICE, n: int = 1) -> DataFrame:
     """Each device's last-arrived row (greatest ``idx``), all stored columns,
-    whatever its ``created_at``."""
-    pick = F.max(F.struct(*LATEST_BY_IDX_COLUMNS)).alias("_pick")
-    return df.groupBy(*keys).agg(pick).select(*keys, *_struct_fields("_pick", LATEST_BY_IDX_COLUMNS))
+    whatever its ``created_at``. With ``n > 1``, the ``n`` last-arrived rows,
+    with ``rank`` 1 for the newest."""
+    if n == 1:
+        pick = F.max(F.struct(*LATEST_BY_IDX_COLUMNS)).alias("_pick")
+        return df.groupBy(*keys).agg(pick).select(*keys, *_struct_fields("_pick", LATEST_BY_IDX_COLUMNS))
+    if n < 1:
+        raise ValueError("n must be >= 1")
+    w = Window.partitionBy(*keys).orderBy(F.col("idx").desc())
+    return (
+        df.select(*keys, *LATEST_BY_IDX_COLUMNS)
+        .withColumn("rank", F.dense_rank().over(w))
+        .filter(F.col("rank") <= n)
+        .dropDuplicates([*keys, "idx"])
+    )
 
 
 def top_n_by_idx(

@@ -36,6 +36,16 @@ def pump_expected(raw_threshold: int = PUMP_RAW) -> Column:
     )
 
 
+def fan_rule(df: DataFrame, humidity: float = FAN_HUMIDITY, temperature: float = FAN_TEMPERATURE) -> DataFrame:
+    """Add ``fan_expected`` to every reading."""
+    return df.withColumn("fan_expected", fan_expected(humidity, temperature))
+
+
+def pump_rule(df: DataFrame, raw_threshold: int = PUMP_RAW) -> DataFrame:
+    """Add ``pump_expected`` to every reading."""
+    return df.withColumn("pump_expected", pump_expected(raw_threshold))
+
+
 def invert_soil_value(c: Column) -> Column:
     """Convert between raw and stored soil values (``1024 - x``); its own inverse."""
     return F.try_subtract(F.lit(SOIL_FULL_SCALE), c).cast("int")

@@ -52,6 +52,20 @@ def _day_range_filter(
     return readings.filter(cond)
 
 
+def filter_day(readings: DataFrame, day: str | dt.date, prune_partitions: bool = False) -> DataFrame:
+    """Readings of one calendar day (``yyyy-M-d`` text or a date)."""
+    return _day_range_filter(readings, parse_day(day), 1, prune_partitions)
+
+
+def filter_date_range(
+    readings: DataFrame, start: str | dt.date, days: int, prune_partitions: bool = False
+) -> DataFrame:
+    """Readings of ``days`` whole days from ``start``."""
+    if days < 1:
+        raise ValueError("days must be >= 1")
+    return _day_range_filter(readings, parse_day(start), days, prune_partitions)
+
+
 def _hour_slot(hour: Column) -> Column:
     return F.format_string("%02d", hour)
 

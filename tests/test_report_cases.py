@@ -76,3 +76,30 @@ def test_first_and_newest_n(readings):
     assert [(r["index"], r.Date_temperature) for r in first] == [(0, 20.0), (1, 21.0), (2, 22.0)]
     newest = picks.top_n_by_idx(readings, 2, newest=True).filter("device_id = 'd1'").orderBy("index").collect()
     assert [r.Date_temperature for r in newest] == [27.0, 26.0]
+
+
+def test_day_filters_and_latest_n(readings):
+    assert reports.filter_day(readings, "2024-05-06").count() == 4
+    assert reports.filter_date_range(readings, "2024-05-06", 7).count() == 5
+    newest = picks.latest_by_idx(readings, n=2).filter("device_id = 'd1'").orderBy("rank").collect()
+    assert [r.idx for r in newest] == [8, 7]
+
+
+def test_assign_idx_spreads_buckets(spark):
+    from glasshouse.operators.carry import assign_idx
+
+    df = spark.createDataFrame([("a", s) for s in range(1, 40)] + [("b", s) for s in (5, 9)], "device_id string, seq long")
+    offsets = spark.createDataFrame([("a", 100)], "device_id string, _offset long")
+    got = {(r.device_id, r.seq): r.idx for r in assign_idx(df, ["seq"], offsets=offsets, bucket_rows=4).collect()}
+    assert [got[("a", s)] for s in range(1, 40)] == list(range(101, 140))
+    assert (got[("b", 5)], got[("b", 9)]) == (1, 2)
+
+
+def test_local_time_and_rule_columns(spark):
+    from glasshouse.operators import frames, rules
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 16, 15, 0, 0, 500000), 35.0, 50.0, 724, 725)],
+                               "t timestamp_ntz, temperature double, humidity double, ground1 int, ground2 int")
+    assert frames.to_local_time(df, "t").collect()[0].t == dt.datetime(2024, 1, 17)
+    row = rules.pump_rule(rules.fan_rule(df)).collect()[0]
+    assert row.fan_expected and row.pump_expected
