@@ -116,11 +116,18 @@ def _times(pdf: pd.DataFrame, time_col: str) -> np.ndarray:
     return pdf[time_col].to_numpy(dtype="datetime64[ns]").astype(np.int64)
 
 
-def _ordered(df: DataFrame, group_cols: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Hash-partition by the group columns and sort each partition by them
-    and the order, so every group is one contiguous, ordered run."""
+def _by_group(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Hash-partition by the group columns into the session's shuffle
+    partition count. An explicit count keeps adaptive execution from merging
+    or splitting these partitions, so every group stays in one task."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(parts, *group_cols).sortWithinPartitions(*group_cols, *order)
+    return df.repartition(parts, *group_cols)
+
+
+def _ordered(df: DataFrame, group_cols: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Partition by the group columns and sort each partition by them and
+    the order, so every group is one contiguous, ordered run."""
+    return _by_group(df, group_cols).sortWithinPartitions(*group_cols, *order)
 
 
 def min_gap_keep(
@@ -145,7 +152,9 @@ def min_gap_keep(
     keys = list(keys)
     group = [*keys, "_bucket"]
     gap = int(round(gap_seconds * _NS_PER_SECOND))
-    rows = df.withColumn("_bucket", bucket)
+    # One shuffle places every bucket of rows in one task; both passes over
+    # the rows and both joins with the small per-bucket tables reuse it.
+    rows = _by_group(df.withColumn("_bucket", bucket), group)
     schema = df.schema
 
     # Greatest time of each key before each bucket: the last kept time
@@ -202,7 +211,7 @@ def min_gap_keep(
             yield out
 
     with_prior = rows.join(bucket_max, group, "left")
-    cands = _ordered(with_prior, group, order).mapInPandas(candidates, cand_schema)
+    cands = with_prior.sortWithinPartitions(*group, *order).mapInPandas(candidates, cand_schema)
 
     entry_schema = T.StructType(key_fields + [T.StructField("_bucket", T.LongType()), T.StructField("_entry", T.LongType())])
 
@@ -250,4 +259,5 @@ def min_gap_keep(
                     p = int(nxt[p])
             yield pdf.iloc[keep][names]
 
-    return _ordered(rows.join(entry, group, "inner"), group, order).mapInPandas(walk, schema)
+    kept = rows.join(entry, group, "inner").sortWithinPartitions(*group, *order)
+    return kept.mapInPandas(walk, schema)
