@@ -147,12 +147,13 @@ def with_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
         *[_canonical_text(line, i + 1, k).alias(k) for i, k in enumerate(_KEYS)],
         F.lit(True).alias("_touched"),
     )
-    return (
-        lines.withColumn("_canon", line.rlike(CANONICAL_FRAME))
-        .withColumn("_gen", F.when(F.col("_canon"), canonical).otherwise(general))
-        .withColumn("_first_bad", F.col("_gen.first_bad"))
-        .withColumn("_format_bad", F.col("_gen.format_bad"))
+    # Two branches, so the canonical one stays inside whole-stage code
+    # generation; the union keeps the input's partitioning.
+    marked = lines.withColumn("_canon", line.rlike(CANONICAL_FRAME))
+    both = marked.filter(F.col("_canon")).withColumn("_gen", canonical).unionByName(
+        marked.filter(~F.col("_canon")).withColumn("_gen", general)
     )
+    return both.withColumn("_first_bad", F.col("_gen.first_bad")).withColumn("_format_bad", F.col("_gen.format_bad"))
 
 
 def with_frame_values(items: DataFrame) -> DataFrame:
