@@ -25,8 +25,13 @@ from glasshouse.plans.periods import month_period, parse_day, week_period
 from glasshouse.sources.tables import read_table
 
 
-def device_list(readings: DataFrame, keys: Sequence[str] = DEVICE) -> DataFrame:
-    """Distinct device keys of the whole table (taken before any filter)."""
+def device_list(readings: DataFrame, keys: Sequence[str] = DEVICE, devices: DataFrame | None = None) -> DataFrame:
+    """The devices a report covers: ``devices`` when given (for example a
+    maintained device registry, which spares a scan of the key column of a
+    very large table), else the distinct keys of the whole readings table,
+    taken before any date filter."""
+    if devices is not None:
+        return devices.select(*keys).distinct()
     return readings.select(*keys).distinct()
 
 
@@ -75,6 +80,7 @@ def hourly_report(
     day: str | dt.date,
     keys: Sequence[str] = DEVICE,
     prune_partitions: bool = False,
+    devices: DataFrame | None = None,
 ) -> DataFrame:
     """For one day, each device's first reading in every hour, 24 slots each.
 
@@ -86,7 +92,7 @@ def hourly_report(
     winners = picks.first_per_group(
         _day_range_filter(readings, d, 1, prune_partitions), {"hour": F.hour("created_at")}, MEASURES, keys
     )
-    spine = device_list(readings, keys).select(
+    spine = device_list(readings, keys, devices).select(
         *keys, F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
     )
     return (
@@ -153,6 +159,7 @@ def period_report(
     days: int,
     keys: Sequence[str] = DEVICE,
     prune_partitions: bool = False,
+    devices: DataFrame | None = None,
 ) -> DataFrame:
     """Each device's first reading of each of ``days`` days from ``start``,
     with empty days filled (null measures, midnight ``created_at``)."""
@@ -160,30 +167,37 @@ def period_report(
         raise ValueError("days must be >= 1")
     daily = picks.daily_first(_day_range_filter(readings, start, days, prune_partitions), keys).drop("idx")
     end = start + dt.timedelta(days=days - 1)
-    spine = device_list(readings, keys).select(
+    spine = device_list(readings, keys, devices).select(
         *keys, F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day")
     )
     return _fill_days(spine, daily, [*keys, "day"], [*keys, "day"]).orderBy(*keys, "day")
 
 
 def weekly_report(
-    readings: DataFrame, year: int, month: int, week: int, keys: Sequence[str] = DEVICE
+    readings: DataFrame, year: int, month: int, week: int, keys: Sequence[str] = DEVICE, **options
 ) -> DataFrame:
     """Week ``week`` of (year, month), Monday to Sunday, one reading per day.
 
-    Raises ``ValueError`` when the month has no such week.
+    Raises ``ValueError`` when the month has no such week. ``options`` are
+    passed to :func:`period_report` (``prune_partitions``, ``devices``).
     """
     start, days = week_period(year, month, week)
-    return period_report(readings, start, days, keys)
+    return period_report(readings, start, days, keys, **options)
 
 
 def monthly_report(
-    readings: DataFrame, year: int, month: int, anchor: str = "first_monday", keys: Sequence[str] = DEVICE
+    readings: DataFrame,
+    year: int,
+    month: int,
+    anchor: str = "first_monday",
+    keys: Sequence[str] = DEVICE,
+    **options,
 ) -> DataFrame:
     """A month's report: from its first Monday (or, with ``anchor="calendar"``,
-    its first day) for as many days as the month has."""
+    its first day) for as many days as the month has. ``options`` are passed
+    to :func:`period_report` (``prune_partitions``, ``devices``)."""
     start, days = month_period(year, month, anchor)
-    return period_report(readings, start, days, keys)
+    return period_report(readings, start, days, keys, **options)
 
 
 def _month_starts(readings: DataFrame) -> Column:
