@@ -142,3 +142,18 @@ def require_complete(df: DataFrame, cols=COMPLETE_COLUMNS) -> DataFrame:
 def purge_null_rows(df: DataFrame, cols=LEGACY_COMPLETE_COLUMNS) -> DataFrame:
     """Legacy readings without a null time or measure."""
     return df.filter(all_present(cols))
+
+
+def actuator_duty_daily(df: DataFrame) -> DataFrame:
+    """Per device and day, how often the fan, pump and lamp were on: the
+    share of readings with a recorded state whose state is on (null when no
+    reading of the day records that actuator). Rows without ``created_at``
+    are ignored and copies count once."""
+    rows = distinct_readings(df.filter(F.col("created_at").isNotNull()), ["created_at", "sysfan", "wpump", "led"])
+
+    return rows.groupBy("device_id", F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("reading_count"),
+        (F.count(F.when(F.col("sysfan"), 1)) / F.count("sysfan")).alias("fan_on_share"),
+        (F.count(F.when(F.col("wpump"), 1)) / F.count("wpump")).alias("pump_on_share"),
+        (F.count(F.when(F.col("led"), 1)) / F.count("led")).alias("lamp_on_share"),
+    )

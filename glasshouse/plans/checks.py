@@ -30,6 +30,11 @@ def run_actuator_mismatch_daily(spark: SparkSession, tables: str) -> DataFrame:
     return rules.actuator_mismatch_daily(read_table(spark, tables, "readings"))
 
 
+def run_actuator_duty_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily on-shares of the fan, pump and lamp per device."""
+    return rules.actuator_duty_daily(read_table(spark, tables, "readings"))
+
+
 def run_require_complete_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Stored readings that pass the collector's insert check."""
     return rules.require_complete(read_table(spark, tables, "readings"))
