@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from glasshouse.operators import gaps
 from glasshouse.operators import requests as req
 from glasshouse.operators import rules
 from glasshouse.sources.tables import new_scratch_dir, read_table, snapshot_table
@@ -35,6 +36,11 @@ def run_actuator_duty_daily(spark: SparkSession, tables: str) -> DataFrame:
     return rules.actuator_duty_daily(read_table(spark, tables, "readings"))
 
 
+def run_reading_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Silences of more than 30 minutes between consecutive readings."""
+    return gaps.reading_gaps(read_table(spark, tables, "readings"))
+
+
 def run_require_complete_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Stored readings that pass the collector's insert check."""
     return rules.require_complete(read_table(spark, tables, "readings"))

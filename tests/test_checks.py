@@ -21,6 +21,7 @@ JOBS = {
     "invert_soil": checks.run_invert_soil,
     "actuator_mismatch_daily": checks.run_actuator_mismatch_daily,
     "actuator_duty_daily": checks.run_actuator_duty_daily,
+    "reading_gaps": checks.run_reading_gaps,
     "require_complete_readings": checks.run_require_complete_readings,
     "purge_legacy_nulls": checks.run_purge_legacy_nulls,
     "validate_report_requests": checks.run_validate_report_requests,
