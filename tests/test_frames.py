@@ -4,13 +4,11 @@ checked against hand-derived cases and a brute-force restatement."""
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from glasshouse.operators import frames
-from glasshouse.operators.carry import fill_forward
 from glasshouse.plans import ingest
 from glasshouse.sources.tables import new_scratch_dir, read_path, read_table
 from tests import brute
