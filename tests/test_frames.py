@@ -23,6 +23,7 @@ def _frame_log(spark, lines, device="gh01-0001", start=T0):
     return spark.createDataFrame(rows, "device_id string, seq long, received_at timestamp_ntz, line string, landed_at timestamp_ntz")
 
 
+# Made-up frame lines for the test, several deliberately malformed.
 FIXTURE_LINES = [
     "Humidity: 41.00 %",
     "IsRun: 1, SYSFAN: 1, WPUMP: 1, LED: 0, Humidity: 50.50 %, Temperature: 22.50 *C, Ground1: 500, Ground2: 500",

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from glasshouse.operators import fields, frames
 from tests import brute
 
+# Made-up keys and values for generated lines, many deliberately malformed.
 KEYS = ["IsRun", "SYSFAN", "WPUMP", "LED", "Humidity", "Temperature", "Ground1", "Ground2", "ground 1",
         "HUMIDITY", "Foo", " LED", "﻿IsRun", "Ground2\t"]
 VALUES = ["1", "0", "2", "-1", "+1", "x", "", "50.50 %", "22.50 *C", "22.50 °C", "nan %", "inf",
@@ -46,6 +47,7 @@ def test_frames_agree(spark, lines):
             assert _same(row[c], values.get(c)), (ln, c, row[c], values.get(c))
 
 
+# Made-up legacy lines, some deliberately malformed.
 FIELD_LINES = ["IsRun : 1", "SYSFAN : 0", "WPUMP : 2", "LED : on", "Humidity : 40.00%", "Temperature : 22.50*C",
                "Ground1 :300", "Ground2 :", "Ground1 : x", "humidity : 1", "IsRun: 1", "", "   ", "Humidity : nan%",
                "Temperature : -inf*C", "LED : +1", "Ground2 :12:34", "SYSFAN : 1 "]
