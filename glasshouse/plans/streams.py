@@ -33,7 +33,7 @@ def run_stream_min_gap_sample(spark: SparkSession, tables: str) -> DataFrame:
     work = new_scratch_dir(spark, "stream-gap")
     stream = read_table_stream(spark, tables, "readings")
     run_until_caught_up(lambda: sr.start_stream_min_gap(stream, f"{work}/kept", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/kept")
+    return spark.read.parquet(f"{work}/kept").drop("batch_id")
 
 
 def run_stream_ingest_frame_logs(spark: SparkSession, tables: str) -> DataFrame:

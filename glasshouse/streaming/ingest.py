@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from glasshouse import schemas
 from glasshouse.operators import fields as fl
 from glasshouse.operators import frames as fr
-from glasshouse.streaming.io import append_new_rows
+from glasshouse.streaming.io import append_batch, append_new_rows
 
 VALUE_FIELDS = [
     T.StructField("is_run", T.BooleanType()),
@@ -266,7 +266,7 @@ def start_stream_ingest_frames(
         append_new_rows(rows.select(*schemas.READING_COLUMNS), table_path, ["device_id", "idx", "reading_date"], "reading_date")
         rejects = batch.filter(F.col("kind") == "reject").select(
             "device_id", "seq", "received_at", "line", "reason", F.col("detail").alias("bad_item"))
-        append_new_rows(rejects, rejects_path, ["device_id", "seq"])
+        append_batch(rejects, rejects_path, batch_id, ["device_id", "seq"])
         batch.unpersist()
 
     return (
@@ -358,7 +358,7 @@ def start_stream_field_snapshots(
         append_new_rows(rows.select(*schemas.READING_COLUMNS), table_path, ["device_id", "idx", "reading_date"], "reading_date")
         rejects = batch.filter(F.col("kind") == "reject").select(
             "device_id", "seq", "received_at", "line", F.col("detail").alias("field"), "reason")
-        append_new_rows(rejects, rejects_path, ["device_id", "seq"])
+        append_batch(rejects, rejects_path, batch_id, ["device_id", "seq"])
         batch.unpersist()
 
     return (

@@ -59,6 +59,22 @@ def append_new_rows(
     writer.parquet(path)
 
 
+def append_batch(df: DataFrame, path: str, batch_id: int, keys: Sequence[str]) -> None:
+    """Append one micro-batch's rows under ``<path>/batch_id=<batch_id>``.
+
+    A re-delivered batch carries the same id and the same rows, so only that
+    batch's own folder is checked for rows already written; the check costs
+    one batch, not the whole history. Readers of ``path`` see ``batch_id``
+    as a partition column.
+    """
+    spark = df.sparkSession
+    dest = f"{path.rstrip('/')}/batch_id={batch_id}"
+    if path_exists(spark, dest):
+        done = spark.read.schema(df.schema).parquet(dest).select(*keys)
+        df = df.join(done, list(keys), "left_anti")
+    df.write.mode("append").parquet(dest)
+
+
 def run_until_caught_up(start: Callable[[], StreamingQuery]) -> None:
     """Start a query (built with ``trigger(availableNow=True)``) and wait
     until it has processed everything available, re-raising its error."""

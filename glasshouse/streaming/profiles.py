@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from glasshouse.operators import profiles as pr
 from glasshouse.schemas import PROFILE_COLUMNS
-from glasshouse.streaming.io import append_new_rows
+from glasshouse.streaming.io import append_batch
 
 
 def _batch_winners(events: DataFrame) -> DataFrame:
@@ -35,9 +35,8 @@ def start_stream_upsert_profiles(
     and quarantine invalid events; :func:`current_profiles` applies them."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        winners = _batch_winners(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        append_new_rows(winners, winners_path, ["batch_id", "id"], "batch_id")
-        append_new_rows(pr.invalid_logins(batch), rejects_path, ["event_id"])
+        append_batch(_batch_winners(batch), winners_path, batch_id, ["id"])
+        append_batch(pr.invalid_logins(batch), rejects_path, batch_id, ["event_id"])
 
     return (
         events.writeStream.foreachBatch(sink)

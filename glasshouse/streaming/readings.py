@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from glasshouse.operators import picks
 from glasshouse.operators.picks import MEASURES
-from glasshouse.streaming.io import append_new_rows
+from glasshouse.streaming.io import append_batch, append_new_rows
 
 _LATEST_PAYLOAD = [*MEASURES, "sysfan", "wpump", "led"]
 
@@ -44,8 +44,7 @@ def start_stream_latest(
     :func:`current_latest` reads the current state from it."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        append_new_rows(rows, changes_path, ["batch_id", "device_id"], "batch_id")
+        append_batch(batch, changes_path, batch_id, ["device_id"])
 
     return (
         latest_updates(readings)
@@ -168,7 +167,7 @@ def start_stream_min_gap(
     """Append the readings kept by :func:`min_gap_updates` to ``dest``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        append_new_rows(batch, dest, ["device_id", "idx"])
+        append_batch(batch, dest, batch_id, ["device_id", "idx"])
 
     return (
         min_gap_updates(readings, seconds)
