@@ -25,6 +25,7 @@ only when it is ``gap`` after the last kept row, like any other.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -137,11 +138,14 @@ def min_gap_keep(
     time_col: str,
     gap_seconds: float,
     bucket: Column,
+    started_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Rows of ``df`` kept by minimum-gap sampling per key in ``order``.
 
     The first row of each key is kept; a later row is kept when its
     ``time_col`` is at least ``gap_seconds`` after the last kept row's.
+    With ``started_at``, the clock starts there instead: a row is kept once
+    ``gap_seconds`` have passed since the start or the last kept row.
     ``bucket`` must not decrease along ``order`` within a key (a position
     bucket or :func:`day_bucket` of the ordering time). Rows with a null
     time must be removed by the caller.
@@ -152,6 +156,7 @@ def min_gap_keep(
     keys = list(keys)
     group = [*keys, "_bucket"]
     gap = int(round(gap_seconds * _NS_PER_SECOND))
+    start_ns = None if started_at is None else int(pd.Timestamp(started_at).value)
     # One shuffle places every bucket of rows in one task; both passes over
     # the rows and both joins with the small per-bucket tables reuse it.
     rows = _by_group(df.withColumn("_bucket", bucket), group)
@@ -186,10 +191,13 @@ def min_gap_keep(
                 t = t_all[start:end]
                 exit_t = t[chain_ends(successors(t, gap))]
                 prior_max = prior_all.iloc[start]
-                if pd.isna(prior_max):
+                if pd.isna(prior_max) and start_ns is None:
                     pick = np.array([0])
                 else:
-                    limit = pd.Timestamp(prior_max).value + gap
+                    bound = start_ns if pd.isna(prior_max) else pd.Timestamp(prior_max).value
+                    if start_ns is not None:
+                        bound = max(bound, start_ns)
+                    limit = bound + gap
                     running = np.maximum.accumulate(t)
                     record = np.ones(len(t), dtype=bool)
                     record[1:] = t[1:] > running[:-1]
@@ -223,7 +231,7 @@ def min_gap_keep(
                 part = pdf.iloc[start:end]
                 buckets = part["_bucket"].to_numpy()
                 ts, exits, ranks = part["_t"].to_numpy(), part["_exit"].to_numpy(), part["_rank"].to_numpy()
-                last = None
+                last = start_ns
                 for b_start, b_end in _group_bounds(part, ["_bucket"]):
                     if last is None:
                         i = b_start

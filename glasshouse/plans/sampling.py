@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,19 @@ from glasshouse.operators.sampling import day_bucket, min_gap_keep
 from glasshouse.sources.tables import read_table
 
 
-def min_gap_sample(readings: DataFrame, seconds: float = 10.0) -> DataFrame:
+def min_gap_sample(
+    readings: DataFrame, seconds: float = 10.0, started_at: dt.datetime | None = None
+) -> DataFrame:
     """Each device's readings thinned so kept readings are at least
     ``seconds`` apart, measured from the last kept one, in
     ``(created_at, idx)`` order. Rows without ``created_at`` are ignored;
-    copies of a reading share its time, so at most one of them is kept."""
+    copies of a reading share its time, so at most one of them is kept.
+    With ``started_at`` the first reading is kept only once ``seconds`` have
+    passed since that start."""
     rows = readings.filter(F.col("created_at").isNotNull()).select("device_id", "idx", "created_at")
-    return min_gap_keep(rows, ["device_id"], ["created_at", "idx"], "created_at", seconds, day_bucket(F.col("created_at")))
+    return min_gap_keep(
+        rows, ["device_id"], ["created_at", "idx"], "created_at", seconds, day_bucket(F.col("created_at")), started_at
+    )
 
 
 def min_gap_sample_by_arrival(

@@ -68,3 +68,15 @@ def test_small_time_buckets_match(spark, sf001):
                      min_gap_keep(readings, ["device_id"], ["created_at", "idx"], "created_at", gap, hour_bucket).collect())
         rows = [(r.device_id, (r.created_at, r.idx), r.created_at) for r in readings.collect()]
         assert got == sorted((k, o[1]) for k, o in brute.min_gap(rows, gap))
+
+
+def test_started_clock(spark):
+    secs = [4, 12, 19, 21, 22, 31, 32]
+    df = spark.createDataFrame(
+        [("d", i + 1, T0 + dt.timedelta(seconds=s)) for i, s in enumerate(secs)],
+        "device_id string, idx long, created_at timestamp_ntz")
+    kept = sampling.min_gap_sample(df, started_at=T0).orderBy("idx").collect()
+    assert [int((r.created_at - T0).total_seconds()) for r in kept] == [12, 22, 32]
+    # A start after some rows: those rows are never kept.
+    kept = sampling.min_gap_sample(df, started_at=T0 + dt.timedelta(seconds=20)).orderBy("idx").collect()
+    assert [int((r.created_at - T0).total_seconds()) for r in kept] == [31]
