@@ -110,6 +110,20 @@ def hourly_report(
     )
 
 
+def hour_spine(dates: DataFrame, date_col: str = "date") -> DataFrame:
+    """24 rows per date, with ``hour`` 0 to 23 and ``Hour_slot`` ``"00"`` to ``"23"``."""
+    return dates.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")).withColumn(
+        "Hour_slot", _hour_slot(F.col("hour"))
+    )
+
+
+def day_spine_rows(periods: DataFrame, start_col: str = "start", days_col: str = "days") -> DataFrame:
+    """``days`` consecutive dates (column ``day``) from each period's
+    ``start``; periods with fewer than one day give no rows."""
+    valid = periods.filter(F.col(days_col) >= 1)
+    return valid.select("*", F.explode(cal.day_spine(F.col(start_col), F.col(days_col))).alias("day"))
+
+
 def _date_bounds(readings: DataFrame) -> tuple[Column, Column]:
     """Least and greatest ``date(created_at)`` as scalar subqueries."""
     bounds = readings.select(F.to_date("created_at").alias("d"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from glasshouse import schemas
 from glasshouse.operators import picks
@@ -103,3 +104,24 @@ def test_local_time_and_rule_columns(spark):
     assert frames.to_local_time(df, "t").collect()[0].t == dt.datetime(2024, 1, 17)
     row = rules.pump_rule(rules.fan_rule(df)).collect()[0]
     assert row.fan_expected and row.pump_expected
+
+
+def test_spines(spark):
+    dates = spark.createDataFrame([(dt.date(2024, 5, 6),)], "date date")
+    hours = reports.hour_spine(dates).collect()
+    assert [r.Hour_slot for r in hours] == [f"{h:02d}" for h in range(24)]
+    periods = spark.createDataFrame([(dt.date(2024, 6, 30), 31), (dt.date(2024, 1, 1), 0)], "start date, days int")
+    days = reports.day_spine_rows(periods).collect()
+    assert len(days) == 31 and days[-1].day == dt.date(2024, 7, 30)
+
+
+def test_append_readings_forces_live(spark, readings):
+    from glasshouse.plans import ingest
+    from glasshouse.sources.tables import new_scratch_dir, read_path
+
+    work = new_scratch_dir(spark, "append-readings")
+    rows = readings.filter("device_id = 'd1' and created_at is not null").withColumn("is_run", F.lit(False))
+    ingest.append_readings(rows, f"{work}/t", "a", force_live=True)
+    stored = read_path(spark, f"{work}/t", "readings")
+    assert stored.filter("not is_run").count() == 0 and stored.count() == 8
+    assert sorted(r.idx for r in stored.collect()) == list(range(1, 9))
