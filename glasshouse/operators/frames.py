@@ -129,10 +129,11 @@ def _canonical_text(line: Column, position: int, key: str) -> Column:
 def with_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse the item structure of every frame line.
 
-    Adds ``_canon`` (the line is a canonical frame), ``_texts`` (the last
-    applied text of every known key and ``_touched``, whether any known key
-    was applied), ``_first_bad`` (1-based position of the first bad item, 0
-    if none) and ``_format_bad`` (that item lacks exactly one colon).
+    Adds ``_canon`` (the line is a canonical frame), ``_gen`` (a struct with
+    the last applied text of every known key and ``_touched``, whether any
+    known key was applied), ``_first_bad`` (1-based position of the first
+    bad item, 0 if none) and ``_format_bad`` (that item lacks exactly one
+    colon).
 
     Canonical frames are read by position with whole-stage-generated code.
     Other lines are split and folded item by item with ``aggregate`` in a
