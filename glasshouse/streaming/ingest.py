@@ -109,29 +109,40 @@ def _events_frame(rows: list[dict]) -> pd.DataFrame:
     return out
 
 
-# Sequence bookkeeping: seen sequence numbers are [lo, hi] minus gap ranges.
+# Sequence bookkeeping: the seen sequence numbers of a device are
+# [lo, hi] minus a sorted list of gap ranges (lost or not yet landed lines).
 
-def _gaps_load(text: str | None) -> list[list[int]]:
-    if not text:
-        return []
-    return [[int(a), int(b)] for a, b in (p.split(":") for p in text.split(","))]
 
+class _Gaps:
+    """Sorted, disjoint ``[start, end]`` ranges with logarithmic lookup."""
 
-def _gaps_dump(gaps: list[list[int]]) -> str:
-    return ",".join(f"{a}:{b}" for a, b in gaps)
+    def __init__(self, text: str | None):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for part in (text or "").split(","):
+            if part:
+                a, b = part.split(":")
+                self.starts.append(int(a))
+                self.ends.append(int(b))
 
+    def dump(self) -> str:
+        return ",".join(f"{a}:{b}" for a, b in zip(self.starts, self.ends))
 
-def _gap_index(gaps: list[list[int]], s: int) -> int:
-    i = bisect.bisect_right([g[0] for g in gaps], s) - 1
-    return i if i >= 0 and gaps[i][0] <= s <= gaps[i][1] else -1
+    def find(self, s: int) -> int:
+        i = bisect.bisect_right(self.starts, s) - 1
+        return i if i >= 0 and self.ends[i] >= s else -1
 
+    def add(self, a: int, b: int) -> None:
+        i = bisect.bisect_left(self.starts, a)
+        self.starts.insert(i, a)
+        self.ends.insert(i, b)
 
-def _gap_remove(gaps: list[list[int]], i: int, s: int) -> None:
-    a, b = gaps.pop(i)
-    if s + 1 <= b:
-        gaps.insert(i, [s + 1, b])
-    if a <= s - 1:
-        gaps.insert(i, [a, s - 1])
+    def remove(self, i: int, s: int) -> None:
+        a, b = self.starts.pop(i), self.ends.pop(i)
+        if s + 1 <= b:
+            self.add(s + 1, b)
+        if a <= s - 1:
+            self.add(a, s - 1)
 
 
 # Frame logs.
@@ -169,15 +180,16 @@ def _frame_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     st = dict(zip(FRAME_STATE.names, state.get)) if state.exists else None
     pdf = pd.concat(list(batches), ignore_index=True).sort_values(["landed_at", "seq"], kind="mergesort")
     out: list[dict] = []
-    gaps = _gaps_load(st["gaps"]) if st else []
+    gaps = _Gaps(st["gaps"] if st else None)
     for r in pdf.to_dict("records"):
         s, landed = int(r["seq"]), _ns(r["landed_at"])
         if st is None:
             st = {**_FRAME_DEFAULTS, "state_ns": _ns(r["received_at"]), "lo_seq": None, "hi_seq": None,
                   "hi_landed_ns": None, "hi_seq_before": None, "gaps": "", "next_idx": 1}
         lo, hi = st["lo_seq"], st["hi_seq"]
-        gap_at = _gap_index(gaps, s) if hi is not None else -1
-        seen = hi is not None and lo <= s <= hi and gap_at < 0
+        inside = hi is not None and lo <= s <= hi
+        gap_at = gaps.find(s) if inside else -1
+        seen = inside and gap_at < 0
         if st["hi_landed_ns"] is None:
             threshold = None
         else:
@@ -191,14 +203,14 @@ def _frame_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
             st["lo_seq"] = st["hi_seq"] = s
         elif s > hi:
             if s > hi + 1:
-                gaps.append([hi + 1, s - 1])
+                gaps.add(hi + 1, s - 1)
             st["hi_seq"] = s
         elif s < lo:
             if s < lo - 1:
-                gaps.insert(0, [s + 1, lo - 1])
+                gaps.add(s + 1, lo - 1)
             st["lo_seq"] = s
         else:
-            _gap_remove(gaps, gap_at, s)
+            gaps.remove(gap_at, s)
         if threshold is not None and s < threshold:
             out.append(_event(device, "reject", r, reason="late"))
             continue
@@ -215,7 +227,7 @@ def _frame_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         else:
             out.append(_event(device, "reject", r, reason=r["reason"], detail=_none(r["bad_item"])))
     if st is not None:
-        st["gaps"] = _gaps_dump(gaps)
+        st["gaps"] = gaps.dump()
         state.update(tuple(st[n] for n in FRAME_STATE.names))
     if out:
         yield _events_frame(out)

@@ -82,3 +82,16 @@ def test_field_stream_across_restart(spark, odd):
     expected = brute.ingest_fields(_dicts(spark, odd, "field_log"))
     got = read_path(spark, f"{work}/t", "readings").select(*COLS)
     assert normalize(spark_rows(got)) == normalize(expected)
+
+
+def test_gap_ranges():
+    from glasshouse.streaming.ingest import _Gaps
+
+    g = _Gaps("")
+    g.add(5, 9)
+    g.add(1, 2)
+    assert (g.find(1), g.find(3), g.find(7)) == (0, -1, 1)
+    g.remove(1, 7)
+    assert g.dump() == "1:2,5:6,8:9"
+    g.remove(g.find(5), 5)
+    assert _Gaps(g.dump()).dump() == "1:2,6:6,8:9"
