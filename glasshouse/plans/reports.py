@@ -158,6 +158,27 @@ def hourly_reports_all_days(readings: DataFrame, keys: Sequence[str] = DEVICE) -
     )
 
 
+def hourly_coverage_daily(readings: DataFrame, keys: Sequence[str] = DEVICE) -> DataFrame:
+    """Per device and day (every day from the least to the greatest reading
+    date, gaps included), how many of the 24 hours have at least one
+    reading: 0 marks a silent day."""
+    lo, hi = _date_bounds(readings)
+    hours = (
+        readings.filter(F.col("created_at").isNotNull())
+        .groupBy(*keys, F.to_date("created_at").alias("day"))
+        .agg(F.countDistinct(F.hour("created_at")).alias("hours_covered"))
+    )
+    spine = device_list(readings, keys).select(*keys, F.explode(F.sequence(lo, hi)).alias("day"))
+    return spine.join(hours, [*keys, "day"], "left").select(
+        *keys, "day", F.coalesce(F.col("hours_covered"), F.lit(0)).cast("int").alias("hours_covered")
+    )
+
+
+def run_hourly_coverage_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Hours with readings per device and day."""
+    return hourly_coverage_daily(read_table(spark, tables, "readings"))
+
+
 def _fill_days(spine: DataFrame, daily: DataFrame, on: Sequence[str], out: Sequence[str]) -> DataFrame:
     """Left-join daily picks to a day spine; an empty day gets null measures
     and its own midnight as ``created_at``."""

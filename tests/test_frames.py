@@ -148,3 +148,14 @@ def test_matches_sql(spark, request, name, which):
     tables = request.getfixturevalue(which)
     job = {"localize_log_times": ingest.run_localize_log_times, "format_frames": ingest.run_format_frames}[name]
     assert_same(job(spark, tables), reference_sql("glasshouse.plans", name), duck(tables))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_reject_summary_matches_brute_force(spark, request, which):
+    from collections import Counter
+
+    tables = request.getfixturevalue(which)
+    rejects = brute.reject_frames(_frame_dicts(spark, tables), _clocks(spark, tables))
+    expected = Counter((dev, t.date(), reason) for dev, _, t, _, reason, _ in rejects)
+    got = {(r.device_id, r.day, r.reason): r.lines for r in ingest.run_reject_summary_daily(spark, tables).collect()}
+    assert got == dict(expected)
