@@ -13,6 +13,7 @@ import bisect
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,15 +66,6 @@ def _none(v):
     return None if pd.isna(v) else v
 
 
-def _incoming(r: dict, c: str):
-    """A parsed value from a pandas row: pandas shows a null double as NaN,
-    so a real NaN travels with a separate ``_nan_<c>`` flag."""
-    if r.get(f"_nan_{c}"):
-        return float("nan")
-    v = r[c]
-    return None if pd.isna(v) else _typed_value(c, v)
-
-
 _INT_VALUES = ("ground1", "ground2")
 _BOOL_VALUES = ("is_run", "sysfan", "wpump", "led")
 
@@ -175,29 +167,53 @@ def parsed_frame_stream(frame_log: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
+def _value_lists(pdf: pd.DataFrame) -> dict[str, list]:
+    """Per value column, the row values as Python objects (None for null,
+    NaN kept where flagged) with the state's types."""
+    out = {}
+    for c in VALUES:
+        col = pdf[c]
+        present = col.notna().to_numpy()
+        raw = col.to_numpy(dtype=object)
+        vals = [_typed_value(c, v) if p else None for v, p in zip(raw, present)]
+        nan_col = f"_nan_{c}"
+        if nan_col in pdf:
+            for i in np.flatnonzero(pdf[nan_col].fillna(False).to_numpy(dtype=bool)):
+                vals[i] = float("nan")
+        out[c] = vals
+    return out
+
+
 def _frame_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     device = key[0]
     st = dict(zip(FRAME_STATE.names, state.get)) if state.exists else None
     pdf = pd.concat(list(batches), ignore_index=True).sort_values(["landed_at", "seq"], kind="mergesort")
+    pdf = pdf.reset_index(drop=True)
+    seqs = pdf["seq"].to_numpy(dtype=np.int64).tolist()
+    landed_ns = pdf["landed_at"].to_numpy(dtype="datetime64[ns]").astype(np.int64).tolist()
+    received_ns = pdf["received_at"].to_numpy(dtype="datetime64[ns]").astype(np.int64).tolist()
+    oks = pdf["ok"].to_numpy(dtype=bool).tolist()
+    touched = pdf["_touched"].to_numpy(dtype=bool).tolist()
+    values = _value_lists(pdf)
+    records = pdf.to_dict("records") if len(pdf) else []
     out: list[dict] = []
     gaps = _Gaps(st["gaps"] if st else None)
-    for r in pdf.to_dict("records"):
-        s, landed = int(r["seq"]), _ns(r["landed_at"])
+    for i, s in enumerate(seqs):
+        landed = landed_ns[i]
         if st is None:
-            st = {**_FRAME_DEFAULTS, "state_ns": _ns(r["received_at"]), "lo_seq": None, "hi_seq": None,
+            st = {**_FRAME_DEFAULTS, "state_ns": received_ns[i], "lo_seq": None, "hi_seq": None,
                   "hi_landed_ns": None, "hi_seq_before": None, "gaps": "", "next_idx": 1}
         lo, hi = st["lo_seq"], st["hi_seq"]
         inside = hi is not None and lo <= s <= hi
         gap_at = gaps.find(s) if inside else -1
-        seen = inside and gap_at < 0
         if st["hi_landed_ns"] is None:
             threshold = None
         else:
             threshold = hi if landed > st["hi_landed_ns"] else st["hi_seq_before"]
         if st["hi_landed_ns"] is None or landed > st["hi_landed_ns"]:
             st["hi_seq_before"], st["hi_landed_ns"] = hi, landed
-        if seen:
-            continue
+        if inside and gap_at < 0:
+            continue  # a copy of a line already seen
         # Record the sequence number as seen.
         if hi is None:
             st["lo_seq"] = st["hi_seq"] = s
@@ -211,16 +227,17 @@ def _frame_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
             st["lo_seq"] = s
         else:
             gaps.remove(gap_at, s)
+        r = records[i]
         if threshold is not None and s < threshold:
             out.append(_event(device, "reject", r, reason="late"))
             continue
         for c in VALUES:
-            v = _incoming(r, c)
+            v = values[c][i]
             if v is not None:
                 st[c] = v
-        if r["_touched"]:
-            st["state_ns"] = _ns(r["received_at"])
-        if r["ok"]:
+        if touched[i]:
+            st["state_ns"] = received_ns[i]
+        if oks[i]:
             out.append(_event(device, "row", r, idx=int(st["next_idx"]), state_ns=int(st["state_ns"]),
                               values={c: st[c] for c in VALUES}))
             st["next_idx"] += 1
