@@ -79,17 +79,32 @@ def _value_ok(key: Column, num: Column) -> Column:
     )
 
 
+def _with_number(p: Column) -> Column:
+    return F.struct(
+        p["key"].alias("key"), _number_text(p["key"], p["raw"]).alias("num"), p["format_bad"].alias("format_bad")
+    )
+
+
+def _with_bad(p: Column) -> Column:
+    return F.struct(
+        p["key"].alias("key"),
+        p["num"].alias("num"),
+        p["format_bad"].alias("format_bad"),
+        (p["format_bad"] | ~_value_ok(p["key"], p["num"])).alias("bad"),
+    )
+
+
 def _apply_item(acc: Column, p: Column) -> Column:
-    """Fold one split item into the line's running parse state."""
-    key = p["key"]
-    num = _number_text(key, p["raw"])
+    """Fold one checked item into the line's running parse state. Items are
+    first mapped through :func:`_split_item`, :func:`_with_number` and
+    :func:`_with_bad`, each its own pass, so every field is computed once."""
+    key, num = p["key"], p["num"]
     stopped = acc["first_bad"] > 0
-    bad = p["format_bad"] | ~_value_ok(key, num)
-    applies = ~stopped & ~bad
+    applies = ~stopped & ~p["bad"]
     texts = [F.when(applies & (key == k), num).otherwise(acc[k]).alias(k) for k in _KEYS]
     return F.struct(
         (acc["n"] + 1).alias("n"),
-        F.when(stopped, acc["first_bad"]).when(bad, acc["n"] + 1).otherwise(F.lit(0)).alias("first_bad"),
+        F.when(stopped, acc["first_bad"]).when(p["bad"], acc["n"] + 1).otherwise(F.lit(0)).alias("first_bad"),
         F.when(stopped, acc["format_bad"]).otherwise(p["format_bad"]).alias("format_bad"),
         *texts,
         (acc["_touched"] | (applies & key.isin(*_KEYS))).alias("_touched"),
@@ -140,7 +155,9 @@ def with_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
     single projection: items apply left to right until the first bad one.
     """
     line = F.col(line_col)
-    general = F.aggregate(F.transform(F.split(line, ITEM_SEPARATOR, -1), _split_item), _parse_init(), _apply_item)
+    items = F.transform(F.split(line, ITEM_SEPARATOR, -1), _split_item)
+    checked = F.transform(F.transform(items, _with_number), _with_bad)
+    general = F.aggregate(checked, _parse_init(), _apply_item)
     canonical = F.struct(
         F.lit(0).alias("n"),
         F.lit(0).alias("first_bad"),
