@@ -12,6 +12,17 @@ from glasshouse.operators.sampling import day_bucket, min_gap_keep
 from glasshouse.sources.tables import read_table
 
 
+def _distinct_timed(readings: DataFrame) -> DataFrame:
+    """Readings with a time, one row per ``(device_id, idx)``. Copies are
+    combined before the shuffle, so a reading appended many times cannot
+    crowd one task."""
+    return (
+        readings.filter(F.col("created_at").isNotNull())
+        .select("device_id", "idx", "created_at")
+        .dropDuplicates(["device_id", "idx"])
+    )
+
+
 def min_gap_sample(
     readings: DataFrame, seconds: float = 10.0, started_at: dt.datetime | None = None
 ) -> DataFrame:
@@ -21,7 +32,7 @@ def min_gap_sample(
     copies of a reading share its time, so at most one of them is kept.
     With ``started_at`` the first reading is kept only once ``seconds`` have
     passed since that start."""
-    rows = readings.filter(F.col("created_at").isNotNull()).select("device_id", "idx", "created_at")
+    rows = _distinct_timed(readings)
     return min_gap_keep(
         rows, ["device_id"], ["created_at", "idx"], "created_at", seconds, day_bucket(F.col("created_at")), started_at
     )
@@ -32,7 +43,7 @@ def min_gap_sample_by_arrival(
 ) -> DataFrame:
     """The same thinning in arrival (``idx``) order: a backfilled reading
     older than the last kept one is dropped."""
-    rows = readings.filter(F.col("created_at").isNotNull()).select("device_id", "idx", "created_at")
+    rows = _distinct_timed(readings)
     return min_gap_keep(rows, ["device_id"], ["idx"], "created_at", seconds, position_bucket(F.col("idx"), bucket_rows))
 
 
