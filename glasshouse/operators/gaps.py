@@ -1,9 +1,11 @@
 """Outage report: silences between consecutive readings of a device.
 
-The previous reading of each row is found per day bucket with ``lag``; the
-first row of a day takes the last reading time of the device's earlier
-days from a small per-day summary, so no task holds more than one device
-day, however busy the device.
+Rows are cut into range buckets along ``(created_at, idx)`` per device (see
+:func:`glasshouse.operators.sampling.range_buckets`); the previous reading
+of each row is found within its bucket with ``lag``, and the first row of a
+bucket takes the last reading time of the device's earlier buckets from a
+small per-bucket summary, so no task holds more than one bucket however
+busy the device.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glasshouse.operators.sampling import day_bucket
+from glasshouse.operators.sampling import range_buckets
 
 
 def reading_gaps(readings: DataFrame, min_gap_seconds: int = 1800) -> DataFrame:
@@ -19,9 +21,8 @@ def reading_gaps(readings: DataFrame, min_gap_seconds: int = 1800) -> DataFrame:
     ``(created_at, idx)`` order, rows without ``created_at`` ignored) that is
     longer than ``min_gap_seconds``: ``gap_start``, ``gap_end`` and
     ``gap_seconds``. Copies of a reading share its time and open no gap."""
-    rows = readings.filter(F.col("created_at").isNotNull()).select(
-        "device_id", "idx", "created_at", day_bucket(F.col("created_at")).alias("_day")
-    )
+    timed = readings.filter(F.col("created_at").isNotNull()).select("device_id", "idx", "created_at")
+    rows = range_buckets(timed, ["device_id"], ["created_at", "idx"]).withColumnRenamed("_bucket", "_day")
     within = Window.partitionBy("device_id", "_day").orderBy("created_at", "idx")
     local = rows.withColumn("_prev", F.lag("created_at").over(within))
     earlier = Window.partitionBy("device_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)

@@ -34,6 +34,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from glasshouse.sources.tables import new_scratch_dir
+
 _NS_PER_SECOND = 1_000_000_000
 
 
@@ -117,6 +119,31 @@ def _times(pdf: pd.DataFrame, time_col: str) -> np.ndarray:
     return pdf[time_col].to_numpy(dtype="datetime64[ns]").astype(np.int64)
 
 
+def range_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_bucket``: the rows are range-partitioned by keys and order
+    into the session's shuffle partition count, and a row's bucket is its
+    partition. Buckets rise along the order within a key and hold about
+    equal numbers of rows, so one key with a large share of all rows, or
+    many rows at one instant, still spreads over many buckets. The result
+    is checkpointed, because partition numbers must not change between the
+    passes that read it."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *keys, *order).withColumn("_bucket", F.spark_partition_id().cast("long"))
+    return _materialize(ranged)
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` so later passes read identical rows: a
+    reliable checkpoint in the cluster's checkpoint folder, or, when none is
+    set, a Parquet copy in a fresh folder under the shared scratch root."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = new_scratch_dir(spark, "checkpoint")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _by_group(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Hash-partition by the group columns into the session's shuffle
     partition count. An explicit count keeps adaptive execution from merging
@@ -137,7 +164,7 @@ def min_gap_keep(
     order: Sequence[str],
     time_col: str,
     gap_seconds: float,
-    bucket: Column,
+    bucket: Column | None = None,
     started_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Rows of ``df`` kept by minimum-gap sampling per key in ``order``.
@@ -146,9 +173,12 @@ def min_gap_keep(
     ``time_col`` is at least ``gap_seconds`` after the last kept row's.
     With ``started_at``, the clock starts there instead: a row is kept once
     ``gap_seconds`` have passed since the start or the last kept row.
-    ``bucket`` must not decrease along ``order`` within a key (a position
-    bucket or :func:`day_bucket` of the ordering time). Rows with a null
-    time must be removed by the caller.
+    ``bucket`` must not decrease along ``order`` within a key (for example
+    a bucket of a sequence number). Without ``bucket``, the rows are
+    range-partitioned by key and order, so buckets hold equal shares of
+    rows however the rows crowd into one key or one instant, and the
+    bucketed rows are checkpointed so every pass sees the same buckets.
+    Rows with a null time must be removed by the caller.
 
     Python runs per partition (``mapInPandas``) over sorted runs of rows,
     so the per-call cost is paid once per Arrow batch, not once per group.
@@ -159,7 +189,10 @@ def min_gap_keep(
     start_ns = None if started_at is None else int(pd.Timestamp(started_at).value)
     # One shuffle places every bucket of rows in one task; both passes over
     # the rows and both joins with the small per-bucket tables reuse it.
-    rows = _by_group(df.withColumn("_bucket", bucket), group)
+    if bucket is None:
+        rows = _by_group(range_buckets(df, keys, order), group)
+    else:
+        rows = _by_group(df.withColumn("_bucket", bucket), group)
     schema = df.schema
 
     # Greatest time of each key before each bucket: the last kept time

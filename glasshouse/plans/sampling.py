@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glasshouse.operators.carry import DEFAULT_BUCKET_ROWS, position_bucket
-from glasshouse.operators.sampling import day_bucket, min_gap_keep
+from glasshouse.operators.sampling import min_gap_keep
 from glasshouse.sources.tables import read_table
 
 
@@ -33,9 +33,7 @@ def min_gap_sample(
     With ``started_at`` the first reading is kept only once ``seconds`` have
     passed since that start."""
     rows = _distinct_timed(readings)
-    return min_gap_keep(
-        rows, ["device_id"], ["created_at", "idx"], "created_at", seconds, day_bucket(F.col("created_at")), started_at
-    )
+    return min_gap_keep(rows, ["device_id"], ["created_at", "idx"], "created_at", seconds, None, started_at)
 
 
 def min_gap_sample_by_arrival(
