@@ -72,11 +72,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def append_partitioned(df: DataFrame, path: str, partition_col: str = "reading_date") -> None:
     """Append rows to a table partitioned by ``partition_col``, creating it if absent.
 
-    Rows are clustered by the partition column first so each task writes few
-    files per partition instead of one file per task and partition.
+    A rebalance by the partition column clusters each partition value's rows
+    into few tasks, so few files are written per partition, while adaptive
+    execution splits a value with very many rows (a busy day) over several
+    tasks instead of funnelling it through one.
     """
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)
         .write.mode("append")
         .partitionBy(partition_col)
         .parquet(path)
