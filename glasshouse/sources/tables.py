@@ -69,6 +69,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching the glob ``pattern`` whose write finished (they hold
+    a ``_SUCCESS`` marker), sorted by name."""
+    jvm = spark.sparkContext._jvm
+    glob = jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
+    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(glob) or []
+    return sorted(str(st.getPath().getParent().toString()) for st in statuses)
+
+
 def append_partitioned(df: DataFrame, path: str, partition_col: str = "reading_date") -> None:
     """Append rows to a table partitioned by ``partition_col``, creating it if absent.
 

@@ -159,3 +159,23 @@ def test_reject_summary_matches_brute_force(spark, request, which):
     expected = Counter((dev, t.date(), reason) for dev, _, t, _, reason, _ in rejects)
     got = {(r.device_id, r.day, r.reason): r.lines for r in ingest.run_reject_summary_daily(spark, tables).collect()}
     assert got == dict(expected)
+
+
+def test_rerun_after_partial_commit(spark, sf0001):
+    work = new_scratch_dir(spark, "partial")
+    log = read_table(spark, sf0001, "frame_log")
+    devices = read_table(spark, sf0001, "devices")
+    ingest.ingest_frame_logs(log, devices, f"{work}/whole", f"{work}/r1", run_id="a")
+    whole = read_path(spark, f"{work}/whole", "readings")
+    # A failed attempt of run "a": its offsets were recorded (the table was
+    # new), an offsets folder of another attempt died half-written, and half
+    # of its rows were committed before the failure.
+    spark.createDataFrame([], "device_id string, _offset long").write.parquet(f"{work}/t/_ingest/a/offsets-first")
+    spark.createDataFrame([("x", 1)], "device_id string, _offset long").write.parquet(
+        f"{work}/t/_ingest/a/offsets-zdead/part-00000.parquet")
+    from glasshouse.sources.tables import append_partitioned
+
+    append_partitioned(whole.filter(F.col("idx") % 2 == 0), f"{work}/t")
+    ingest.ingest_frame_logs(log, devices, f"{work}/t", f"{work}/r2", run_id="a")
+    again = read_path(spark, f"{work}/t", "readings")
+    assert normalize(spark_rows(again)) == normalize(spark_rows(whole))
