@@ -235,8 +235,11 @@ FARM_ZONE = "Asia/Seoul"
 
 
 def whole_seconds(c: Column) -> Column:
-    """Zone-less timestamp cut to whole seconds."""
-    return F.date_trunc("second", c).cast("timestamp_ntz")
+    """Zone-less timestamp cut to whole seconds, built from its own fields so
+    the session time zone plays no part."""
+    return F.make_timestamp_ntz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c).cast("decimal(16,6)")
+    )
 
 
 def to_local_time(df: DataFrame, col: str, zone: str = FARM_ZONE) -> DataFrame:

@@ -42,7 +42,10 @@ def generate_readings(
         raise ValueError("need step_s >= 1 and end >= start")
     n = int((end - start).total_seconds()) // step_s + 1
     parts = int(devices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    t = F.timestamp_add("SECOND", F.col("_k") * F.lit(step_s), F.lit(start).cast("timestamp_ntz"))
+    # A text literal keeps the wall time exact whatever the process or
+    # session time zone.
+    origin = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+    t = F.timestamp_add("SECOND", F.col("_k") * F.lit(step_s), origin)
     rows = (
         devices.select("device_id")
         .repartition(parts, "device_id")
