@@ -70,11 +70,20 @@ def successors(t: np.ndarray, gap: int) -> np.ndarray:
 def chain_ends(nxt: np.ndarray) -> np.ndarray:
     """For each i, the last row of the chain i, nxt[i], nxt[nxt[i]], ...
     (``nxt`` holds ``len(nxt)`` where a chain ends), by pointer doubling."""
+    return chain_ends_and_lengths(nxt)[0]
+
+
+def chain_ends_and_lengths(nxt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each i, the last row of the chain i, nxt[i], nxt[nxt[i]], ...
+    and the number of rows on it, by pointer doubling."""
     n = len(nxt)
-    step = np.where(nxt < n, nxt, np.arange(n))
+    here = np.arange(n)
+    step = np.where(nxt < n, nxt, here)
+    hops = (nxt < n).astype(np.int64)
     for _ in range(max(1, int(np.ceil(np.log2(n + 1))) + 1)):
+        hops = hops + hops[step]
         step = step[step]
-    return step
+    return step, hops + 1
 
 
 def _group_bounds(pdf: pd.DataFrame, cols: Sequence[str]) -> list[tuple[int, int]]:
@@ -166,6 +175,7 @@ def min_gap_keep(
     gap_seconds: float,
     bucket: Column | None = None,
     started_at: dt.datetime | None = None,
+    numbered: str | None = None,
 ) -> DataFrame:
     """Rows of ``df`` kept by minimum-gap sampling per key in ``order``.
 
@@ -178,7 +188,10 @@ def min_gap_keep(
     range-partitioned by key and order, so buckets hold equal shares of
     rows however the rows crowd into one key or one instant, and the
     bucketed rows are checkpointed so every pass sees the same buckets.
-    Rows with a null time must be removed by the caller.
+    Rows with a null time must be removed by the caller. With ``numbered``,
+    kept rows are also numbered 1, 2, ... per key in order into that column:
+    each bucket's chain length is known from the first pass, so the
+    numbering needs no further pass.
 
     Python runs per partition (``mapInPandas``) over sorted runs of rows,
     so the per-call cost is paid once per Arrow batch, not once per group.
@@ -212,6 +225,7 @@ def min_gap_keep(
             T.StructField("_rank", T.LongType()),
             T.StructField("_t", T.LongType()),
             T.StructField("_exit", T.LongType()),
+            T.StructField("_len", T.LongType()),
         ]
     )
 
@@ -219,10 +233,11 @@ def min_gap_keep(
         for pdf in _complete_groups(batches, group):
             t_all = _times(pdf, time_col)
             prior_all = pdf["_prior_max"]
-            out_idx, out_rank, out_t, out_exit = [], [], [], []
+            out_idx, out_rank, out_t, out_exit, out_len = [], [], [], [], []
             for start, end in _group_bounds(pdf, group):
                 t = t_all[start:end]
-                exit_t = t[chain_ends(successors(t, gap))]
+                ends, lengths = chain_ends_and_lengths(successors(t, gap))
+                exit_t = t[ends]
                 prior_max = prior_all.iloc[start]
                 if pd.isna(prior_max) and start_ns is None:
                     pick = np.array([0])
@@ -242,6 +257,7 @@ def min_gap_keep(
                 out_rank.append(pick)
                 out_t.append(t[pick])
                 out_exit.append(exit_t[pick])
+                out_len.append(lengths[pick])
             if not out_idx:
                 continue
             at = np.concatenate(out_idx)
@@ -249,12 +265,20 @@ def min_gap_keep(
             out["_rank"] = np.concatenate(out_rank).astype(np.int64)
             out["_t"] = np.concatenate(out_t)
             out["_exit"] = np.concatenate(out_exit)
+            out["_len"] = np.concatenate(out_len).astype(np.int64)
             yield out
 
     with_prior = rows.join(bucket_max, group, "left")
     cands = with_prior.sortWithinPartitions(*group, *order).mapInPandas(candidates, cand_schema)
 
-    entry_schema = T.StructType(key_fields + [T.StructField("_bucket", T.LongType()), T.StructField("_entry", T.LongType())])
+    entry_schema = T.StructType(
+        key_fields
+        + [
+            T.StructField("_bucket", T.LongType()),
+            T.StructField("_entry", T.LongType()),
+            T.StructField("_before", T.LongType()),
+        ]
+    )
 
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Candidates of one key arrive in bucket order; scan them once.
@@ -264,7 +288,9 @@ def min_gap_keep(
                 part = pdf.iloc[start:end]
                 buckets = part["_bucket"].to_numpy()
                 ts, exits, ranks = part["_t"].to_numpy(), part["_exit"].to_numpy(), part["_rank"].to_numpy()
+                lengths = part["_len"].to_numpy()
                 last = start_ns
+                kept_before = 0
                 for b_start, b_end in _group_bounds(part, ["_bucket"]):
                     if last is None:
                         i = b_start
@@ -273,32 +299,44 @@ def min_gap_keep(
                         if not len(hits):
                             continue
                         i = b_start + int(hits[0])
-                    rows_out.append((start + b_start, int(buckets[i]), int(ranks[i])))
+                    rows_out.append((start + b_start, int(buckets[i]), int(ranks[i]), kept_before))
                     last = int(exits[i])
+                    kept_before += int(lengths[i])
             if not rows_out:
                 continue
             at = [r[0] for r in rows_out]
             out = pdf.iloc[at][keys].reset_index(drop=True)
             out["_bucket"] = np.array([r[1] for r in rows_out], dtype=np.int64)
             out["_entry"] = np.array([r[2] for r in rows_out], dtype=np.int64)
+            out["_before"] = np.array([r[3] for r in rows_out], dtype=np.int64)
             yield out
 
     entry = _ordered(cands, keys, ["_bucket", "_rank"]).mapInPandas(entries, entry_schema)
 
     names = list(schema.names)
+    out_schema = schema
+    if numbered:
+        out_schema = T.StructType([*schema.fields, T.StructField(numbered, T.LongType())])
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in _complete_groups(batches, group):
             t_all = _times(pdf, time_col)
             entries_at = pdf["_entry"].to_numpy()
-            keep = []
+            before_at = pdf["_before"].to_numpy()
+            keep, number = [], []
             for start, end in _group_bounds(pdf, group):
                 nxt = successors(t_all[start:end], gap)
                 p, n = int(entries_at[start]), end - start
+                k = int(before_at[start])
                 while p < n:
+                    k += 1
                     keep.append(start + p)
+                    number.append(k)
                     p = int(nxt[p])
-            yield pdf.iloc[keep][names]
+            out = pdf.iloc[keep][names].reset_index(drop=True)
+            if numbered:
+                out[numbered] = np.array(number, dtype=np.int64)
+            yield out
 
     kept = rows.join(entry, group, "inner").sortWithinPartitions(*group, *order)
-    return kept.mapInPandas(walk, schema)
+    return kept.mapInPandas(walk, out_schema)

@@ -80,3 +80,28 @@ def test_started_clock(spark):
     # A start after some rows: those rows are never kept.
     kept = sampling.min_gap_sample(df, started_at=T0 + dt.timedelta(seconds=20)).orderBy("idx").collect()
     assert [int((r.created_at - T0).total_seconds()) for r in kept] == [31]
+
+
+def test_chain_lengths():
+    from glasshouse.operators.sampling import chain_ends_and_lengths
+
+    t = np.array([4, 12, 19, 21, 22, 31, 32], dtype=np.int64)
+    ends, lengths = chain_ends_and_lengths(successors(t, 10))
+    assert ends.tolist() == [5, 6, 5, 5, 6, 5, 6]
+    assert lengths.tolist() == [3, 3, 2, 2, 2, 1, 1]
+
+
+@pytest.mark.parametrize("bucket_rows", [3, 1 << 16])
+def test_numbered_kept_rows(spark, odd, bucket_rows):
+    from glasshouse.operators.carry import position_bucket
+
+    rows = read_table(spark, odd, "readings").filter(F.col("created_at").isNotNull()).select(
+        "device_id", "idx", "created_at").dropDuplicates(["device_id", "idx"])
+    kept = min_gap_keep(rows, ["device_id"], ["idx"], "created_at", 10,
+                        position_bucket(F.col("idx"), bucket_rows), numbered="n").collect()
+    by_dev = {}
+    for r in kept:
+        by_dev.setdefault(r.device_id, []).append((r.idx, r.n))
+    for items in by_dev.values():
+        items.sort()
+        assert [n for _, n in items] == list(range(1, len(items) + 1))
