@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from glasshouse import schemas
 from glasshouse.operators import fields as fl
 from glasshouse.operators import frames as fr
+from glasshouse.plans.ingest import recorded_offsets
 from glasshouse.streaming.io import append_batch, append_new_rows
 
 VALUE_FIELDS = [
@@ -273,15 +274,26 @@ def _nan_null(c: str) -> F.Column:
     return F.when(~F.isnan(c), F.col(c))
 
 
-def _readings_from_events(events: DataFrame, time_col: F.Column, is_run: F.Column) -> DataFrame:
-    return events.filter(F.col("kind") == "row").select(
-        "device_id", "idx", is_run.alias("is_run"), "sysfan", "wpump", "led",
+def _readings_from_events(
+    events: DataFrame, time_col: F.Column, is_run: F.Column, offsets: DataFrame
+) -> DataFrame:
+    rows = events.filter(F.col("kind") == "row").join(offsets, "device_id", "left")
+    idx = (F.col("idx") + F.coalesce(F.col("_offset"), F.lit(0))).alias("idx")
+    return rows.select(
+        "device_id", idx, is_run.alias("is_run"), "sysfan", "wpump", "led",
         _nan_null("humidity").alias("humidity"), _nan_null("temperature").alias("temperature"),
         "ground1", "ground2", time_col.alias("created_at"), time_col.alias("updated_at"),
         F.lit(None).cast("timestamp_ntz").alias("deleted_at"), F.to_date(time_col).alias("reading_date"),
     )
 
 
+def _stream_offsets(spark, table_path: str, checkpoint: str) -> DataFrame:
+    """Per-device ``idx`` offsets fixed when the stream first starts (the
+    greatest ``idx`` stored then), kept beside the checkpoint so restarts
+    continue the same numbering."""
+    return recorded_offsets(spark, table_path, f"{checkpoint.rstrip('/')}-idx-offsets")
+
+
 def start_stream_ingest_frames(
     frame_log: DataFrame, devices: DataFrame, table_path: str, rejects_path: str, checkpoint: str,
     trigger: dict | None = None,
@@ -289,9 +301,11 @@ def start_stream_ingest_frames(
     """Ingest frame lines continuously into a readings table partitioned by
     ``reading_date``, quarantining bad and late lines."""
 
+    offsets = _stream_offsets(frame_log.sparkSession, table_path, checkpoint)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        rows = _readings_from_events(batch, _state_time(), F.lit(True))
+        rows = _readings_from_events(batch, _state_time(), F.lit(True), offsets)
         append_new_rows(rows.select(*schemas.READING_COLUMNS), table_path, ["device_id", "idx", "reading_date"], "reading_date")
         rejects = batch.filter(F.col("kind") == "reject").select(
             "device_id", "seq", "received_at", "line", "reason", F.col("detail").alias("bad_item"))
@@ -380,10 +394,12 @@ def start_stream_field_snapshots(
 ) -> StreamingQuery:
     """Emit legacy snapshots continuously into a readings table."""
 
+    offsets = _stream_offsets(field_log.sparkSession, table_path, checkpoint)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         t = fr.whole_seconds(F.col("received_at"))
-        rows = _readings_from_events(batch, t, F.col("is_run"))
+        rows = _readings_from_events(batch, t, F.col("is_run"), offsets)
         append_new_rows(rows.select(*schemas.READING_COLUMNS), table_path, ["device_id", "idx", "reading_date"], "reading_date")
         rejects = batch.filter(F.col("kind") == "reject").select(
             "device_id", "seq", "received_at", "line", F.col("detail").alias("field"), "reason")

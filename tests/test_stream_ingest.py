@@ -95,3 +95,20 @@ def test_gap_ranges():
     assert g.dump() == "1:2,5:6,8:9"
     g.remove(g.find(5), 5)
     assert _Gaps(g.dump()).dump() == "1:2,6:6,8:9"
+
+
+def test_stream_continues_stored_numbering(spark, sf0001):
+    from glasshouse.plans import ingest
+
+    work = new_scratch_dir(spark, "stream-after-batch")
+    log = read_table(spark, sf0001, "frame_log")
+    devices = read_table(spark, sf0001, "devices")
+    ingest.ingest_frame_logs(log, devices, f"{work}/t", f"{work}/r", run_id="batch")
+    stored = {r.device_id: r.m for r in read_path(spark, f"{work}/t", "readings").groupBy("device_id").agg(F.max("idx").alias("m")).collect()}
+    stream = spark.readStream.schema(schemas.FRAME_LOG).parquet(f"{sf0001}/[f]rame_log.parquet")
+    run_until_caught_up(lambda: start_stream_ingest_frames(stream, devices, f"{work}/t", f"{work}/rs", f"{work}/cp"))
+    table = read_path(spark, f"{work}/t", "readings")
+    assert table.count() == table.select("device_id", "idx").distinct().count()
+    streamed = table.filter(F.col("idx") > 0).groupBy("device_id").agg(F.min("idx").alias("lo"), F.max("idx").alias("hi"))
+    for r in streamed.collect():
+        assert r.hi > stored.get(r.device_id, 0)
