@@ -55,3 +55,11 @@ def current_profiles(start: DataFrame, spark: SparkSession, winners_path: str) -
     winners = recorded.groupBy("id").agg(pick).select("id", *[F.col(f"_w.{c}").alias(c) for c in others])
     kept = start.select(*PROFILE_COLUMNS).join(winners.select("id"), "id", "left_anti")
     return kept.unionByName(winners.select(*PROFILE_COLUMNS))
+
+
+def write_profiles_snapshot(start: DataFrame, spark: SparkSession, winners_path: str, dest: str) -> DataFrame:
+    """Compact the starting profiles and every recorded login into a new
+    profiles snapshot at ``dest`` (failing if it exists), which can serve as
+    the next starting table. Returns the snapshot as read back."""
+    current_profiles(start, spark, winners_path).write.mode("errorifexists").parquet(dest)
+    return spark.read.schema(start.schema).parquet(dest)

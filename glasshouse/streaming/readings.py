@@ -61,6 +61,17 @@ def current_latest(spark: SparkSession, changes_path: str) -> DataFrame:
     return picks.latest_by_time(spark.read.parquet(changes_path))
 
 
+def compact_latest(spark: SparkSession, changes_path: str, dest: str) -> DataFrame:
+    """Write each device's latest change (all stored columns) to a new
+    folder ``dest``, failing if it exists, so a long change log can be
+    replaced by one row per device. Returns the compacted rows."""
+    changes = spark.read.parquet(changes_path).drop("batch_id")
+    pick = F.max(F.struct("created_at", "idx", *_LATEST_PAYLOAD)).alias("_pick")
+    latest = changes.groupBy("device_id").agg(pick).select("device_id", "_pick.*")
+    latest.write.mode("errorifexists").parquet(dest)
+    return spark.read.parquet(dest)
+
+
 # First reading of every closed hour.
 
 def _event_time(c: Column) -> Column:

@@ -11,7 +11,7 @@ from glasshouse.plans import streams
 from glasshouse.sources.tables import new_scratch_dir, read_table
 from glasshouse.sql import reference_sql
 from glasshouse.streaming import readings as sr
-from glasshouse.streaming.io import run_until_caught_up
+from glasshouse.streaming.io import read_stream, run_until_caught_up
 from tests import brute
 from tests.compare import assert_same, normalize, spark_rows
 from tests.conftest import duck
@@ -83,3 +83,19 @@ def test_profile_stream_equals_batch_across_batches(spark, odd):
     expected = brute.upsert(current, [(r.event_id, r.received_at, r.payload) for r in events.collect()])
     assert normalize(spark_rows(got)) == normalize(expected)
     assert normalize(spark_rows(streams.run_stream_upsert_profiles(spark, odd))) == normalize(expected)
+
+
+def test_compactions(spark, odd):
+    from glasshouse.operators import picks
+    from glasshouse.streaming.profiles import start_stream_upsert_profiles, write_profiles_snapshot
+
+    work = new_scratch_dir(spark, "compact")
+    stream = read_stream(spark, f"{odd}/readings.parquet", "readings")
+    run_until_caught_up(lambda: sr.start_stream_latest(stream, f"{work}/changes", f"{work}/cp"))
+    compacted = sr.compact_latest(spark, f"{work}/changes", f"{work}/latest")
+    assert normalize(spark_rows(picks.latest_by_time(compacted))) == normalize(
+        spark_rows(picks.latest_by_time(read_table(spark, odd, "readings"))))
+    events = read_stream(spark, f"{odd}/profile_events.parquet", "profile_events")
+    run_until_caught_up(lambda: start_stream_upsert_profiles(events, f"{work}/w", f"{work}/r", f"{work}/cp2"))
+    snap = write_profiles_snapshot(read_table(spark, odd, "profiles"), spark, f"{work}/w", f"{work}/profiles")
+    assert normalize(spark_rows(snap)) == normalize(spark_rows(streams.run_stream_upsert_profiles(spark, odd)))
