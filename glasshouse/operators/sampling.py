@@ -154,11 +154,10 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 
 def _by_group(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Hash-partition by the group columns into the session's shuffle
-    partition count. An explicit count keeps adaptive execution from merging
-    or splitting these partitions, so every group stays in one task."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(parts, *group_cols)
+    """Hash-partition by the group columns. Adaptive execution may merge
+    small partitions of this shuffle but never splits one, so every group
+    stays in one task."""
+    return df.repartition(*group_cols)
 
 
 def _ordered(df: DataFrame, group_cols: Sequence[str], order: Sequence[str]) -> DataFrame:
