@@ -5,17 +5,19 @@ Each decision depends on the previous kept row, so the answer is not a
 tumbling window and not a ``lag`` comparison (from 4, 12, 19, 21, 22, 31
 and 32 s with a 10 s gap it keeps 4, 19 and 31). The series of every key
 is cut into buckets of consecutive rows and solved exactly in three
-distributed steps, so no task ever holds more than one bucket:
+distributed steps, so no task needs more than one bucket in memory:
 
 1. For every bucket, in parallel, each row's *successor* (the first later
    row at least ``gap`` after it) is found with a sparse table of range
    maxima, and each row's *exit* (the time of the last row kept if the
-   chain entered the bucket at that row) by pointer doubling. Only rows
+   chain entered the bucket at that row) and chain length by pointer
+   doubling. Only rows
    that can be the entry point are emitted: the running-maximum rows whose
    time is below the greatest earlier time of the key plus ``gap``, and
    the first one beyond it.
 2. Per key, the small table of entry candidates is scanned in bucket order
-   to fix each bucket's true entry row.
+   to fix each bucket's true entry row and how many rows earlier buckets
+   keep.
 3. For every bucket, in parallel, the chain from its entry row is walked
    and the kept rows are returned.
 
