@@ -99,3 +99,25 @@ def test_compactions(spark, odd):
     run_until_caught_up(lambda: start_stream_upsert_profiles(events, f"{work}/w", f"{work}/r", f"{work}/cp2"))
     snap = write_profiles_snapshot(read_table(spark, odd, "profiles"), spark, f"{work}/w", f"{work}/profiles")
     assert normalize(spark_rows(snap)) == normalize(spark_rows(streams.run_stream_upsert_profiles(spark, odd)))
+
+
+def test_hourly_stream_across_batches_and_restart(spark, sf001):
+    work = new_scratch_dir(spark, "hourly-batches")
+    readings = read_table(spark, sf001, "readings")
+    cuts = readings.select(F.percentile_approx("created_at", [0.33, 0.66]).alias("q")).collect()[0].q
+    bounds = [None, *cuts, None]
+    for k in range(3):
+        part = readings
+        if bounds[k] is not None:
+            part = part.filter(F.col("created_at") >= bounds[k])
+        if bounds[k + 1] is not None:
+            part = part.filter(F.col("created_at") < bounds[k + 1])
+        if k == 0:
+            part = part.unionByName(readings.filter(F.col("created_at").isNull()))
+        part.coalesce(1).write.parquet(f"{work}/in/part-{k}")
+    for upto in ("{0,1}", "{0,1,2}"):
+        stream = (spark.readStream.schema(schemas.READINGS).option("maxFilesPerTrigger", 1)
+                  .parquet(f"{work}/in/part-{upto}"))
+        run_until_caught_up(lambda: sr.start_stream_hourly(stream, f"{work}/out", f"{work}/cp"))
+    got = spark.read.parquet(f"{work}/out").drop("hour_date", "batch_id")
+    assert_same(got, reference_sql("glasshouse.plans", "stream_hourly"), duck(sf001))
