@@ -120,58 +120,86 @@ def _parse_init() -> Column:
         F.lit(False).alias("_touched"),
     )
 
-# A frame exactly as the device prints it. Such a line parses with every
-# item known and valid, so its values can be read by position; all other
-# lines take the general item-by-item path.
+# Fast paths. A line whose items are all known keys with valid values,
+# written with ASCII spaces only, parses without the item-by-item fold:
+# either a full frame with the eight keys in the device's order (any case,
+# optional spaces, units optional) or a line of a single item. Their values
+# are read by position with whole-stage-generated code; every other line
+# takes the general path. The patterns accept only lines the general path
+# would parse with every item applied.
+_SP = "[ ]*"
 _INT = r"[+-]?[0-9]+"
 _INT32 = r"[+-]?[0-9]{1,9}"
-_FLOAT = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf|infinity)"
-CANONICAL_FRAME = (
-    rf"^IsRun: {_INT}, SYSFAN: {_INT}, WPUMP: {_INT}, LED: {_INT}, "
-    rf"Humidity: (?:{_FLOAT}) %, Temperature: (?:{_FLOAT}) \*C, Ground1: {_INT32}, Ground2: {_INT32}\z"
-)
+_FLOAT = r"(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf|infinity))"
+_TAIL = r"(?:(?!, )[^:])*"
+_VALUE = {
+    "flag": _INT,
+    "int": _INT32,
+    "humidity": rf"{_FLOAT}{_SP}(?:%{_TAIL})?",
+    "temperature": rf"{_FLOAT}{_SP}(?:\*C{_TAIL})?",
+}
+
+
+def _item_pattern(key: str, kind: str) -> str:
+    value = _VALUE[key] if key in _VALUE else _VALUE[kind]
+    return rf"{_SP}(?i:{key}){_SP}:{_SP}{value}{_SP}"
+
+
+FULL_FRAME = "^" + ", ".join(_item_pattern(k, kind) for k, _, kind in FRAME_FIELDS) + r"\z"
+SINGLE_ITEM = "^(?:" + "|".join(_item_pattern(k, kind) for k, _, kind in FRAME_FIELDS) + r")\z"
 
 
-def _canonical_text(line: Column, position: int, key: str) -> Column:
-    item = F.substring_index(F.split_part(line, F.lit(ITEM_SEPARATOR), F.lit(position)), ": ", -1)
-    if key == "humidity":
-        return F.substring_index(item, " %", 1)
-    if key == "temperature":
-        return F.substring_index(item, " *C", 1)
-    return item
+def _number_of(item: Column, key: str) -> Column:
+    """Number text of a valid item for ``key`` (right of the colon, before
+    the unit, trimmed)."""
+    return _number_text(F.lit(key), strip_ws(F.substring_index(item, ":", -1)))
+
+
+def _fast_struct(texts: list[Column]) -> Column:
+    return F.struct(
+        F.lit(0).alias("n"),
+        F.lit(0).alias("first_bad"),
+        F.lit(False).alias("format_bad"),
+        *[t.alias(k) for t, k in zip(texts, _KEYS)],
+        F.lit(True).alias("_touched"),
+    )
 
 
 def with_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse the item structure of every frame line.
 
-    Adds ``_canon`` (the line is a canonical frame), ``_gen`` (a struct with
-    the last applied text of every known key and ``_touched``, whether any
-    known key was applied), ``_first_bad`` (1-based position of the first
-    bad item, 0 if none) and ``_format_bad`` (that item lacks exactly one
-    colon).
+    Adds ``_gen`` (a struct with the last applied text of every known key
+    and ``_touched``, whether any known key was applied), ``_first_bad``
+    (1-based position of the first bad item, 0 if none) and ``_format_bad``
+    (that item lacks exactly one colon).
 
-    Canonical frames are read by position with whole-stage-generated code.
-    Other lines are split and folded item by item with ``aggregate`` in a
-    single projection: items apply left to right until the first bad one.
+    Full frames and single items (see the fast-path patterns) are read by
+    position with whole-stage-generated code. Other lines are split and
+    folded item by item with ``aggregate`` in a single projection: items
+    apply left to right until the first bad one.
     """
     line = F.col(line_col)
     items = F.transform(F.split(line, ITEM_SEPARATOR, -1), _split_item)
     checked = F.transform(F.transform(items, _with_number), _with_bad)
     general = F.aggregate(checked, _parse_init(), _apply_item)
-    canonical = F.struct(
-        F.lit(0).alias("n"),
-        F.lit(0).alias("first_bad"),
-        F.lit(False).alias("format_bad"),
-        *[_canonical_text(line, i + 1, k).alias(k) for i, k in enumerate(_KEYS)],
-        F.lit(True).alias("_touched"),
+    full = _fast_struct(
+        [_number_of(F.split_part(line, F.lit(ITEM_SEPARATOR), F.lit(i + 1)), k) for i, k in enumerate(_KEYS)]
     )
-    # Two branches, so the canonical one stays inside whole-stage code
+    key = F.replace(F.lower(strip_ws(F.substring_index(line, ":", 1))), F.lit(" "), F.lit(""))
+    single = _fast_struct([F.when(key == k, _number_of(line, k)) for k in _KEYS])
+    is_full = line.rlike(FULL_FRAME)
+    is_single = ~is_full & line.rlike(SINGLE_ITEM)
+    # Separate branches keep the fast paths inside whole-stage code
     # generation; the union keeps the input's partitioning.
-    marked = lines.withColumn("_canon", line.rlike(CANONICAL_FRAME))
-    both = marked.filter(F.col("_canon")).withColumn("_gen", canonical).unionByName(
-        marked.filter(~F.col("_canon")).withColumn("_gen", general)
+    parsed = (
+        lines.filter(is_full)
+        .withColumn("_gen", full)
+        .unionByName(lines.filter(is_single).withColumn("_gen", single))
+        .unionByName(lines.filter(~is_full & ~line.rlike(SINGLE_ITEM)).withColumn("_gen", general))
+    )
+    return parsed.withColumn("_first_bad", F.col("_gen.first_bad")).withColumn(
+        "_format_bad", F.col("_gen.format_bad")
     )
-    return both.withColumn("_first_bad", F.col("_gen.first_bad")).withColumn("_format_bad", F.col("_gen.format_bad"))
 
 
 def with_frame_values(items: DataFrame) -> DataFrame:

@@ -63,3 +63,39 @@ def test_field_lines_agree(spark, lines):
         row = got[i]
         assert (row.field, row.ok, row.blank) == (field, ok, blank), ln
         assert _same(row.value, value), ln
+
+
+ORDER = ["IsRun", "SYSFAN", "WPUMP", "LED", "Humidity", "Temperature", "Ground1", "Ground2"]
+# Made-up value spellings, valid and not, for frames in the device's key order.
+FRAME_VALUES = {
+    "flag": ["1", "0", "+1", "-1", "2", "x", "01", " 1 "],
+    "Humidity": ["50.50 %", "40.55%", "45.0 %RH", "nan %", "1e2", "50 *C", "50.5 % x", "5.", "% 4"],
+    "Temperature": ["22.50 *C", "21.7*C", "-inf *C", "22.50 °C", "22", "22.5 *Cx", "*C", "22.5 % "],
+    "ground": ["500", "1024", "-3", "99999999999", "5 ", "x"],
+}
+
+
+@st.composite
+def ordered_frames(draw):
+    parts = []
+    for key in ORDER:
+        spelled = draw(st.sampled_from([key, key.upper(), key.lower(), " " + key, key + " "]))
+        kind = "flag" if key in ORDER[:4] else key if key in FRAME_VALUES else "ground"
+        value = draw(st.sampled_from(FRAME_VALUES[kind]))
+        colon = draw(st.sampled_from([": ", ":", " : ", ":  "]))
+        parts.append(f"{spelled}{colon}{value}")
+    count = draw(st.integers(min_value=1, max_value=8))
+    return ", ".join(parts[:count]) if count > 1 else parts[draw(st.integers(min_value=0, max_value=7))]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(ordered_frames(), min_size=80, max_size=150))
+def test_ordered_frames_agree(spark, lines):
+    df = spark.createDataFrame([("d", i, ln) for i, ln in enumerate(lines)], "device_id string, seq long, line string")
+    got = {r.seq: r for r in frames.parse_frames(df).collect()}
+    for i, ln in enumerate(lines):
+        ok, values, _, _, _ = brute.parse_frame(ln)
+        row = got[i]
+        assert row.ok == ok, ln
+        for c in brute.FIELDS:
+            assert _same(row[c], values.get(c)), (ln, c, row[c], values.get(c))
