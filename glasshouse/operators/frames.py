@@ -131,7 +131,9 @@ _SP = "[ ]*"
 _INT = r"[+-]?[0-9]+"
 _INT32 = r"[+-]?[0-9]{1,9}"
 _FLOAT = r"(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf|infinity))"
-_TAIL = r"(?:(?!, )[^:])*"
+# Text after a unit: no colon and, on the fast paths, no comma, so items
+# can be cut at single commas.
+_TAIL = r"[^:,]*"
 _VALUE = {
     "flag": _INT,
     "int": _INT32,
@@ -150,9 +152,13 @@ SINGLE_ITEM = "^(?:" + "|".join(_item_pattern(k, kind) for k, _, kind in FRAME_F
 
 
 def _number_of(item: Column, key: str) -> Column:
-    """Number text of a valid item for ``key`` (right of the colon, before
-    the unit, trimmed)."""
-    return _number_text(F.lit(key), strip_ws(F.substring_index(item, ":", -1)))
+    """Number text of a fast-path item for ``key``: right of the colon,
+    before the unit, trimmed. The fast-path patterns admit only ASCII
+    spaces around keys and values, so a plain space trim is exact here."""
+    raw = F.trim(F.substring_index(item, ":", -1))
+    if key in _UNIT:
+        return F.trim(F.substring_index(raw, _UNIT[key], 1))
+    return raw
 
 
 def _fast_struct(texts: list[Column]) -> Column:
@@ -182,9 +188,10 @@ def with_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
     items = F.transform(F.split(line, ITEM_SEPARATOR, -1), _split_item)
     checked = F.transform(F.transform(items, _with_number), _with_bad)
     general = F.aggregate(checked, _parse_init(), _apply_item)
-    full = _fast_struct(
-        [_number_of(F.split_part(line, F.lit(ITEM_SEPARATOR), F.lit(i + 1)), k) for i, k in enumerate(_KEYS)]
-    )
+    # A full frame holds no comma but its seven separators, so one split on
+    # the single character (which needs no regular expression) cuts it.
+    pieces = F.col("_pieces")
+    full = _fast_struct([_number_of(F.try_element_at(pieces, F.lit(i + 1)), k) for i, k in enumerate(_KEYS)])
     key = F.replace(F.lower(strip_ws(F.substring_index(line, ":", 1))), F.lit(" "), F.lit(""))
     single = _fast_struct([F.when(key == k, _number_of(line, k)) for k in _KEYS])
     is_full = line.rlike(FULL_FRAME)
@@ -193,7 +200,9 @@ def with_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # generation; the union keeps the input's partitioning.
     parsed = (
         lines.filter(is_full)
+        .withColumn("_pieces", F.split(line, ",", -1))
         .withColumn("_gen", full)
+        .drop("_pieces")
         .unionByName(lines.filter(is_single).withColumn("_gen", single))
         .unionByName(lines.filter(~is_full & ~line.rlike(SINGLE_ITEM)).withColumn("_gen", general))
     )
