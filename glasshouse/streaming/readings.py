@@ -139,9 +139,9 @@ _GAP_OUT = T.StructType(
 )
 
 
-def _gap_filter(gap_ns: int):
+def _gap_filter(gap_ns: int, start_ns: int | None = None):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last_t, last_idx = state.get if state.exists else (None, None)
+        last_t, last_idx = state.get if state.exists else (start_ns, None)
         pdf = pd.concat(list(batches), ignore_index=True)
         pdf = pdf.sort_values("idx", kind="mergesort").drop_duplicates("idx")
         if last_idx is not None:
@@ -162,18 +162,26 @@ def _gap_filter(gap_ns: int):
     return step
 
 
-def min_gap_updates(readings: DataFrame, seconds: float = 10.0) -> DataFrame:
+def min_gap_updates(readings: DataFrame, seconds: float = 10.0, started_at=None) -> DataFrame:
     """Readings kept by minimum-gap thinning in ``idx`` order per device,
     with the last kept time and the last seen ``idx`` held as state, so a
-    copy re-delivered later is ignored and batch cuts change nothing."""
+    copy re-delivered later is ignored and batch cuts change nothing. With
+    ``started_at`` (a datetime), the clock starts there: a device's first
+    reading is kept only once ``seconds`` have passed since that start."""
     gap_ns = int(round(seconds * 1_000_000_000))
+    start_ns = None if started_at is None else int(pd.Timestamp(started_at).value)
     return readings.select("device_id", "idx", "created_at").groupBy("device_id").applyInPandasWithState(
-        _gap_filter(gap_ns), _GAP_OUT, _GAP_STATE, "append", GroupStateTimeout.NoTimeout
+        _gap_filter(gap_ns, start_ns), _GAP_OUT, _GAP_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
 def start_stream_min_gap(
-    readings: DataFrame, dest: str, checkpoint: str, seconds: float = 10.0, trigger: dict | None = None
+    readings: DataFrame,
+    dest: str,
+    checkpoint: str,
+    seconds: float = 10.0,
+    trigger: dict | None = None,
+    started_at=None,
 ) -> StreamingQuery:
     """Append the readings kept by :func:`min_gap_updates` to ``dest``."""
 
@@ -181,7 +189,7 @@ def start_stream_min_gap(
         append_batch(batch, dest, batch_id, ["device_id", "idx"])
 
     return (
-        min_gap_updates(readings, seconds)
+        min_gap_updates(readings, seconds, started_at)
         .writeStream.outputMode("append")
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)

@@ -121,3 +121,16 @@ def test_hourly_stream_across_batches_and_restart(spark, sf001):
         run_until_caught_up(lambda: sr.start_stream_hourly(stream, f"{work}/out", f"{work}/cp"))
     got = spark.read.parquet(f"{work}/out").drop("hour_date", "batch_id")
     assert_same(got, reference_sql("glasshouse.plans", "stream_hourly"), duck(sf001))
+
+
+def test_min_gap_stream_started_clock(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 5, 6)
+    work = new_scratch_dir(spark, "gap-start")
+    rows = [("d", i + 1, t0 + dt.timedelta(seconds=s)) for i, s in enumerate([4, 12, 19, 21, 22, 31, 32])]
+    spark.createDataFrame(rows, "device_id string, idx long, created_at timestamp_ntz").write.parquet(f"{work}/in")
+    stream = spark.readStream.schema("device_id string, idx long, created_at timestamp_ntz").parquet(f"{work}/in")
+    run_until_caught_up(lambda: sr.start_stream_min_gap(stream, f"{work}/out", f"{work}/cp", started_at=t0))
+    kept = sorted(int((r.created_at - t0).total_seconds()) for r in spark.read.parquet(f"{work}/out").collect())
+    assert kept == [12, 22, 32]
