@@ -334,15 +334,16 @@ FIELD_STATE = T.StructType(
 )
 
 
-def _field_step(seconds: float):
+def _field_step(seconds: float, started_at=None):
     gap = int(round(seconds * 1_000_000_000))
+    start_ns = None if started_at is None else int(pd.Timestamp(started_at).value)
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         device = key[0]
         if state.exists:
             st = dict(zip(FIELD_STATE.names, state.get))
         else:
-            st = {**{c: None for c in VALUES}, "last_written_ns": None, "last_seq": None, "next_idx": 1}
+            st = {**{c: None for c in VALUES}, "last_written_ns": start_ns, "last_seq": None, "next_idx": 1}
         pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="mergesort")
         out: list[dict] = []
         for r in pdf.to_dict("records"):
@@ -373,24 +374,25 @@ def _field_step(seconds: float):
     return step
 
 
-def field_events(field_log: DataFrame, seconds: float = 1.0) -> DataFrame:
+def field_events(field_log: DataFrame, seconds: float = 1.0, started_at=None) -> DataFrame:
     """Per-device stateful snapshots of legacy lines in ``seq`` order.
 
     A line whose ``seq`` is not above the device's last applied one is a
     copy and is dropped. Emits ``kind = 'row'`` snapshots (at most one per
-    ``seconds``) and ``kind = 'reject'`` lines with a bad value.
+    ``seconds``; with ``started_at`` the clock starts there) and
+    ``kind = 'reject'`` lines with a bad value.
     """
     classified = fl.classify_lines(field_log).select(
         "device_id", "seq", "received_at", "line", "field", "value", "ok", "blank",
         F.isnan("value").alias("_nan_value"))
     return classified.groupBy("device_id").applyInPandasWithState(
-        _field_step(seconds), EVENT_SCHEMA, FIELD_STATE, "append", GroupStateTimeout.NoTimeout
+        _field_step(seconds, started_at), EVENT_SCHEMA, FIELD_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
 def start_stream_field_snapshots(
     field_log: DataFrame, table_path: str, rejects_path: str, checkpoint: str, seconds: float = 1.0,
-    trigger: dict | None = None,
+    trigger: dict | None = None, started_at=None,
 ) -> StreamingQuery:
     """Emit legacy snapshots continuously into a readings table."""
 
@@ -407,7 +409,7 @@ def start_stream_field_snapshots(
         batch.unpersist()
 
     return (
-        field_events(field_log, seconds)
+        field_events(field_log, seconds, started_at)
         .writeStream.outputMode("append")
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
