@@ -192,7 +192,7 @@ def with_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # the single character (which needs no regular expression) cuts it.
     pieces = F.col("_pieces")
     full = _fast_struct([_number_of(F.try_element_at(pieces, F.lit(i + 1)), k) for i, k in enumerate(_KEYS)])
-    key = F.replace(F.lower(strip_ws(F.substring_index(line, ":", 1))), F.lit(" "), F.lit(""))
+    key = F.replace(F.lower(F.trim(F.substring_index(line, ":", 1))), F.lit(" "), F.lit(""))
     single = _fast_struct([F.when(key == k, _number_of(line, k)) for k in _KEYS])
     is_full = line.rlike(FULL_FRAME)
     is_single = ~is_full & line.rlike(SINGLE_ITEM)
