@@ -37,6 +37,9 @@ MAX_FREQUENT = 200_000
 #: Documents of candidate pairs are told apart by this many slots when their
 #: texts are read again.
 SLOTS = 1 << 20
+#: Cells of the smallest sketches: with several cells for each n-gram, the
+#: bound rules out nearly all pairs of short texts that aren't similar.
+LEAST_CELLS = 1024
 #: Pairs compared at once in a task.
 PAIRS_AT_ONCE = 1 << 19
 
@@ -121,7 +124,7 @@ def _profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 def _sketch(values: np.ndarray) -> bytes:
     """Parity of the number of n-grams in each of at least as many cells."""
-    cells = max(64, 1 << int(max(1, len(values)) - 1).bit_length())
+    cells = max(LEAST_CELLS, 1 << int(max(1, len(values)) - 1).bit_length())
     counts = np.bincount((values & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
@@ -219,7 +222,7 @@ def _apart(entries: DataFrame, percent: int) -> DataFrame:
             low = high
 
     return (entries.select("gram", "doc", "size", "part", "sketch").repartition("gram")
-            .sortWithinPartitions("gram", "doc").mapInArrow(run, "a bigint, b bigint").distinct())
+            .sortWithinPartitions("gram", "doc").mapInArrow(run, "a bigint, b bigint"))
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -305,7 +308,7 @@ def similar_groups(
     placed = columns.select("gram", "doc", "size").join(parts, "doc", "left").withColumn("part", F.coalesce("part", "doc"))
     mixed = placed.groupBy("gram").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
     left = placed.join(mixed.select("gram"), "gram").join(sketches.select("doc", "sketch"), "doc")
-    links = links.union(_similar(texts, _apart(left, percent), n, percent))
+    links = links.union(_similar(texts, _apart(left, percent).distinct(), n, percent))
     parts = connected_components(links).withColumnRenamed("node", "class")
 
     named = profiles.select("doc", *prints).join(classes, prints, "left").join(parts, "class", "left")
