@@ -6,10 +6,16 @@ DataFrame; the operators behind them are general and live beside this module.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glasshouse.llm import decontaminate, mixing, near_duplicates, quality
+from glasshouse.llm import chat, decontaminate, mixing, near_duplicates, quality, vector_search, warc
+
+from glasshouse.sources.tables import new_scratch_dir
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,3 +62,55 @@ def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
     model = quality.fit_text_model(docs, good_labels(_read(spark, tables_dir, "labels")))
     return quality.resample(docs, model, keep=["doc_id"])
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = vector_search.quantized(_read(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    return vector_search.top_matches(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as read back from the archives that it was written to."""
+    path = new_scratch_dir(spark, "archives")
+    warc.write_archives(_read(spark, tables_dir, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def chat_digests(examples: DataFrame) -> DataFrame:
+    """What formatted examples hold, by conversation: its turns, and all text
+    that is trained on, both read back from the examples."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conv, loss, last, rows = None, None, "", []
+        for batch in batches:
+            for key, text, start, end in zip(*(batch.column(i).to_pylist() for i in range(4))):
+                if loss is None or key != conv:
+                    if loss is not None:
+                        rows.append(summary(conv, last, loss, chars, formatted))
+                    conv, loss, chars, formatted = key, hashlib.sha256(), 0, 0
+                reply = chat.unescape(text[start:end])
+                loss.update(reply.encode())
+                chars, formatted, last = chars + len(reply), formatted + len(text), text
+            yield table(rows)
+            rows = []
+        if loss is not None:
+            yield table([summary(conv, last, loss, chars, formatted)])
+
+    def summary(conv, last, loss, chars, formatted) -> tuple:
+        turns = chat.read_turns(last)
+        digest = hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+        return conv, len(turns), digest.hexdigest(), chars, loss.hexdigest(), formatted
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = {"conv_id": pa.int64(), "n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(),
+                 "loss_sha256": pa.string(), "formatted_chars": pa.int64()}
+        columns = list(zip(*rows)) or [()] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
+
+    # The last example of a conversation holds all of its turns.
+    return (examples.repartition("conv_id").sortWithinPartitions("conv_id", "example")
+            .select("conv_id", "text", "loss_start", "loss_end")
+            .mapInArrow(run, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, "
+                             "loss_sha256 string, formatted_chars bigint"))
