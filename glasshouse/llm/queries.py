@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glasshouse.llm import chat, decontaminate, mixing, near_duplicates, quality, vector_search, warc
+from glasshouse.llm import chat, decontaminate, licenses, mixing, near_duplicates, quality, vector_search, warc
 
 from glasshouse.sources.tables import new_scratch_dir
 
@@ -114,3 +114,9 @@ def chat_digests(examples: DataFrame) -> DataFrame:
             .select("conv_id", "text", "loss_start", "loss_end")
             .mapInArrow(run, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, "
                              "loss_sha256 string, formatted_chars bigint"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Common license notices in documents."""
+    notices = spark.createDataFrame(licenses.NOTICES, "license string, text string")
+    return licenses.find_licenses(_read(spark, tables_dir, "documents"), notices)
