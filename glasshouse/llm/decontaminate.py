@@ -252,8 +252,8 @@ def remove_passages(
     come back unchanged, those with a null text included.
     """
     found = find_passages(docs, items, text_col, item_col, window)
-    share = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"]) / F.col("n_words")
-    left = found.where(~F.coalesce(share > max_coverage, F.lit(False)))
+    marked = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    left = found.where(marked <= max_coverage * F.col("n_words"))
     return _cut(left, text_col).select(*docs.columns)
 
 

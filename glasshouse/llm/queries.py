@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glasshouse.llm import chat, decontaminate, licenses, mixing, near_duplicates, quality, vector_search, warc
+from glasshouse.llm import chat, decontaminate, language_model, licenses, mixing, near_duplicates, quality, vector_search, warc
 
 from glasshouse.sources.tables import new_scratch_dir
 
@@ -120,3 +120,8 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Common license notices in documents."""
     notices = spark.createDataFrame(licenses.NOTICES, "license string, text string")
     return licenses.find_licenses(_read(spark, tables_dir, "documents"), notices)
+
+
+def fluency_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's score by a language model of the whole corpus."""
+    return language_model.score_documents(_read(spark, tables_dir, "documents"))
