@@ -69,7 +69,7 @@ def _frequent(docs: DataFrame, n: int) -> np.ndarray:
             for _, values, _ in _sets(batch.column(0), n):
                 held.append(values)
                 size += len(values)
-                if size > 4_000_000:
+                if size > 2_000_000:
                     yield repeated(held)
                     held, size = [], 0
         if held:

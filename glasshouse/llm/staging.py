@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from glasshouse.sources.tables import new_scratch_dir
 
@@ -39,16 +39,19 @@ def extend_rows(
     names = [f.name for f in added]
     taken = {n.lower() for n in names}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in taken]
+    # A kept text travels once, with the other columns.
+    inside = text_col in kept and docs.schema[text_col].dataType == StringType()
     packed = docs.select(
         F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in kept]).alias("kept"),
-        F.col(f"`{text_col}`").cast("string").alias("text"),
+        *([] if inside else [F.col(f"`{text_col}`").cast("string").alias("text")]),
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows, texts = batch.column(0), batch.column(1)
+            rows = batch.column(0)
+            texts = rows.field(text_col) if inside else batch.column(1)
             out = work(texts, rows)
             at = out.pop("_rows", None)
             if at is not None:

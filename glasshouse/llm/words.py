@@ -25,7 +25,7 @@ _inverses = np.ones(1, np.uint64)
 
 #: Texts are cut into slices of about this many bytes, so that memory stays
 #: bounded by the longest single text and not by the batch.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def byte_table(separators: bytes) -> np.ndarray:
