@@ -33,8 +33,8 @@ def first_monday(month_start: Column) -> Column:
 def nth_monday(month_start: Column, n: Column) -> Column:
     """The n-th Monday of the month, or null when it falls outside the
     month or n is below 1."""
-    start = F.date_add(first_monday(month_start), (n - 1) * 7)
-    return F.when((n >= 1) & (start <= F.last_day(month_start)), start)
+    start = F.date_add(first_monday(month_start), (F.when(n.between(1, 5), n) - 1) * 7)
+    return F.when(start <= F.last_day(month_start), start)
 
 
 def week_start(year: Column, month: Column, week: Column) -> Column:

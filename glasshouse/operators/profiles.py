@@ -31,9 +31,17 @@ def _typed(v: Column, key: str, json_type: str, spark_type: str) -> Column:
 
 
 def decode(payload: Column) -> Column:
-    """Payload as a VARIANT when it is a JSON object, else null."""
+    """Payload as a VARIANT when it is a JSON object, else null.
+
+    The parser stops at the end of the first value. Whether more text follows
+    shows when the payload is put inside an array and inside an object: what
+    comes after it there is only reached if the payload is one whole value.
+    """
     v = F.try_parse_json(payload)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    in_array = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(",0]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit(',"e":0}')))
+    whole = (F.try_variant_get(in_array, "$[1]", "int") == 0) & (F.try_variant_get(in_object, "$.e", "int") == 0)
+    return F.when(F.schema_of_variant(v).startswith("OBJECT") & whole, v)
 
 
 def profile_fields(v: Column) -> list[Column]:

@@ -14,7 +14,7 @@ from glasshouse.functions import calendar as cal
 from glasshouse.functions.text import strip_ws
 
 KINDS = ("latest", "first100", "hourly", "week", "month")
-_DAY_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+_DAY_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 
 def request_day(day: Column) -> Column:

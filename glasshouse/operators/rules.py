@@ -153,7 +153,35 @@ def actuator_duty_daily(df: DataFrame) -> DataFrame:
 
     return rows.groupBy("device_id", F.to_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("reading_count"),
-        (F.count(F.when(F.col("sysfan"), 1)) / F.count("sysfan")).alias("fan_on_share"),
-        (F.count(F.when(F.col("wpump"), 1)) / F.count("wpump")).alias("pump_on_share"),
-        (F.count(F.when(F.col("led"), 1)) / F.count("led")).alias("lamp_on_share"),
+        F.avg(F.col("sysfan").cast("int")).alias("fan_on_share"),
+        F.avg(F.col("wpump").cast("int")).alias("pump_on_share"),
+        F.avg(F.col("led").cast("int")).alias("lamp_on_share"),
+    )
+
+
+def out_of_range_daily(tables: list[DataFrame]) -> DataFrame:
+    """Per device and day, readings with an impossible humidity or soil value.
+
+    Humidity lies from 0 to 100 and stored soil values from 1 to 1024; NaN and
+    infinite values are out of range, nulls are not. Copies (rows of one table
+    with equal ``device_id`` and ``idx``) count once, rows without
+    ``created_at`` not at all. Days without a value out of range are left out.
+    """
+    bad = {
+        "humidity": ~F.col("humidity").between(0.0, 100.0),
+        "ground1": ~F.col("ground1").between(1, 1024),
+        "ground2": ~F.col("ground2").between(1, 1024),
+    }
+    rows = None
+    for table in tables:
+        own = (table.select("device_id", "idx", "created_at", *bad).filter(F.col("created_at").isNotNull())
+               .dropDuplicates(["device_id", "idx"]))
+        rows = own if rows is None else rows.union(own)
+    flags = {name: F.coalesce(flag, F.lit(False)) for name, flag in bad.items()}
+    some = flags["humidity"] | flags["ground1"] | flags["ground2"]
+    return (
+        rows.groupBy("device_id", F.to_date("created_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("reading_count"), F.count_if(some).alias("out_of_range_count"),
+             *[F.count_if(flag).alias(f"{name}_count") for name, flag in flags.items()])
+        .filter(F.col("out_of_range_count") > 0)
     )

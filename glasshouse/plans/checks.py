@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from glasshouse.operators import gaps
 from glasshouse.operators import requests as req
 from glasshouse.operators import rules
-from glasshouse.sources.tables import new_scratch_dir, read_table, snapshot_table
+from glasshouse.sources.tables import new_scratch_dir, read_table, snapshot_table, table_path
 
 
 def run_fan_rule_check(spark: SparkSession, tables: str) -> DataFrame:
@@ -69,3 +69,10 @@ def run_validate_report_requests(spark: SparkSession, tables: str) -> DataFrame:
 def run_week_dates(spark: SparkSession, tables: str) -> DataFrame:
     """The seven dates of every requested week."""
     return req.week_dates(read_table(spark, tables, "report_requests"))
+
+
+def run_out_of_range_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily counts of impossible sensor values, over stored readings and those
+    copied off memory cards."""
+    cards = spark.read.parquet(table_path(tables, "card_readings"))
+    return rules.out_of_range_daily([read_table(spark, tables, "readings"), cards])

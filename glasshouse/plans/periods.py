@@ -11,14 +11,14 @@ import calendar
 import datetime as dt
 import re
 
-_DAY = re.compile(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$")
+_DAY = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})")
 
 
 def parse_day(day: str | dt.date) -> dt.date:
     """A report day from ``yyyy-M-d`` text (month and day may be unpadded)."""
     if isinstance(day, dt.date):
         return day
-    m = _DAY.match(day or "")
+    m = _DAY.fullmatch(day or "")
     if not m:
         raise ValueError(f"not a yyyy-M-d date: {day!r}")
     y, mo, d = (int(g) for g in m.groups())

@@ -466,3 +466,32 @@ def answer_requests(requests: DataFrame, readings: DataFrame, prune_partitions:
 def run_answer_report_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Answer the request table in bulk against the readings."""
     return answer_requests(read_table(spark, tables, "report_requests"), read_table(spark, tables, "readings"))
+
+
+def legacy_hourly_report(readings: DataFrame) -> DataFrame:
+    """Hourly report over the legacy readings, for every node and day.
+
+    Days run from the first to the last date with a reading. A slot shows the
+    node's earliest reading of that hour; of several at one time, the one with
+    the least (ground1, ground2, humidity, temperature), nulls last. Every node
+    and day has all 24 slots, without values where the hour has no reading.
+    """
+    first, last = readings.agg(F.min(F.to_date("time")), F.max(F.to_date("time"))).first()
+    measures = ("ground1", "ground2", "humidity", "temperature")
+    order = [part for m in measures for part in (F.col(m).isNull().alias(f"no_{m}"), F.col(m))]
+    slot = F.lpad(F.hour("time").cast("string"), 2, "0")
+    picked = (readings.filter(F.col("time").isNotNull())
+              .groupBy("device_id", F.to_date("time").alias("day"), slot.alias("Hour_slot"))
+              .agg(F.min(F.struct("time", *order)).alias("r")))
+    days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    spine = (readings.select("device_id").distinct().select("device_id", F.explode(days).alias("day"))
+             .select("device_id", "day", F.explode(F.array(*[F.lit(f"{h:02d}") for h in range(24)])).alias("Hour_slot")))
+    return spine.join(picked, ["device_id", "day", "Hour_slot"], "left").select(
+        "device_id", "day", "Hour_slot", F.col("r.temperature").alias("Hourly_temperature"),
+        F.col("r.humidity").alias("Hourly_humidity"), F.col("r.ground1").alias("Hourly_ground1"),
+        F.col("r.ground2").alias("Hourly_ground2"), F.col("r.time").alias("Created_at"))
+
+
+def run_legacy_hourly_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly reports for every legacy node and day."""
+    return legacy_hourly_report(read_table(spark, tables, "legacy_readings"))
