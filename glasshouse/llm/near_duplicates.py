@@ -41,7 +41,7 @@ SLOTS = 1 << 20
 #: bound rules out nearly all pairs of short texts that aren't similar.
 LEAST_CELLS = 1024
 #: Pairs compared at once in a task.
-PAIRS_AT_ONCE = 1 << 19
+PAIRS_AT_ONCE = 1 << 16
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
