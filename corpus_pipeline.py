@@ -14,8 +14,19 @@ from glasshouse.llm import decontaminate, mixing, near_duplicates, quality, quer
 from glasshouse.llm.staging import saved
 
 
+#: Rows of text that Python workers get at once; texts are long, and Spark's
+#: own limit of 10,000 rows takes hundreds of MB in each executor.
+ROWS_AT_ONCE = 1000
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(name, min(ROWS_AT_ONCE, int(spark.conf.get(name))))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that don't read like those labelled good."""
+    _limit_batches(spark)
     labels = queries.good_labels(spark.read.parquet(f"{tables_dir}/labels.parquet"))
     model = quality.fit_text_model(docs, labels)
     return quality.resample(docs, model).select(*docs.columns)
@@ -23,6 +34,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id."""
+    _limit_batches(spark)
     groups = near_duplicates.similar_groups(docs.select("doc_id", "text"))
     copies = saved(groups.where("component_id <> doc_id").select("doc_id").distinct(), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
@@ -30,6 +42,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of benchmark items; drop documents that are mostly such passages."""
+    _limit_batches(spark)
     clean = decontaminate.remove_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
