@@ -63,7 +63,8 @@ class TextModel:
 
 def _log_ratios(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     out = [np.bincount(owner, weights=weights[cells], minlength=n) for _, n, cells, owner in _features(texts)]
-    return np.concatenate(out) if out else np.zeros(0)
+    # Without any features, numpy counts in integers.
+    return np.concatenate([np.zeros(0), *out]).astype(np.float64)
 
 
 def fit_text_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> TextModel:

@@ -208,3 +208,17 @@ def test_quality_on_held_out_rows(spark):
     assert kept == {i for i in range(602) if i % 3 or i == 600}
     assert quality.resample(docs, quality.fit_text_model(docs, labels), k=100).count() == 100
     assert quality.resample(docs, quality.fit_text_model(docs, labels.limit(0))).count() == 602
+
+
+def test_quality_when_few_rows_are_labelled(spark):
+    """Most batches that Python workers get then hold no labelled row."""
+    texts = ["soil water leaf"] * 100 + ["rubbish !!!"] * 100
+    labels = spark.createDataFrame([(i, i < 100) for i in range(80, 120)], "doc_id bigint, target boolean")
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "7")
+    try:
+        docs = _docs(spark, texts).repartition(3)
+        assert {r.doc_id for r in quality.resample(docs, quality.fit_text_model(docs, labels)).collect()} == set(range(100))
+    finally:
+        spark.conf.set(name, before)
