@@ -31,14 +31,17 @@ import datetime as dt
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from glasshouse.sources.tables import new_scratch_dir
 
-_NS_PER_SECOND = 1_000_000_000
+_US_PER_SECOND = 1_000_000
+#: A range bucket holds at most two to this power rows.
+_BUCKET_BITS = 16
 
 
 def day_bucket(t: Column) -> Column:
@@ -88,59 +91,66 @@ def chain_ends_and_lengths(nxt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return step, hops + 1
 
 
-def _group_bounds(pdf: pd.DataFrame, cols: Sequence[str]) -> list[tuple[int, int]]:
+def _group_bounds(rows: pa.Table, cols: Sequence[str]) -> list[tuple[int, int]]:
     """[start, end) row ranges of consecutive equal values of ``cols``."""
-    n = len(pdf)
+    n = rows.num_rows
     if n == 0:
         return []
     change = np.zeros(n, dtype=bool)
     change[0] = True
     for c in cols:
-        v = pdf[c].to_numpy()
+        v = rows.column(c).to_numpy()
         change[1:] |= v[1:] != v[:-1]
     starts = np.flatnonzero(change)
     ends = np.append(starts[1:], n)
     return list(zip(starts.tolist(), ends.tolist()))
 
 
-def _complete_groups(batches: Iterator[pd.DataFrame], cols: Sequence[str]) -> Iterator[pd.DataFrame]:
+def _complete_groups(batches: Iterator[pa.RecordBatch], cols: Sequence[str]) -> Iterator[pa.Table]:
     """Re-cut a partition's Arrow batches, sorted by ``cols``, so that no
-    group is split between two yielded frames. Memory is bounded by one
+    group is split between two yielded tables. Memory is bounded by one
     batch plus the largest group, never by the partition."""
-    pending: list[pd.DataFrame] = []
-    for pdf in batches:
-        if pdf.empty:
+    pending: list[pa.Table] = []
+    for batch in batches:
+        if not batch.num_rows:
             continue
-        last = pdf.iloc[-1]
-        same = np.ones(len(pdf), dtype=bool)
-        for c in cols:
-            same &= (pdf[c] == last[c]).to_numpy()
-        tail_start = len(pdf) - int(np.argmin(same[::-1])) if not same.all() else 0
-        if tail_start == 0:
-            pending.append(pdf)
-            continue
-        done = pd.concat([*pending, pdf.iloc[:tail_start]], ignore_index=True)
-        pending = [pdf.iloc[tail_start:]]
-        yield done
+        rows = pa.Table.from_batches([batch])
+        tail = _group_bounds(rows, cols)[-1][0]
+        if pending:
+            ends = pa.concat_tables([pending[-1].slice(pending[-1].num_rows - 1), rows.slice(0, 1)])
+            if len(_group_bounds(ends, cols)) > 1:
+                yield pa.concat_tables(pending)
+                pending = []
+        if tail:
+            yield pa.concat_tables([*pending, rows.slice(0, tail)])
+            pending = []
+        pending.append(rows.slice(tail))
     if pending:
-        yield pd.concat(pending, ignore_index=True)
+        yield pa.concat_tables(pending)
+
+
+def _times(rows: pa.Table, time_col: str) -> np.ndarray:
+    """Microseconds since 1970, which hold every timestamp that Spark can."""
+    return pc.cast(rows.column(time_col), pa.int64()).to_numpy()
 
 
-def _times(pdf: pd.DataFrame, time_col: str) -> np.ndarray:
-    return pdf[time_col].to_numpy(dtype="datetime64[ns]").astype(np.int64)
+def _with(rows: pa.Table, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``rows`` with further columns, as record batches."""
+    for name, values in columns.items():
+        rows = rows.append_column(name, pa.array(values, pa.int64()))
+    yield from rows.combine_chunks().to_batches()
 
 
 def range_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_bucket``: the rows are range-partitioned by keys and order
-    into the session's shuffle partition count, and a row's bucket is its
-    partition. Buckets rise along the order within a key and hold about
-    equal numbers of rows, so one key with a large share of all rows, or
-    many rows at one instant, still spreads over many buckets. The result
-    is checkpointed, because partition numbers must not change between the
-    passes that read it."""
+    """Add ``_bucket``: the rows are range-partitioned and sorted by keys and
+    order, and every run of at most 65,536 rows of a partition is a bucket.
+    Buckets rise along the order within a key and stay this small at any
+    table size, so one key with a large share of all rows, or many rows at
+    one instant, spreads over many buckets. The result is checkpointed,
+    because row positions must not change between the passes that read it."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *keys, *order).withColumn("_bucket", F.spark_partition_id().cast("long"))
-    return _materialize(ranged)
+    ranged = df.repartitionByRange(parts, *keys, *order).sortWithinPartitions(*keys, *order)
+    return _materialize(ranged.withColumn("_bucket", F.shiftright(F.monotonically_increasing_id(), _BUCKET_BITS)))
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -186,21 +196,21 @@ def min_gap_keep(
     ``gap_seconds`` have passed since the start or the last kept row.
     ``bucket`` must not decrease along ``order`` within a key (for example
     a bucket of a sequence number). Without ``bucket``, the rows are
-    range-partitioned by key and order, so buckets hold equal shares of
-    rows however the rows crowd into one key or one instant, and the
+    range-partitioned by key and order and cut into buckets of bounded
+    size however the rows crowd into one key or one instant, and the
     bucketed rows are checkpointed so every pass sees the same buckets.
     Rows with a null time must be removed by the caller. With ``numbered``,
     kept rows are also numbered 1, 2, ... per key in order into that column:
     each bucket's chain length is known from the first pass, so the
     numbering needs no further pass.
 
-    Python runs per partition (``mapInPandas``) over sorted runs of rows,
+    Python runs per partition (``mapInArrow``) over sorted runs of rows,
     so the per-call cost is paid once per Arrow batch, not once per group.
     """
     keys = list(keys)
     group = [*keys, "_bucket"]
-    gap = int(round(gap_seconds * _NS_PER_SECOND))
-    start_ns = None if started_at is None else int(pd.Timestamp(started_at).value)
+    gap = int(round(gap_seconds * _US_PER_SECOND))
+    start = None if started_at is None else int(np.datetime64(started_at, "us").astype(np.int64))
     # One shuffle places every bucket of rows in one task; both passes over
     # the rows and both joins with the small per-bucket tables reuse it.
     if bucket is None:
@@ -230,23 +240,20 @@ def min_gap_keep(
         ]
     )
 
-    def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in _complete_groups(batches, group):
-            t_all = _times(pdf, time_col)
-            prior_all = pdf["_prior_max"]
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _complete_groups(batches, group):
+            t_all = _times(table, time_col)
+            priors = pc.cast(table.column("_prior_max"), pa.int64())
             out_idx, out_rank, out_t, out_exit, out_len = [], [], [], [], []
-            for start, end in _group_bounds(pdf, group):
-                t = t_all[start:end]
+            for low, high in _group_bounds(table, group):
+                t = t_all[low:high]
                 ends, lengths = chain_ends_and_lengths(successors(t, gap))
                 exit_t = t[ends]
-                prior_max = prior_all.iloc[start]
-                if pd.isna(prior_max) and start_ns is None:
+                bounds = [b for b in (priors[low].as_py(), start) if b is not None]
+                if not bounds:
                     pick = np.array([0])
                 else:
-                    bound = start_ns if pd.isna(prior_max) else pd.Timestamp(prior_max).value
-                    if start_ns is not None:
-                        bound = max(bound, start_ns)
-                    limit = bound + gap
+                    limit = max(bounds) + gap
                     running = np.maximum.accumulate(t)
                     record = np.ones(len(t), dtype=bool)
                     record[1:] = t[1:] > running[:-1]
@@ -254,23 +261,17 @@ def min_gap_keep(
                     pick = np.flatnonzero(record & (t < limit))
                     if len(beyond):
                         pick = np.append(pick, beyond[0])
-                out_idx.append(np.full(len(pick), start))
+                out_idx.append(np.full(len(pick), low))
                 out_rank.append(pick)
                 out_t.append(t[pick])
                 out_exit.append(exit_t[pick])
                 out_len.append(lengths[pick])
-            if not out_idx:
-                continue
-            at = np.concatenate(out_idx)
-            out = pdf.iloc[at][group].reset_index(drop=True)
-            out["_rank"] = np.concatenate(out_rank).astype(np.int64)
-            out["_t"] = np.concatenate(out_t)
-            out["_exit"] = np.concatenate(out_exit)
-            out["_len"] = np.concatenate(out_len).astype(np.int64)
-            yield out
+            yield from _with(
+                table.select(group).take(pa.array(np.concatenate(out_idx))), _rank=np.concatenate(out_rank),
+                _t=np.concatenate(out_t), _exit=np.concatenate(out_exit), _len=np.concatenate(out_len))
 
     with_prior = rows.join(bucket_max, group, "left")
-    cands = with_prior.sortWithinPartitions(*group, *order).mapInPandas(candidates, cand_schema)
+    cands = with_prior.sortWithinPartitions(*group, *order).mapInArrow(candidates, cand_schema)
 
     entry_schema = T.StructType(
         key_fields
@@ -281,63 +282,51 @@ def min_gap_keep(
         ]
     )
 
-    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Candidates of one key arrive in bucket order; scan them once.
-        for pdf in _complete_groups(batches, keys):
-            rows_out = []
-            for start, end in _group_bounds(pdf, keys):
-                part = pdf.iloc[start:end]
-                buckets = part["_bucket"].to_numpy()
-                ts, exits, ranks = part["_t"].to_numpy(), part["_exit"].to_numpy(), part["_rank"].to_numpy()
-                lengths = part["_len"].to_numpy()
-                last = start_ns
-                kept_before = 0
-                for b_start, b_end in _group_bounds(part, ["_bucket"]):
-                    if last is None:
-                        i = b_start
-                    else:
-                        hits = np.flatnonzero(ts[b_start:b_end] >= last + gap)
+        for table in _complete_groups(batches, keys):
+            ts, exits, ranks, lengths = (table.column(c).to_numpy() for c in ("_t", "_exit", "_rank", "_len"))
+            at, before = [], []
+            for low, high in _group_bounds(table, keys):
+                last, kept_before = start, 0
+                for b_low, b_high in _group_bounds(table.slice(low, high - low), ["_bucket"]):
+                    i = low + b_low
+                    if last is not None:
+                        hits = np.flatnonzero(ts[i: low + b_high] >= last + gap)
                         if not len(hits):
                             continue
-                        i = b_start + int(hits[0])
-                    rows_out.append((start + b_start, int(buckets[i]), int(ranks[i]), kept_before))
+                        i += int(hits[0])
+                    at.append(i)
+                    before.append(kept_before)
                     last = int(exits[i])
                     kept_before += int(lengths[i])
-            if not rows_out:
-                continue
-            at = [r[0] for r in rows_out]
-            out = pdf.iloc[at][keys].reset_index(drop=True)
-            out["_bucket"] = np.array([r[1] for r in rows_out], dtype=np.int64)
-            out["_entry"] = np.array([r[2] for r in rows_out], dtype=np.int64)
-            out["_before"] = np.array([r[3] for r in rows_out], dtype=np.int64)
-            yield out
+            yield from _with(
+                table.select(group).take(pa.array(at, pa.int64())), _entry=ranks[np.array(at, np.int64)],
+                _before=np.array(before, np.int64))
 
-    entry = _ordered(cands, keys, ["_bucket", "_rank"]).mapInPandas(entries, entry_schema)
+    entry = _ordered(cands, keys, ["_bucket", "_rank"]).mapInArrow(entries, entry_schema)
 
     names = list(schema.names)
     out_schema = schema
     if numbered:
         out_schema = T.StructType([*schema.fields, T.StructField(numbered, T.LongType())])
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in _complete_groups(batches, group):
-            t_all = _times(pdf, time_col)
-            entries_at = pdf["_entry"].to_numpy()
-            before_at = pdf["_before"].to_numpy()
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _complete_groups(batches, group):
+            t_all = _times(table, time_col)
+            entries_at, before_at = (table.column(c).to_numpy() for c in ("_entry", "_before"))
             keep, number = [], []
-            for start, end in _group_bounds(pdf, group):
-                nxt = successors(t_all[start:end], gap)
-                p, n = int(entries_at[start]), end - start
-                k = int(before_at[start])
+            for low, high in _group_bounds(table, group):
+                nxt = successors(t_all[low:high], gap)
+                p, n = int(entries_at[low]), high - low
+                k = int(before_at[low])
                 while p < n:
                     k += 1
-                    keep.append(start + p)
+                    keep.append(low + p)
                     number.append(k)
                     p = int(nxt[p])
-            out = pdf.iloc[keep][names].reset_index(drop=True)
-            if numbered:
-                out[numbered] = np.array(number, dtype=np.int64)
-            yield out
+            added = {numbered: np.array(number, np.int64)} if numbered else {}
+            yield from _with(table.select(names).take(pa.array(keep, pa.int64())), **added)
 
     kept = rows.join(entry, group, "inner").sortWithinPartitions(*group, *order)
-    return kept.mapInPandas(walk, out_schema)
+    return kept.mapInArrow(walk, out_schema)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from glasshouse.operators.sampling import chain_ends, min_gap_keep, successors
+from glasshouse.operators.sampling import chain_ends, min_gap_keep, range_buckets, successors
 from glasshouse.plans import sampling
 from glasshouse.sources.tables import read_table
 from tests import brute
@@ -105,3 +105,27 @@ def test_numbered_kept_rows(spark, odd, bucket_rows):
     for items in by_dev.values():
         items.sort()
         assert [n for _, n in items] == list(range(1, len(items) + 1))
+
+
+def test_times_far_from_today(spark):
+    """Years that nanoseconds since 1970 can't hold are times like any other."""
+    times = [dt.datetime(1600, 1, 1), dt.datetime(1600, 1, 1, 0, 0, 5), T0, dt.datetime(2300, 1, 1), dt.datetime(9999, 12, 31)]
+    df = spark.createDataFrame([("d", i, t) for i, t in enumerate(times)], "device_id string, idx long, created_at timestamp_ntz")
+    assert sorted(r.idx for r in sampling.min_gap_sample(df).collect()) == [0, 2, 3, 4]
+
+
+def test_range_buckets_stay_small(spark):
+    """One device with many rows, some at one instant, gets buckets of at most 65,536 rows."""
+    seconds = F.when(F.col("id") < 100_000, 0).otherwise(F.col("id") - 100_000)
+    df = spark.range(300_000).select(
+        F.lit("d").alias("device_id"), F.col("id").alias("idx"),
+        F.timestamp_add("SECOND", seconds.cast("int"), F.lit(T0).cast("timestamp_ntz")).alias("created_at"))
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        sizes = range_buckets(df, ["device_id"], ["created_at", "idx"]).groupBy("_bucket").count().collect()
+        kept = sampling.min_gap_sample(df).select("idx").toPandas().idx
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+    assert sum(r["count"] for r in sizes) == 300_000 and max(r["count"] for r in sizes) <= 65_536
+    assert sorted(kept) == [0, *range(100_010, 300_000, 10)]
