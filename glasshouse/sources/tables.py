@@ -9,8 +9,10 @@ and job scratch space is a fresh folder under the cluster's shared
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glasshouse import schemas
 
@@ -46,13 +48,12 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or stage output write only below this folder,
-    never to a machine-local temporary directory. When no checkpoint folder
-    is configured, a folder under the session's warehouse (its shared table
-    storage) is used instead.
+    never to a machine-local temporary directory. Raises ``ValueError`` when
+    the session names no such folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_glasshouse_scratch"
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
@@ -79,6 +80,23 @@ def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(st.getPath().getParent().toString()) for st in statuses)
 
 
+def without_stored(df: DataFrame, path: str, keys: Sequence[str], date_col: str) -> DataFrame:
+    """Rows of ``df`` whose ``keys`` are not yet stored at ``path``, a table
+    partitioned by ``date_col`` (one of the keys). Reads the keys of stored
+    partitions from the first to the last date in ``df`` only; finding these
+    two dates evaluates ``df`` once more, so persist what is costly in it."""
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        return df
+    day = F.unix_date(date_col)
+    first, last = df.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        return df
+    dates = F.col(date_col).between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
+    stored = spark.read.schema(df.schema).parquet(path).where(dates).select(*keys)
+    return df.join(stored, list(keys), "left_anti")
+
+
 def append_partitioned(df: DataFrame, path: str, partition_col: str = "reading_date") -> None:
     """Append rows to a table partitioned by ``partition_col``, creating it if absent.
 

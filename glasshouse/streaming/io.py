@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from glasshouse import schemas
-from glasshouse.sources.tables import path_exists, table_path
+from glasshouse.sources.tables import path_exists, table_path, without_stored
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
@@ -39,24 +39,15 @@ def read_table_stream(spark: SparkSession, base: str, name: str, max_files_per_t
     return read_stream(spark, table_path(base, name), name, max_files_per_trigger)
 
 
-def append_new_rows(
-    df: DataFrame, path: str, keys: Sequence[str], partition_col: str | None = None
-) -> None:
+def append_new_rows(df: DataFrame, path: str, keys: Sequence[str], date_col: str) -> None:
     """Append the rows of ``df`` whose ``keys`` are not yet stored at ``path``.
 
     A re-delivered micro-batch therefore adds nothing, and a batch whose
-    earlier attempt failed half-way adds only what is missing. When
-    ``partition_col`` is one of the keys, the lookup reads only the
-    partitions the batch touches.
+    earlier attempt failed half-way adds only what is missing. The lookup
+    reads only the partitions between the batch's first and last date, so its
+    cost follows the batch and not the whole history.
     """
-    spark = df.sparkSession
-    if path_exists(spark, path):
-        stored = spark.read.schema(df.schema).parquet(path).select(*keys)
-        df = df.join(stored, list(keys), "left_anti")
-    writer = df.write.mode("append")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
+    without_stored(df, path, keys, date_col).write.mode("append").partitionBy(date_col).parquet(path)
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int, keys: Sequence[str]) -> None:

@@ -114,8 +114,9 @@ def start_stream_hourly(
     """Append each closed hour's first reading per device to ``dest`` once."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("hour_date", F.to_date("window_start"))
+        rows = batch.withColumn("hour_date", F.to_date("window_start")).persist()
         append_new_rows(rows, dest, ["device_id", "window_start", "hour_date"], "hour_date")
+        rows.unpersist()
 
     return (
         hourly_firsts(readings, lateness)

@@ -8,7 +8,6 @@ import tempfile
 
 import duckdb
 import pytest
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 TABLE_NAMES = (
@@ -26,17 +25,17 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (
+    session = (
         SparkSession.builder.master("local[4]")
         .appName("glasshouse-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .getOrCreate()
     )
-    if not SparkConf().get("spark.checkpoint.dir"):
-        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    session = builder.getOrCreate()
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -4,6 +4,8 @@ unbounded input through a single partition."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from glasshouse.operators import picks
@@ -53,9 +55,8 @@ def test_no_single_partition_funnels(spark, sf001):
                                                        read_table(spark, sf001, "devices"))),
     ]
     for df in jobs:
-        plan = _plan(df)
-        # Only scalar aggregates (date bounds) may gather to one partition.
-        for line in plan.splitlines():
-            if "SinglePartition" in line:
-                assert "Exchange SinglePartition" in line
-        assert "Window [" not in plan or "windowspecdefinition(device_id" in plan
+        lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        # Only partial results of scalar aggregates (date bounds) may gather to one partition.
+        for line, below in zip(lines, lines[1:]):
+            if "Exchange SinglePartition" in line:
+                assert re.search(r"Aggregate\(keys?=\[\]", below), below
