@@ -161,20 +161,24 @@ def test_archives_read_back(spark):
         assert found[i].payload_digest == __import__("base64").b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def test_language_model(spark):
-    texts = ["a b a b", "A b c", "c, d", "a b", None, ""]
+@pytest.mark.parametrize("frequent", [1 << 18, 2, 0])
+def test_language_model(spark, monkeypatch, frequent):
+    """The scores don't depend on how many counts all tasks get."""
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    texts = ["a b a b", "A b c", "c, d", "a b", None, "", *_texts(6, 30, vocabulary=3)]
     pairs = [[*zip(["^", *w], w)] for w in (WORD.findall(_fold(t)) for t in texts)]
     both = Counter(p for own in pairs for p in own)
-    uses, seen = Counter(), Counter()
-    for (first, second), n in both.items():
-        uses[first] += n
-        seen[second] += n
-    for row in language_model.score_documents(_docs(spark, texts)).collect():
+    seen = Counter(second for own in pairs for _, second in own)
+    uses = seen | Counter({"^": sum(bool(own) for own in pairs)})
+    found = language_model.score_documents(_docs(spark, texts)).collect()
+    assert len(found) == len(texts)
+    for row in found:
         own, total = Counter(pairs[row.doc_id]), 0.0
         for p, n in own.items():
             left = both[p] - n
             total += n * math.log(left / uses[p[0]] if left else 0.4 * seen[p[1]] / sum(seen.values()))
         assert (row.n_words, row.log_score) == (sum(own.values()), pytest.approx(total))
+    assert language_model.score_documents(_docs(spark, texts).limit(0)).count() == 0
 
 
 def test_license_notices(spark):
