@@ -33,11 +33,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Of rows that share this id, the first in the order of their columns stays.
+    """
     _limit_batches(spark)
-    groups = near_duplicates.similar_groups(docs.select("doc_id", "text"))
-    copies = saved(groups.where("component_id <> doc_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    groups = near_duplicates.similar_groups(docs.select("doc_id", "text")).where("doc_id is not null")
+    several = saved(groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("first"))
+                    .where("first <> doc_id or rows > 1"), "copies")
+    repeated = saved(several.where("first = doc_id").select("doc_id"), "repeated")
+    one_each = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return docs.join(several.select("doc_id"), "doc_id", "left_anti").select(*docs.columns).unionByName(one_each)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
