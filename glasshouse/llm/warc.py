@@ -35,13 +35,14 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write a record for every page to gzipped archives in the folder ``path``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``. Of pages with equal
     payloads of at least ``least_bytes`` bytes only the one with the largest
     id is stored in full; the others are revisits that refer to it. A null
     page has an empty payload; line breaks and spaces in addresses are escaped.
+    ``date`` is when the pages were captured, which every record has to state.
     """
     rows = pages.select(
         F.col("page_id").cast("bigint").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"),
@@ -56,7 +57,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     record = F.concat(
         F.lit(MARKER + "WARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise(F.lit("response")),
         F.lit(f"\r\nWARC-Record-ID: <{_ID}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
-        F.lit(">\r\nWARC-Target-URI: "), address,
+        F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), address,
         F.when(revisit, F.concat(
             F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"),
             F.lit(f"\r\nWARC-Refers-To: <{_ID}"), F.col("kept").cast("string"), F.lit(">"))).otherwise(F.lit("")),
@@ -180,14 +181,18 @@ def _real(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives under ``path``, gzipped or not.
+    """The records of all gzipped archives under ``path``.
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``,
     ``payload_digest`` and ``payload_bytes``, the last two computed from the
     stored payload or, for revisits, taken from the record's headers. Anything
-    after a damaged record is left out, since its start can't be verified.
+    after a damaged record is left out, since its start can't be verified. Other
+    files fail the job: Spark may split them, and offsets count from a file's start.
     """
     text = spark.read.option("lineSep", MARKER).text(path)
-    parts = text.select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value"))
+    file = F.col("_metadata.file_path")
+    parts = text.select(
+        F.when(file.endswith(".gz"), file).otherwise(F.raise_error(F.concat(F.lit("Not a gzipped archive: "), file))).alias("file"),
+        F.col("value").cast("binary").alias("value"))
     found = parts.mapInArrow(_candidates, f"file string, start bigint, next bigint, {_FIELDS}")
     return found.repartition("file").sortWithinPartitions("file", "start").mapInArrow(_real, _FIELDS)

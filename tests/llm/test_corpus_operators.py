@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from glasshouse.llm import (
     chat, decontaminate, language_model, licenses, mixing, near_duplicates, quality, url_filter, vector_search, warc, words)
 from glasshouse.llm.components import connected_components
@@ -103,6 +104,17 @@ def test_similar_groups(spark):
     assert near_duplicates.similar_groups(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays(spark):
+    """Also of rows that share an id; rows without one are kept."""
+    say = lambda c: " ".join(f"{c}{i}" for i in range(40))
+    rows = [(3, say("a")), (1, say("a")), (1, say("a")), (1, say("b")), (2, None), (2, None), (None, say("a")), (5, say("c") + " x"), (4, say("c"))]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id bigint, text string, lang string")
+    left = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert left.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(1, say("a")), (2, None), (None, say("a")), (4, say("c"))])
+    assert corpus_pipeline.keep_one_of_each(spark, docs.limit(0), "").count() == 0
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 70), (90, 90)], "a bigint, b bigint")
     assert {r.node: r.component for r in connected_components(links).collect()} == {**dict.fromkeys(range(41), 0), 70: 70, 90: 70}
@@ -181,6 +193,13 @@ def test_language_model(spark, monkeypatch, frequent):
     assert language_model.score_documents(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_plain_archives_are_refused(spark):
+    path = new_scratch_dir(spark, "archives-test")
+    spark.createDataFrame([(warc.MARKER,)], "value string").write.text(path)
+    with pytest.raises(Exception, match="Not a gzipped archive"):
+        warc.read_archives(spark, path).collect()
+
+
 def test_license_notices(spark):
     filler = " ".join(f"w{i}" for i in range(50))
     texts = [f"{filler} {notice} {filler}" for _, notice in licenses.NOTICES] + [filler, None, "", licenses.NOTICES[0][1].upper()]
