@@ -46,3 +46,17 @@ def week_start(year: Column, month: Column, week: Column) -> Column:
 def day_spine(start: Column, days: Column) -> Column:
     """Array of ``days`` consecutive dates from ``start`` (``days`` >= 1)."""
     return F.sequence(start, F.date_add(start, days - 1))
+
+
+def wall_micros(at: Column) -> Column:
+    """Microseconds from 1970 to a zone-less timestamp; holds every year that
+    Spark has, and no session time zone plays a part."""
+    minutes = F.unix_date(F.to_date(at)).cast("bigint") * 1440 + F.hour(at) * 60 + F.minute(at)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), at) * 1_000_000).cast("bigint")
+
+
+def from_wall_micros(micros: Column) -> Column:
+    """The zone-less timestamp that :func:`wall_micros` made a number of."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = (micros.cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)")
+    return epoch + F.make_dt_interval(secs=seconds)

@@ -434,7 +434,13 @@ def answer_requests(requests: DataFrame, readings: DataFrame, prune_partitions:
             F.when(hourly, F.col("slot")).otherwise(F.lit(-1)).alias("hour"),
         )
     )
-    wanted = spine.select(F.col("day").alias("_day")).distinct()
+    # The days don't depend on devices, so they come from the requests alone.
+    wanted = (
+        valid.filter(F.col("kind_norm").isin("hourly", "week", "month"))
+        .select("period_start", F.when(hourly, F.lit(1)).otherwise(F.col("period_days")).alias("days")).distinct()
+        .select(F.explode(F.sequence("period_start", F.date_add("period_start", F.col("days") - 1))).alias("_day"))
+        .distinct()
+    )
     day_of = F.to_date("created_at")
     cond = day_of == F.col("_day")
     if prune_partitions:

@@ -4,9 +4,9 @@ minimum-gap thinning in arrival order."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from glasshouse.functions.calendar import from_wall_micros, wall_micros
 from glasshouse.operators import picks
 from glasshouse.operators.picks import MEASURES
 from glasshouse.streaming.io import append_batch, append_new_rows
@@ -130,19 +131,19 @@ def start_stream_hourly(
 
 # Minimum-gap thinning in arrival order.
 
-_GAP_STATE = T.StructType([T.StructField("last_kept_ns", T.LongType()), T.StructField("last_idx", T.LongType())])
+_GAP_STATE = T.StructType([T.StructField("last_kept_us", T.LongType()), T.StructField("last_idx", T.LongType())])
 _GAP_OUT = T.StructType(
     [
         T.StructField("device_id", T.StringType()),
         T.StructField("idx", T.LongType()),
-        T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("us", T.LongType()),
     ]
 )
 
 
-def _gap_filter(gap_ns: int, start_ns: int | None = None):
+def _gap_filter(gap_us: int, start_us: int | None = None):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last_t, last_idx = state.get if state.exists else (start_ns, None)
+        last_t, last_idx = state.get if state.exists else (start_us, None)
         pdf = pd.concat(list(batches), ignore_index=True)
         pdf = pdf.sort_values("idx", kind="mergesort").drop_duplicates("idx")
         if last_idx is not None:
@@ -150,15 +151,14 @@ def _gap_filter(gap_ns: int, start_ns: int | None = None):
         if pdf.empty:
             return
         new_last_idx = int(pdf["idx"].iloc[-1])
-        timed = pdf[pdf["created_at"].notna()]
-        t = timed["created_at"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
+        timed = pdf[pdf["timed"]]
         keep = []
-        for i, ti in enumerate(t):
-            if last_t is None or ti >= last_t + gap_ns:
+        for i, t in enumerate(timed["us"].tolist()):
+            if last_t is None or t >= last_t + gap_us:
                 keep.append(i)
-                last_t = int(ti)
+                last_t = t
         state.update((last_t, new_last_idx))
-        yield timed.iloc[keep][["device_id", "idx", "created_at"]]
+        yield timed.iloc[keep][["device_id", "idx", "us"]]
 
     return step
 
@@ -169,11 +169,14 @@ def min_gap_updates(readings: DataFrame, seconds: float = 10.0, started_at=None)
     copy re-delivered later is ignored and batch cuts change nothing. With
     ``started_at`` (a datetime), the clock starts there: a device's first
     reading is kept only once ``seconds`` have passed since that start."""
-    gap_ns = int(round(seconds * 1_000_000_000))
-    start_ns = None if started_at is None else int(pd.Timestamp(started_at).value)
-    return readings.select("device_id", "idx", "created_at").groupBy("device_id").applyInPandasWithState(
-        _gap_filter(gap_ns, start_ns), _GAP_OUT, _GAP_STATE, "append", GroupStateTimeout.NoTimeout
+    gap_us = int(round(seconds * 1_000_000))
+    start_us = None if started_at is None else (started_at - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    at = F.col("created_at")
+    timed = readings.select("device_id", "idx", at.isNotNull().alias("timed"), F.coalesce(wall_micros(at), F.lit(0)).alias("us"))
+    kept = timed.groupBy("device_id").applyInPandasWithState(
+        _gap_filter(gap_us, start_us), _GAP_OUT, _GAP_STATE, "append", GroupStateTimeout.NoTimeout
     )
+    return kept.select("device_id", "idx", from_wall_micros(F.col("us")).alias("created_at"))
 
 
 def start_stream_min_gap(

@@ -134,3 +134,15 @@ def test_min_gap_stream_started_clock(spark):
     run_until_caught_up(lambda: sr.start_stream_min_gap(stream, f"{work}/out", f"{work}/cp", started_at=t0))
     kept = sorted(int((r.created_at - t0).total_seconds()) for r in spark.read.parquet(f"{work}/out").collect())
     assert kept == [12, 22, 32]
+
+
+def test_min_gap_stream_takes_any_year(spark):
+    import datetime as dt
+
+    times = [dt.datetime(1, 1, 1), dt.datetime(1600, 2, 29, 1, 2, 3, 999999), None, dt.datetime(2300, 1, 1), dt.datetime(9999, 12, 31, 23, 59, 59, 999999)]
+    work = new_scratch_dir(spark, "gap-years")
+    schema = "device_id string, idx long, created_at timestamp_ntz"
+    spark.createDataFrame([("d", i, t) for i, t in enumerate(times)], schema).write.parquet(f"{work}/in")
+    stream = spark.readStream.schema(schema).parquet(f"{work}/in")
+    run_until_caught_up(lambda: sr.start_stream_min_gap(stream, f"{work}/out", f"{work}/cp"))
+    assert sorted(r.created_at for r in spark.read.parquet(f"{work}/out").collect()) == [t for t in times if t]
