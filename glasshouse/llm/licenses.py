@@ -5,9 +5,10 @@ window retrieve templates that share a band with it; then the exact share of a
 template's trigrams in that part of the text decides.
 
 A window holds 12 trigrams and starts every 6, so a notice of up to 7 trigrams
-lies whole in one. It then makes up a third of the window or more, and 16
-bands of one row each retrieve it with a probability of at least 99.8 %. Longer
-templates are cut into such windows too and are retrieved by any of them.
+lies whole in one. The shortest notices have 3 trigrams, a quarter of a window;
+16 bands of one row each retrieve them from random text with a probability of
+about 99.9 %, and longer ones more surely. Longer templates are cut into such
+windows too and are retrieved by any of them.
 """
 
 from __future__ import annotations
@@ -52,7 +53,9 @@ def _starts(grams: Column, step: int) -> Column:
 
 def _band(window: Column, band: int) -> Column:
     """The smallest trigram hash of a window in the order of this band."""
-    order = (band * 0x9E3779B97F4A7C15 + 0x1234567) % (1 << 63)
+    order = (band * 0x9E3779B97F4A7C15 + 0x1234567) % (1 << 64)
+    # As a signed number, so that negative hashes don't come first in every band.
+    order -= (order >> 63) << 64
     return F.array_min(F.transform(window, lambda gram: gram.bitwiseXOR(F.lit(order))))
 
 

@@ -208,6 +208,15 @@ def test_license_notices(spark):
     assert found == {(i, name) for i, (name, _) in enumerate(licenses.NOTICES)} | {(len(texts) - 1, "MIT")}
 
 
+def test_short_notices_are_found_in_any_text(spark):
+    """Three trigrams among random words; notices are made up for the test."""
+    rng = random.Random(8)
+    say = lambda: " ".join(str(rng.randrange(10**6)) for _ in range(15))
+    texts = [f"{say()} Released under the MIT License. {say()}" for _ in range(2000)]
+    notices = spark.createDataFrame([("MIT", "Released under the MIT License.")], "license string, text string")
+    assert licenses.find_licenses(_docs(spark, texts), notices).count() >= 1996
+
+
 def test_url_verdicts(spark):
     # Made-up addresses.
     labelled = [(f"https://{a}{i}.example.com/{b}", blocked) for i in range(20) for a, b, blocked in
