@@ -13,9 +13,6 @@ windows too and are retrieved by any of them.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,36 +67,50 @@ def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     enough to be read by the driver. Returns ``id_col``, ``license``,
     ``contained`` (the largest share of a template's trigrams found in one
     place) and ``place`` (the first word of the first window that matched,
-    from 1), one row for each document and license. Where several fit the same
-    window, the one with the largest share counts. Case and punctuation don't
-    matter. Null texts and texts or templates of fewer than three words match
+    from 1), one row for each document and license. A license whose words all
+    belong to a closer match of another, such as a second version of it, doesn't
+    count. Case and punctuation don't matter. Null texts and texts or templates of fewer than three words match
     nothing.
     """
     known = _with_trigrams(templates.select("license", "text"), F.col("text")).where(F.size("_grams") > 0).select(
         "license", F.array_distinct("_grams").alias("template"), F.col("_grams").alias("_all"))
-    cut = known.select("license", "template", F.explode(_starts(F.col("_all"), 2)).alias("at"), "_all").select(
-        "license", "template", F.slice("_all", F.col("at"), F.lit(WINDOW)).alias("window"))
-    bands = cut.select("license", "template", F.posexplode(F.array(*[_band(F.col("window"), b) for b in range(BANDS)]))
-                       .alias("band", "key")).distinct()
-    keys: dict[int, list[int]] = {}
-    for row in bands.select("band", "key").distinct().collect():
-        keys.setdefault(row.band, []).append(row.key)
-    margin = known.agg(F.max(F.size("template"))).first()[0] or 0
+    other = known.select(F.col("license").alias("other"), F.col("template").alias("words"))
+    alike = F.size(F.array_intersect("template", "words")) >= CONTAINED * F.size("template")
+    rivals = (known.join(other, (F.col("license") != F.col("other")) & alike, "left").groupBy("license", "template", "_all")
+              .agg(F.collect_list(F.when(F.col("other").isNotNull(), F.struct("other", "words"))).alias("rivals")))
+    cut = rivals.select("license", "template", "rivals", F.explode(_starts(F.col("_all"), 2)).alias("at"), "_all").select(
+        "license", "template", "rivals", F.slice("_all", F.col("at"), F.lit(WINDOW)).alias("window"))
+    bands = cut.select("license", "template", "rivals", F.posexplode(F.array(*[_band(F.col("window"), b) for b in range(BANDS)]))
+                       .alias("band", "key")).dropDuplicates(["license", "template", "band", "key"])
+    terms = [row[0] for row in known.select(F.explode("template")).distinct().collect()]
+    margin = max(WINDOW, known.agg(F.max(F.size("template"))).first()[0] or 0)
 
     rows = _with_trigrams(docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text")), F.col("text"))
     grams = F.col("_grams")
-    # A window goes on with the text around it, so that no row holds a whole text.
-    windows = rows.select("_id", F.explode(F.transform(_starts(grams, STEP), lambda at: F.struct(
-        at.alias("at"), F.slice(grams, at, F.lit(WINDOW)).alias("window"),
+    # Windows without any trigram of a template share no band with one. The others
+    # go on with the text around them, so that no row holds a whole text.
+    likely = F.filter(_starts(grams, STEP), lambda at: F.exists(F.slice(grams, at, F.lit(WINDOW)), lambda gram: gram.isin(terms)))
+    windows = rows.select("_id", F.explode(F.transform(likely, lambda at: F.struct(
+        at.alias("at"), F.slice(grams, at, F.lit(WINDOW)).alias("window"), F.least(at, F.lit(margin + 1)).alias("within"),
         F.slice(grams, F.greatest(at - margin, F.lit(1)), F.lit(WINDOW + 2 * margin)).alias("near")))).alias("w")).select("_id", "w.*")
-    likely = reduce(or_, (_band(F.col("window"), b).isin(k) for b, k in keys.items()), F.lit(False))
-    retrieved = (windows.where(likely)
-                 .select("_id", "at", "near", F.posexplode(F.array(*[_band(F.col("window"), b) for b in range(BANDS)])).alias("band", "key"))
+    retrieved = (windows
+                 .select("_id", "at", "within", "near", F.posexplode(F.array(*[_band(F.col("window"), b) for b in range(BANDS)])).alias("band", "key"))
                  .join(F.broadcast(bands), ["band", "key"]))
-    share = F.size(F.array_intersect("template", "near")) / F.size("template")
-    # Notices that differ in a version number match the same words; the closest counts.
-    closest = (retrieved.select("_id", "license", "at", share.alias("contained")).where(F.col("contained") >= CONTAINED)
-               .groupBy("_id", "at").agg(F.max(F.struct("contained", "license")).alias("best")))
-    return (closest.groupBy("_id", F.col("best.license").alias("license"))
-            .agg(F.max("best.contained").alias("contained"), F.min("at").alias("place"))
+
+    def held(template: Column) -> Column:
+        """The trigrams of a template that the text has within its length of the window."""
+        reach = F.greatest(F.size(template), F.lit(WINDOW))
+        start = F.greatest(F.col("within") - reach, F.lit(1))
+        return F.array_intersect(template, F.slice("near", start, F.col("within") + reach + WINDOW - start))
+
+    def closer(rival: Column) -> Column:
+        found = held(rival["words"])
+        share = F.size(found) / F.size(rival["words"])
+        return ((share >= CONTAINED) & (F.size(F.array_except("hit", found)) == 0)
+                & (F.struct(F.size(found), share, rival["other"]) > F.struct(F.size("hit"), F.col("contained"), F.col("license"))))
+
+    matched = (retrieved.withColumn("hit", held(F.col("template")))
+               .withColumn("contained", F.size("hit") / F.size("template")).where(F.col("contained") >= CONTAINED))
+    return (matched.where(~F.exists("rivals", closer)).groupBy("_id", "license")
+            .agg(F.max("contained").alias("contained"), F.min("at").alias("place"))
             .withColumnRenamed("_id", id_col))

@@ -208,6 +208,16 @@ def test_license_notices(spark):
     assert found == {(i, name) for i, (name, _) in enumerate(licenses.NOTICES)} | {(len(texts) - 1, "MIT")}
 
 
+def test_every_license_of_a_text_counts(spark):
+    """Notices side by side, made up for the test."""
+    apache, mit = "Licensed under the Apache License, Version 2.0.", "Released under the MIT License."
+    gpl = "This work is licensed under the GNU General Public License, version"
+    texts = [f"{i} {a} {b} {i}" for i in range(20) for a, b in ((apache, mit), (mit, apache))] + [f"{gpl} 3. {gpl} 2.", f"{gpl} 3."]
+    notices = spark.createDataFrame(licenses.NOTICES, "license string, text string")
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(_docs(spark, texts), notices).collect()}
+    assert found == {(i, name) for i in range(40) for name in ("Apache-2.0", "MIT")} | {(40, "GPL-3.0"), (40, "GPL-2.0"), (41, "GPL-3.0")}
+
+
 def test_short_notices_are_found_in_any_text(spark):
     """Three trigrams among random words; notices are made up for the test."""
     rng = random.Random(8)
