@@ -20,17 +20,59 @@ WINDOW, STEP, BANDS = 12, 6, 16
 #: Share of a template's trigrams that a match must hold.
 CONTAINED = 0.75
 
-#: Short notices by which texts commonly state their license.
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+_GNU_HEADER = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} License "
+               "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. ")
+_ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+_ISC_DISCLAIMER = ' THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE'
+
+#: Notices by which texts commonly state their license, and passages that tell
+#: standard license texts and file headers.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            'documentation files (the "Software"), to deal in the Software without restriction'),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License 2.0."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-3.0", _GNU_HEADER.format("program", "General Public", "3")),
+    ("GPL-2.0", _GNU_HEADER.format("program", "General Public", "2")),
+    ("LGPL-3.0", _GNU_HEADER.format("library", "Lesser General Public", "3")),
+    ("LGPL-2.1", _GNU_HEADER.format("library", "Lesser General Public", "2.1")),
+    ("AGPL-3.0", _GNU_HEADER.format("program", "Affero General Public", "3")),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("BSD-3-Clause", _BSD_CONDITIONS + "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+                     "endorse or promote products derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED"),
+    ("BSD-2-Clause", _BSD_CONDITIONS + "THIS SOFTWARE IS PROVIDED"),
+    ("ISC", _ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies." + _ISC_DISCLAIMER),
+    ("0BSD", _ISC_GRANT + "." + _ISC_DISCLAIMER),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    *((f"CC-{code}-{version}", text) for code, name in _CREATIVE_COMMONS.items() for version, scope in _CC_VERSIONS.items() for text in (
+        f"This work is licensed under a Creative Commons {name} {version} {scope} License.",
+        f"Licensed under CC {code} {version}.",
+        f"License: CC {code} {version}",
+        f"https://creativecommons.org/licenses/{code.lower()}/{version}/")),
 ]
 
 

@@ -208,6 +208,21 @@ def test_license_notices(spark):
     assert found == {(i, name) for i, (name, _) in enumerate(licenses.NOTICES)} | {(len(texts) - 1, "MIT")}
 
 
+def test_common_forms_of_licenses_are_known(spark):
+    """Openings of standard texts and short forms, among words made up for the test."""
+    forms = {
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.", "CC-BY-4.0": "Available under CC BY 4.0",
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+               "documentation files, to deal in the Software without restriction, including without limitation the rights to use",
+        "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+                   "License as published by the Free Software Foundation; either version 2 of the License, or any later version.",
+    }
+    texts = [f"one two three four five {form} six seven eight nine" for form in forms.values()]
+    notices = spark.createDataFrame(licenses.NOTICES, "license string, text string")
+    found = licenses.find_licenses(_docs(spark, texts), notices).collect()
+    assert {(r.doc_id, r.license) for r in found} == set(enumerate(forms))
+
+
 def test_every_license_of_a_text_counts(spark):
     """Notices side by side, made up for the test."""
     apache, mit = "Licensed under the Apache License, Version 2.0.", "Released under the MIT License."
