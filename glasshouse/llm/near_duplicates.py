@@ -42,6 +42,9 @@ SLOTS = 1 << 20
 LEAST_CELLS = 1024
 #: Pairs compared at once in a task.
 PAIRS_AT_ONCE = 1 << 16
+#: Members of a column that one task pairs with the others; larger columns go to
+#: several tasks.
+MEMBERS_AT_ONCE = 1 << 14
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -184,9 +187,25 @@ def _first_members(entries: DataFrame) -> DataFrame:
             .mapInArrow(run, "gram bigint, doc bigint, size bigint, head bigint, head_size bigint"))
 
 
+def _across(grams: np.ndarray, parts: np.ndarray, turn: np.ndarray, turns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs within columns whose members are in different
+    components, for rows sorted by column and component. Of a column dealt to
+    several tasks, each takes the pairs of every ``turns``-th member."""
+    place = np.arange(len(grams))
+    start = np.flatnonzero(np.concatenate(([True], (grams[1:] != grams[:-1]) | (parts[1:] != parts[:-1]))))
+    length = np.diff(np.append(start, len(grams)))
+    after = np.repeat(start + length, length)
+    mine = (place - np.searchsorted(grams, grams)) % turns == turn
+    upto = np.concatenate(([0], np.cumsum(np.where(mine, np.searchsorted(grams, grams, side="right") - after, 0))))
+    for low in range(0, int(upto[-1]), PAIRS_AT_ONCE):
+        pair = np.arange(low, min(low + PAIRS_AT_ONCE, int(upto[-1])))
+        left = np.searchsorted(upto, pair, side="right") - 1
+        yield left, after[left] + pair - upto[left]
+
+
 def _apart(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs within columns that are in different components and that sizes
-    and sketches allow. Holds one column at a time."""
+    and sketches allow. Holds one column at a time; ``members`` is its size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
@@ -202,27 +221,22 @@ def _apart(entries: DataFrame, percent: int) -> DataFrame:
             yield from pairs(held.combine_chunks())
 
     def pairs(column: pa.Table) -> Iterator[pa.RecordBatch]:
-        grams, docs, sizes, parts = (column.column(i).to_numpy() for i in range(4))
-        sketches = column.column(4).combine_chunks()
+        grams, docs, sizes, parts, turn, turns = (column.column(i).to_numpy() for i in range(6))
+        sketches = column.column(6).combine_chunks()
         sketches = sketches.chunk(0) if isinstance(sketches, pa.ChunkedArray) else sketches
-        partners = np.searchsorted(grams, grams, side="right") - np.arange(len(grams)) - 1
-        upto = np.concatenate(([0], np.cumsum(partners)))
-        low = 0
-        while low < upto[-1]:
-            high = min(low + PAIRS_AT_ONCE, int(upto[-1]))
-            place = np.arange(low, high)
-            left = np.searchsorted(upto, place, side="right") - 1
-            right = left + 1 + place - upto[left]
-            fits = (parts[left] != parts[right]) & (
-                100 * np.minimum(sizes[left], sizes[right]) >= percent * np.maximum(sizes[left], sizes[right]))
+        for left, right in _across(grams, parts, turn, turns):
+            fits = 100 * np.minimum(sizes[left], sizes[right]) >= percent * np.maximum(sizes[left], sizes[right])
             left, right = left[fits], right[fits]
             fits = _possible((sizes[left], sizes[right]), (sketches.take(pa.array(left)), sketches.take(pa.array(right))), percent)
-            found = np.unique(np.stack((docs[left[fits]], docs[right[fits]]), axis=1), axis=0)
+            found = np.unique(np.sort(np.stack((docs[left[fits]], docs[right[fits]]), axis=1), axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
-            low = high
 
-    return (entries.select("gram", "doc", "size", "part", "sketch").repartition("gram")
-            .sortWithinPartitions("gram", "doc").mapInArrow(run, "a bigint, b bigint"))
+    turns = F.ceil(F.col("members") / MEMBERS_AT_ONCE)
+    dealt = entries.withColumn("turns", turns).withColumn("turn", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("turns") - 1)))
+    # Each task's share of a large column is a column of its own.
+    gram = F.when(F.col("turns") > 1, F.xxhash64("gram", "turn")).otherwise(F.col("gram")).alias("gram")
+    return (dealt.select(gram, "doc", "size", "part", "turn", "turns", "sketch").repartition("gram")
+            .sortWithinPartitions("gram", "part", "doc").mapInArrow(run, "a bigint, b bigint"))
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -306,8 +320,8 @@ def similar_groups(
     parts = connected_components(links).withColumnRenamed("node", "doc").withColumnRenamed("component", "part")
 
     placed = columns.select("gram", "doc", "size").join(parts, "doc", "left").withColumn("part", F.coalesce("part", "doc"))
-    mixed = placed.groupBy("gram").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
-    left = placed.join(mixed.select("gram"), "gram").join(sketches.select("doc", "sketch"), "doc")
+    mixed = placed.groupBy("gram").agg(F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("members")).where("least < most")
+    left = placed.join(mixed.select("gram", "members"), "gram").join(sketches.select("doc", "sketch"), "doc")
     links = links.union(_similar(texts, _apart(left, percent).distinct(), n, percent))
     parts = connected_components(links).withColumnRenamed("node", "class")
 

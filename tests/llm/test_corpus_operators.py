@@ -87,7 +87,10 @@ def test_removed_passages(spark):
     assert decontaminate.remove_passages(docs, none).count() == 4
 
 
-def test_similar_groups(spark):
+@pytest.mark.parametrize("members", [1 << 14, 2])
+def test_similar_groups(spark, monkeypatch, members):
+    """Equal to comparing all pairs; a small limit deals columns to several tasks."""
+    monkeypatch.setattr(near_duplicates, "MEMBERS_AT_ONCE", members)
     texts = _texts(2, 60)
     sets = []
     for text in texts:
@@ -104,6 +107,14 @@ def test_similar_groups(spark):
     assert near_duplicates.similar_groups(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_only_members_of_different_components_are_paired():
+    """A column of 3,000 near copies and one other text, dealt to three tasks."""
+    grams, parts = np.zeros(3001, np.int64), np.repeat([1, 2], [3000, 1])
+    found = [(int(a), int(b)) for turn in range(3) for left, right in near_duplicates._across(
+        grams, parts, np.full(3001, turn), np.full(3001, 3)) for a, b in zip(left, right)]
+    assert sorted(found) == [(i, 3000) for i in range(3000)]
+
+
 def test_one_of_each_group_stays(spark):
     """Also of rows that share an id; rows without one are kept."""
     say = lambda c: " ".join(f"{c}{i}" for i in range(40))
