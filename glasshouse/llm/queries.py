@@ -7,13 +7,15 @@ DataFrame; the operators behind them are general and live beside this module.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glasshouse.llm import chat, decontaminate, language_model, licenses, mixing, near_duplicates, quality, vector_search, warc
+from glasshouse.llm import (
+    chat, chat_repair, decontaminate, language_model, licenses, mixing, near_duplicates, quality, token_counts, vector_search, warc, whitening)
 
 from glasshouse.sources.tables import new_scratch_dir
 
@@ -125,3 +127,51 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fluency_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's score by a language model of the whole corpus."""
     return language_model.score_documents(_read(spark, tables_dir, "documents"))
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What it takes to repair each conversation of ``turns``, and a digest of
+    the repaired one. Conversations that have no turns left get zeros."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conv, found = None, None
+        for batch in batches:
+            keys, digests = [], []
+            for key, line in zip(*(batch.column(i).to_pylist() for i in range(2))):
+                if found is not None and key == conv:
+                    found.update(b"\n")
+                else:
+                    if found is not None:
+                        keys.append(conv)
+                        digests.append(found.hexdigest())
+                    conv, found = key, hashlib.sha256()
+                found.update(line.encode())
+            yield table(keys, digests)
+        if found is not None:
+            yield table([conv], [found.hexdigest()])
+
+    def table(keys: list, digests: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(digests, pa.string())], ["conv_id", "repaired_sha256"])
+
+    summaries, repaired = chat_repair.repair_chats(turns)
+    digests = (repaired.select("conv_id", "position", F.concat("role", F.lit(":"), "text").alias("line"))
+               .repartition("conv_id").sortWithinPartitions("conv_id", "position").select("conv_id", "line")
+               .mapInArrow(digest, "conv_id bigint, repaired_sha256 string"))
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return (conversations.select("conv_id").distinct().join(summaries, "conv_id", "left").join(digests, "conv_id", "left")
+            .select("conv_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.coalesce("repaired_sha256", F.lit(hashlib.sha256().hexdigest())).alias("repaired_sha256")))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's size in bytes and in tokens, and whether it exceeds a
+    context of 1,024 tokens. ``tokenizer_dir`` defaults to TOKENIZER_DIR."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(_read(spark, tables_dir, "documents"), path, keep=["doc_id"])
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's first 32 whitened coordinates."""
+    vectors = whitening.whole_numbers(_read(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    return whitening.whiten(vectors).withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
