@@ -1,8 +1,8 @@
 """Count the tokens of texts without tokenizing every text.
 
 A byte-level BPE tokenizer never merges across the start of a word that one
-space sets apart, so a text falls into units, such as " house," with its
-leading space, whose token counts add up. Each distinct unit of the corpus is
+space sets apart, so a text falls into units, such as " house" with its leading
+space, whose token counts add up. Each distinct unit of the corpus is
 tokenized once, by the tokenizer's own library; documents then only need the
 number of times that they hold each unit. No token ids are kept.
 
@@ -27,8 +27,10 @@ from glasshouse.llm.words import slices
 
 #: Most units that are looked up in every task, and their greatest length in
 #: bytes: at most 16 MB together.
-FREQUENT = 65_536
-FREQUENT_BYTES = 256
+FREQUENT = 262_144
+FREQUENT_BYTES = 64
+#: Bytes of text whose units are looked up at once.
+TEXT_BYTES = 8 << 20
 #: Entries and bytes of unit counts that a task gathers before it sends them on.
 HELD_ENTRIES = 500_000
 HELD_BYTES = 32 << 20
@@ -36,8 +38,11 @@ HELD_BYTES = 32 << 20
 #: White space of one byte: tab to carriage return, four separators, space.
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 28, 29, 30, 31, 32])
 #: The last two bytes of every other white space character in UTF-8.
-_WHITE_ENDS = np.array(
-    [0xC285, 0xC2A0, 0x9A80, 0xA08E, *range(0x8080, 0x808B), 0x80A8, 0x80A9, 0x80AF, 0x819F], np.int64)
+_WHITE_ENDS = np.isin(np.arange(1 << 16), [0xC285, 0xC2A0, 0x9A80, 0xA08E, *range(0x8080, 0x808B), 0x80A8, 0x80A9, 0x80AF, 0x819F])
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+#: Marks that always end a word. Special tokens may not hold them.
+MARKS = ".,;:!?)"
+_MARK = np.isin(np.arange(256), list(MARKS.encode()))
 
 
 def load_bpe(path: str) -> str:
@@ -45,7 +50,7 @@ def load_bpe(path: str) -> str:
 
     Raises ValueError for tokenizers whose counts don't add up over units:
     those that change texts first, split them in another way, add a leading
-    space or have special tokens that white space can be part of.
+    space or have special tokens that hold white space or one of ``MARKS``.
     """
     with open(path, encoding="utf-8") as file:
         content = file.read()
@@ -54,7 +59,7 @@ def load_bpe(path: str) -> str:
     plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
     added = kind.get("added_tokens") or []
     if not plain or kind.get("normalizer") or any(
-            t.get("lstrip") or t.get("rstrip") or t.get("single_word") or any(c.isspace() for c in t["content"]) for t in added):
+            t.get("lstrip") or t.get("rstrip") or t.get("single_word") or any(c.isspace() or c in MARKS for c in t["content"]) for t in added):
         raise ValueError(f"{path} is no plain byte-level BPE tokenizer")
     return content
 
@@ -62,8 +67,9 @@ def load_bpe(path: str) -> str:
 def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The units of all texts, in order, and the text that each belongs to.
 
-    A unit starts at each text's start and at each space between two
-    characters that aren't white space.
+    A unit starts at each text's start, at each space and before and after each
+    line feed that stands alone between two characters, and at a mark that
+    follows an ASCII letter.
     """
     texts = pc.fill_null(texts, "")
     raw = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset: texts.offset + len(texts) + 1].astype(np.int64)
@@ -72,16 +78,24 @@ def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     first = raw - raw[0]
     if not len(data):
         return pa.array([], pa.string()), np.zeros(0, np.int64)
-    padded = np.concatenate((np.full(2, 32, np.uint8), data, np.full(3, 32, np.uint8))).astype(np.int64)
-    at = np.flatnonzero(data == 32)
-    before, after = padded[at + 1], padded[at + 3]
-    solid = ~(_WHITE[before] | _WHITE[after])
-    solid &= ~((before >= 128) & np.isin(padded[at] * 256 + before, _WHITE_ENDS))
-    for step in (3, 4):  # white space of two and of three bytes
-        solid &= ~((after >= 128) & np.isin(padded[at + step] * 256 + padded[at + step + 1], _WHITE_ENDS))
-    start = np.unique(np.concatenate((first[:-1], at[solid], [len(data)])))
-    units = pa.StringArray.from_buffers(len(start) - 1, pa.py_buffer(start.astype(np.int32)), pa.py_buffer(data.tobytes()))
-    return units, np.searchsorted(first[:-1], start[:-1], side="right") - 1
+    padded = np.concatenate((np.full(2, 32, np.uint8), data, np.full(3, 32, np.uint8)))
+    at = np.flatnonzero((data == 32) | (data == 10))
+    at = at[~(_WHITE[padded[at + 1]] | _WHITE[padded[at + 3]])]
+    # Other white space, of two bytes or three, before or after.
+    wide = np.flatnonzero((padded[at + 1] >= 128) | (padded[at + 3] >= 128))
+    near = at[wide]
+    unsure = np.zeros(len(near), bool)
+    for step in (0, 3, 4):
+        unsure |= _WHITE_ENDS[padded[near + step].astype(np.int64) * 256 + padded[near + step + 1]]
+    at = np.delete(at, wide[unsure])
+    start = np.zeros(len(data) + 1, bool)
+    start[1:-1] = _MARK[data[1:]] & _LETTER[data[:-1]]
+    start[at] = True
+    start[at[data[at] == 10] + 1] = True
+    start[first] = True
+    start = np.flatnonzero(start)
+    units = pa.StringArray.from_buffers(len(start) - 1, pa.py_buffer(start.astype(np.int32)), pa.py_buffer(data))
+    return units, np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, first)))
 
 
 def _unit_counts(docs: DataFrame, tokenizer) -> DataFrame:
@@ -90,7 +104,7 @@ def _unit_counts(docs: DataFrame, tokenizer) -> DataFrame:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, entries, size = [], 0, 0
         for batch in batches:
-            for _, texts in slices(batch.column(0)):
+            for _, texts in slices(batch.column(0), TEXT_BYTES):
                 units = _units(texts)[0].value_counts()
                 held.append(pa.table([units.field(0), units.field(1)], ["unit", "n"]))
                 entries, size = entries + len(units), size + held[-1].nbytes
@@ -141,7 +155,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", k
         names, tokens = frequent.value
         tokens = np.append(tokens.to_numpy(), 0)
         for batch in batches:
-            for low, part in slices(batch.column(1)):
+            for low, part in slices(batch.column(1), TEXT_BYTES):
                 units, owner = _units(part)
                 coded = units.dictionary_encode()
                 codes = coded.indices.to_numpy()

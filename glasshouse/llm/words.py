@@ -121,10 +121,10 @@ def words_of(texts: pa.Array, table: np.ndarray) -> Words:
     return Words(data, offsets, mix(hashes), starts, ends, np.searchsorted(starts, offsets))
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Runs of consecutive texts of about ``SLICE_BYTES``, with their positions."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of consecutive texts of about ``size`` bytes, with their positions."""
     sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
-    cuts = np.flatnonzero(np.diff(sizes // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(sizes // size)) + 1
     for lo, hi in zip([0, *cuts], [*cuts, len(texts)]):
         yield int(lo), texts.slice(lo, hi - lo)
 
