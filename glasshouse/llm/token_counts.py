@@ -85,14 +85,17 @@ def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     wide = np.flatnonzero((padded[at + 1] >= 128) | (padded[at + 3] >= 128))
     near = at[wide]
     unsure = np.zeros(len(near), bool)
-    for step in (0, 3, 4):
-        unsure |= _WHITE_ENDS[padded[near + step].astype(np.int64) * 256 + padded[near + step + 1]]
+    before, after = padded[near + 1], padded[near + 3]
+    for step, there in ((0, before >= 128), (3, (after >= 192) & (after < 224)), (4, after >= 224)):
+        unsure |= there & _WHITE_ENDS[padded[near + step].astype(np.int64) * 256 + padded[near + step + 1]]
     at = np.delete(at, wide[unsure])
     start = np.zeros(len(data) + 1, bool)
-    start[1:-1] = _MARK[data[1:]] & _LETTER[data[:-1]]
+    # The same text has the same units, whichever text comes next.
+    start[first] = True
+    at = at[~(start[at] | start[at + 1])]
+    start[1:-1] |= _MARK[data[1:]] & _LETTER[data[:-1]]
     start[at] = True
     start[at[data[at] == 10] + 1] = True
-    start[first] = True
     start = np.flatnonzero(start)
     units = pa.StringArray.from_buffers(len(start) - 1, pa.py_buffer(start.astype(np.int32)), pa.py_buffer(data))
     return units, np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, first)))
