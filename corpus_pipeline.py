@@ -14,19 +14,8 @@ from glasshouse.llm import decontaminate, mixing, near_duplicates, quality, quer
 from glasshouse.llm.staging import saved
 
 
-#: Rows of text that Python workers get at once; texts are long, and Spark's
-#: own limit of 10,000 rows takes hundreds of MB in each executor.
-ROWS_AT_ONCE = 1000
-
-
-def _limit_batches(spark: SparkSession) -> None:
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    spark.conf.set(name, min(ROWS_AT_ONCE, int(spark.conf.get(name))))
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that don't read like those labelled good."""
-    _limit_batches(spark)
     labels = queries.good_labels(spark.read.parquet(f"{tables_dir}/labels.parquet"))
     model = quality.fit_text_model(docs, labels)
     return quality.resample(docs, model).select(*docs.columns)
@@ -35,20 +24,28 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
-    Of rows that share this id, the first in the order of their columns stays.
+    Rows that share an id count by their own texts. Of rows equal in id and text,
+    the first in the order of their columns stays. Rows without an id stay.
     """
-    _limit_batches(spark)
-    groups = near_duplicates.similar_groups(docs.select("doc_id", "text")).where("doc_id is not null")
-    several = saved(groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("first"))
-                    .where("first <> doc_id or rows > 1"), "copies")
-    repeated = saved(several.where("first = doc_id").select("doc_id"), "repeated")
-    one_each = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
-    return docs.join(several.select("doc_id"), "doc_id", "left_anti").select(*docs.columns).unionByName(one_each)
+    repeated = saved(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_id")), "repeated")
+    # Numbers from 2**62 on stand for a text under an id that several rows have.
+    own = F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1) + (1 << 62)
+    numbered = docs.join(repeated, F.col("doc_id") == F.col("_id"), "left").withColumn(
+        "_id", F.when(F.col("_id").isNull(), F.col("doc_id").cast("bigint")).otherwise(own))
+    groups = near_duplicates.similar_groups(numbered, "_id")
+    # The smallest number isn't that of the smallest id where several rows have it.
+    first = (groups.where(F.col("_id") >= 1 << 62).join(numbered.where(F.col("_id") >= 1 << 62).select("_id", "doc_id"), "_id")
+             .groupBy("component_id").agg(F.min(F.struct("doc_id", "_id")).alias("first"))
+             .where((F.col("component_id") >= 1 << 62) | (F.col("first.doc_id") < F.col("component_id"))))
+    stays = F.coalesce("first._id", "component_id")
+    dropped = saved(groups.join(first, "component_id", "left").where(F.col("_id") != stays).select("_id").distinct(), "copies")
+    left = numbered.join(dropped, "_id", "left_anti")
+    once = left.where(F.col("_id") >= 1 << 62).groupBy("_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return left.where(F.col("_id").isNull() | (F.col("_id") < 1 << 62)).select(*docs.columns).unionByName(once)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of benchmark items; drop documents that are mostly such passages."""
-    _limit_batches(spark)
     clean = decontaminate.remove_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 

@@ -217,7 +217,7 @@ def find_passages(
         if earlier:
             out = out.withColumn("found", F.struct(*earlier)).drop(*earlier)
             columns = [*columns, "found"]
-        out = extend_rows(out, text_col, work, fields, columns)
+        out = extend_rows(out, text_col, work, fields, columns, ("found",) if earlier else ())
         if earlier:
             out = out.drop("found")
         if not last:
@@ -251,10 +251,13 @@ def remove_passages(
     last word; the text around them stays as it is. Rows without passages
     come back unchanged, those with a null text included.
     """
-    found = find_passages(docs, items, text_col, item_col, window)
+    # Numbered names can't clash with those that are added.
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    text = f"c{docs.columns.index(text_col)}"
+    found = find_passages(numbered, items, text, item_col, window)
     marked = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     left = found.where(marked <= max_coverage * F.col("n_words"))
-    return _cut(left, text_col).select(*docs.columns)
+    return _cut(left, text).select(*numbered.columns).toDF(*docs.columns)
 
 
 def _cut(found: DataFrame, text_col: str) -> DataFrame:
@@ -273,4 +276,4 @@ def _cut(found: DataFrame, text_col: str) -> DataFrame:
             values[i] = b"".join([*left, data[at:]]).decode()
         return {text_col: pa.array(values, pa.string())}
 
-    return extend_rows(found, text_col, work, f"`{text_col}` string")
+    return extend_rows(found, text_col, work, f"`{text_col}` string", given=("spans",))

@@ -30,9 +30,10 @@ def _source_key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
 
-def _place(key: Column) -> Column:
-    """A document's place in its source: the top bits of its key's hash."""
-    return F.shiftrightunsigned(F.xxhash64(key), 64 - LEVELS * LEVEL_BITS)
+def _place(key: Column, text: Column) -> Column:
+    """A document's place in its source: the top bits of its key's hash, or of
+    its text's if it has no key."""
+    return F.shiftrightunsigned(F.xxhash64(key, F.when(key.isNull(), text)), 64 - LEVELS * LEVEL_BITS)
 
 
 def share_budget(sources: DataFrame, budget: Column, max_repeat: float) -> DataFrame:
@@ -110,12 +111,12 @@ def mix_sources(
     ``size`` (its words), ``source_size``, ``target`` (words wanted of its
     source) and ``repeats`` (0: left out). A source's ``size * repeats`` sums
     to its target up to about half a document. The choice depends on the
-    documents' keys alone, so reruns agree; rows that share a key enter
-    together. A null source is a source of its own, a null text has size 0.
+    documents' keys, or texts where a key is null, so reruns agree; rows that
+    share a key enter together. A null source is a source of its own, a null text has size 0.
     """
     sized = saved(docs.select(
         _source_key(F.col(source_col)).alias("source_key"), word_count(F.col(text_col)).alias("size"),
-        _place(F.col(key_col)).alias("place")), "mix-sizes")
+        _place(F.col(key_col), F.col(text_col)).alias("place")), "mix-sizes")
     sizes = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     weighted = sizes.join(weights.select(
         _source_key(F.col("source")).alias("source_key"), F.col("weight").cast("double").alias("weight")), "source_key")
@@ -126,9 +127,9 @@ def mix_sources(
     rows = docs.select(
         *[F.col(f"`{c}`") for c in docs.columns if c.lower() not in added],
         word_count(F.col(text_col)).alias("size"), _source_key(F.col(source_col)).alias("_source_key"),
-        _place(F.col(key_col)).alias("_place"))
+        _place(F.col(key_col), F.col(text_col)).alias("_place"))
     plan = plan.select(
-        F.col("source_key").alias("_source_key"), "source_size", "target", F.col("repeats").alias("_all"), "threshold")
+        F.col("source_key").alias("_source_key"), "source_size", "target", F.col("repeats").alias("_all"), F.col("threshold").alias("_threshold"))
     return (rows.join(plan, "_source_key")
-            .withColumn("repeats", F.col("_all") + (F.col("_place") < F.col("threshold")).cast("bigint"))
-            .drop("_source_key", "_place", "_all", "threshold"))
+            .withColumn("repeats", F.col("_all") + (F.col("_place") < F.col("_threshold")).cast("bigint"))
+            .drop("_source_key", "_place", "_all", "_threshold"))

@@ -320,9 +320,16 @@ def similar_groups(
     parts = connected_components(links).withColumnRenamed("node", "doc").withColumnRenamed("component", "part")
 
     placed = columns.select("gram", "doc", "size").join(parts, "doc", "left").withColumn("part", F.coalesce("part", "doc"))
-    mixed = placed.groupBy("gram").agg(F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("members")).where("least < most")
+    # Near copies share many n-grams; of columns with the same members one will do.
+    members = [F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc")).alias("one"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("other")]
+    mixed = (placed.groupBy("gram").agg(F.min("part").alias("least"), F.max("part").alias("most"), *members).where("least < most")
+             .groupBy("members", "one", "other").agg(F.min("gram").alias("gram")))
     left = placed.join(mixed.select("gram", "members"), "gram").join(sketches.select("doc", "sketch"), "doc")
     links = links.union(_similar(texts, _apart(left, percent).distinct(), n, percent))
+    # An id links the different texts that share it.
+    shared = filled.groupBy("doc").agg(F.min(F.struct(*prints)).alias("least"), F.max(F.struct(*prints)).alias("most")).where("least <> most")
+    shared = filled.join(shared.select("doc"), "doc", "left_semi").join(classes, prints).select("doc", "class").distinct()
+    links = links.union(shared.where("doc <> class"))
     parts = connected_components(links).withColumnRenamed("node", "class")
 
     named = profiles.select("doc", *prints).join(classes, prints, "left").join(parts, "class", "left")

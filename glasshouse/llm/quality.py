@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glasshouse.llm.staging import extend_rows, saved
+from glasshouse.llm.staging import extend_rows, free_name, saved
 from glasshouse.llm.words import ALPHANUMERIC, byte_table, mix, slices, words_of
 
 FEATURE_BITS = 20
@@ -130,11 +130,11 @@ def _best_cut(ratios: np.ndarray, good: np.ndarray) -> float:
     return float((ratios[best] + ratios[best + 1]) / 2) if best + 1 < len(ratios) else -np.inf
 
 
-def _with_keys(docs: DataFrame, model: TextModel, id_col: str, text_col: str, keep: list[str] | None) -> DataFrame:
+def _with_keys(docs: DataFrame, model: TextModel, id_col: str, text_col: str, keep: list[str] | None, key: str = "_key") -> DataFrame:
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
     rated = extend_rows(docs, text_col, lambda texts, rows: {"log_ratio": pa.array(_log_ratios(texts, weights.value))},
                         "log_ratio double", keep)
-    return rated.withColumn("_key", F.col("log_ratio") * SHARPNESS + _gumbel(F.col(id_col)))
+    return rated.withColumn(key, F.col("log_ratio") * SHARPNESS + _gumbel(F.col(id_col)))
 
 
 def _gumbel(key: Column) -> Column:
@@ -176,5 +176,6 @@ def resample(
         k = rated.where(F.col("log_ratio") >= F.lit(model.cut)).count()
     least = _kth_highest(rated, k) if 0 < k and rated.count() > k else (-np.inf if k else np.inf)
     columns = None if keep is None else [*dict.fromkeys([*keep, id_col])]
-    drawn = _with_keys(docs, model, id_col, text_col, columns).where(F.col("_key") >= F.lit(float(least))).drop("_key")
+    key = free_name(docs, "key")
+    drawn = _with_keys(docs, model, id_col, text_col, columns, key).where(F.col(key) >= F.lit(float(least))).drop(key)
     return drawn if keep is None else drawn.select(*keep, "log_ratio")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from glasshouse.sources.tables import new_scratch_dir
 
@@ -21,43 +21,40 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def extend_rows(
     docs: DataFrame,
     text_col: str,
     work: Callable[[pa.Array, pa.Array], dict[str, pa.Array]],
     fields: str,
     keep: list[str] | None = None,
+    given: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add columns that ``work`` computes from a text column, batch by batch.
 
-    ``work`` gets the texts and a struct array of the kept columns; it returns
-    one array per name in ``fields`` (a DDL string), and may return
-    ``_rows``, positions of the rows to keep. Kept columns default to all of
-    ``docs``. A new column replaces a kept one of the same name.
+    ``work`` gets the texts and a struct array of the columns ``given``; it
+    returns one array per name in ``fields`` (a DDL string). Only these go
+    through Python; kept columns, by default all of ``docs``, stay where they
+    are. A new column replaces a kept one of the same name.
     """
     added = StructType.fromDDL(fields)
     names = [f.name for f in added]
     taken = {n.lower() for n in names}
-    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in taken]
-    # A kept text travels once, with the other columns.
-    inside = text_col in kept and docs.schema[text_col].dataType == StringType()
-    packed = docs.select(
-        F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in kept]).alias("kept"),
-        *([] if inside else [F.col(f"`{text_col}`").cast("string").alias("text")]),
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = batch.column(0)
-            texts = rows.field(text_col) if inside else batch.column(1)
-            out = work(texts, rows)
-            at = out.pop("_rows", None)
-            if at is not None:
-                rows = rows.take(at)
-            yield pa.RecordBatch.from_arrays([rows, *[out[n] for n in names]], ["kept", *names])
-
-    schema = StructType([packed.schema["kept"], *added])
-    done = packed.mapInArrow(run, schema)
-    return done.select(*[F.col(f"kept.`{c}`") for c in kept], *names)
+    kept = [F.col(f"`{c}`") for c in (docs.columns if keep is None else keep) if c.lower() not in taken]
+
+    def run(texts: pa.Array, rows: pa.Array) -> pa.Array:
+        out = work(texts, rows)
+        return pa.StructArray.from_arrays([out[n] for n in names], names)
+
+    # Spark may repeat a deterministic function's work in a later filter.
+    once = F.arrow_udf(run, added).asNondeterministic()
+    new = free_name(docs, "new")
+    rows = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in given])
+    return docs.select(*kept, once(F.col(f"`{text_col}`").cast("string"), rows).alias(new)).select(*kept, f"{new}.*")

@@ -25,10 +25,11 @@ VECTOR_BLOCK = 4_096
 
 def quantized(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Whole-number weights, floor(256 x) of each component x. Vectors that are
-    null, or hold a null or non-finite component, are left out."""
+    null, or hold a null or non-finite component, are left out, as are those
+    without an id."""
     x = F.col(vector_col).cast("array<double>")
     bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    return (vectors.where(F.col(vector_col).isNotNull() & ~bad)
+    return (vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & ~bad)
             .select(F.col(id_col).cast("bigint").alias("vec_id"), F.transform(x, lambda v: F.floor(v * 256).cast("bigint")).alias("weights")))
 
 
@@ -70,7 +71,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     """For each query the ``k`` other vectors with the highest scores.
 
     Both tables have ``vec_id`` and ``weights``, as ``quantized`` makes them. A
-    query's own id is no match for it. Missing components count as 0. Returns
+    query's own id is no match for it; of queries that share an id, the one with
+    the least weights, compared in order, is answered. Missing components count as 0. Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
     smaller id.
     """
@@ -79,7 +81,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     found = []
     for number in range(blocks):
-        rows = queries.where(block == number).dropDuplicates(["vec_id"]).toArrow().combine_chunks()
+        rows = queries.where(block == number).groupBy("vec_id").agg(F.min("weights").alias("weights")).toArrow().combine_chunks()
         ids, weights = (rows.column(c).combine_chunks() for c in ("vec_id", "weights"))
         weights = weights.chunk(0) if isinstance(weights, pa.ChunkedArray) and weights.num_chunks else weights
         ids = ids.to_numpy()

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from glasshouse.llm.staging import saved
 
-MARKER = "WARC/1.0\r\n"
+#: Records start with this and the rest of a version line.
+MARKER = "WARC/1."
+VERSIONS = (b"0\r\n", b"1\r\n")
 #: A file is read by one task, so its number of records is limited.
 RECORDS_PER_FILE = 50_000
 _ID = "urn:page:"
@@ -55,7 +57,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
     body = F.concat(F.lit(_HTTP), F.when(revisit, F.lit("")).otherwise(F.col("html")))
     address = F.regexp_replace(F.regexp_replace("url", r"[\r\n]+", "%0A"), r"\s", "%20")
     record = F.concat(
-        F.lit(MARKER + "WARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise(F.lit("response")),
+        F.lit(MARKER + "0\r\nWARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise(F.lit("response")),
         F.lit(f"\r\nWARC-Record-ID: <{_ID}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), address,
         F.when(revisit, F.concat(
@@ -126,13 +128,15 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if name != file:
                 done += [c.row(file) for c in reading if not c.left]
                 file, at, reading = name, 0, []
+                if data:
+                    raise ValueError(f"{name} doesn't start with a WARC/1.0 or WARC/1.1 record")
             else:
                 for c in reading:
                     c.add(MARKER.encode())
             for c in reading:
                 c.add(data)
             end = data.find(b"\r\n\r\n")
-            length = _header(data[:end], b"Content-Length") if end >= 0 and at else None
+            length = _header(data[:end], b"Content-Length") if end >= 0 and at and data.startswith(VERSIONS) else None
             if length and length.isdigit():
                 reading.append(_Candidate(at - len(MARKER), data[:end], int(length)))
                 reading[-1].add(data[end + 4:])
@@ -188,6 +192,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     stored payload or, for revisits, taken from the record's headers. Anything
     after a damaged record is left out, since its start can't be verified. Other
     files fail the job: Spark may split them, and offsets count from a file's start.
+    So does a file that doesn't start with a WARC/1.0 or WARC/1.1 record.
     """
     text = spark.read.option("lineSep", MARKER).text(path)
     file = F.col("_metadata.file_path")

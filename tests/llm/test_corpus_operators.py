@@ -122,7 +122,8 @@ def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id bigint, text string, lang string")
     left = corpus_pipeline.keep_one_of_each(spark, docs, "")
     assert left.columns == docs.columns
-    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(1, say("a")), (2, None), (None, say("a")), (4, say("c"))])
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(
+        [(1, say("a")), (1, say("b")), (2, None), (None, say("a")), (4, say("c"))])
     assert corpus_pipeline.keep_one_of_each(spark, docs.limit(0), "").count() == 0
 
 
