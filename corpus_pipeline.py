@@ -14,8 +14,21 @@ from glasshouse.llm import decontaminate, mixing, near_duplicates, quality, quer
 from glasshouse.llm.staging import saved
 
 
+#: Rows of text that Python workers get at once, instead of Spark's 10,000:
+#: texts are long, and a batch is held several times while it is worked on.
+ROWS_AT_ONCE = 1000
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size. It stays so, since stages run when their
+    result is used."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(name, min(ROWS_AT_ONCE, int(spark.conf.get(name))))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that don't read like those labelled good."""
+    _limit_batches(spark)
     labels = queries.good_labels(spark.read.parquet(f"{tables_dir}/labels.parquet"))
     model = quality.fit_text_model(docs, labels)
     return quality.resample(docs, model).select(*docs.columns)
@@ -27,6 +40,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     Rows that share an id count by their own texts. Of rows equal in id and text,
     the first in the order of their columns stays. Rows without an id stay.
     """
+    _limit_batches(spark)
     repeated = saved(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_id")), "repeated")
     # Numbers from 2**62 on stand for a text under an id that several rows have.
     own = F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1) + (1 << 62)
@@ -46,6 +60,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of benchmark items; drop documents that are mostly such passages."""
+    _limit_batches(spark)
     clean = decontaminate.remove_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 

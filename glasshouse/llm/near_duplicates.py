@@ -41,7 +41,7 @@ SLOTS = 1 << 20
 #: bound rules out nearly all pairs of short texts that aren't similar.
 LEAST_CELLS = 1024
 #: Pairs compared at once in a task.
-PAIRS_AT_ONCE = 1 << 16
+PAIRS_AT_ONCE = 1 << 14
 #: Members of a column that one task pairs with the others; larger columns go to
 #: several tasks.
 MEMBERS_AT_ONCE = 1 << 14
