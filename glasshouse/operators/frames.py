@@ -269,6 +269,8 @@ def reject_reasons(parsed_items: DataFrame) -> DataFrame:
 
 
 FARM_ZONE = "Asia/Seoul"
+#: Hours from UTC to farm-local time, also for dates when Seoul kept another time.
+FARM_HOURS = 9
 
 
 def whole_seconds(c: Column) -> Column:
@@ -279,12 +281,13 @@ def whole_seconds(c: Column) -> Column:
     )
 
 
-def to_local_time(df: DataFrame, col: str, zone: str = FARM_ZONE) -> DataFrame:
-    """Restate a UTC wall-time column in ``zone`` wall time, cut to whole seconds."""
-    return df.withColumn(col, whole_seconds(F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col(col))))
+def to_local_time(df: DataFrame, col: str, hours: int = FARM_HOURS) -> DataFrame:
+    """Restate a UTC wall-time column in the wall time ``hours`` ahead, cut to
+    whole seconds."""
+    return df.withColumn(col, whole_seconds(F.timestamp_add("HOUR", F.lit(hours), F.col(col))))
 
 
-def localize_times(frame_log: DataFrame, devices: DataFrame, zone: str = FARM_ZONE) -> DataFrame:
+def localize_times(frame_log: DataFrame, devices: DataFrame, hours: int = FARM_HOURS) -> DataFrame:
     """Restate ``received_at`` in farm-local wall time, cut to whole seconds.
 
     Devices whose registry entry says ``log_clock = 'utc'`` stamp lines in
@@ -294,7 +297,7 @@ def localize_times(frame_log: DataFrame, devices: DataFrame, zone: str = FARM_ZO
     """
     clocks = devices.select("device_id", F.col("log_clock").alias("_clock"))
     t = F.col("received_at")
-    local = F.when(F.col("_clock") == "utc", F.convert_timezone(F.lit("UTC"), F.lit(zone), t)).otherwise(t)
+    local = F.when(F.col("_clock") == "utc", F.timestamp_add("HOUR", F.lit(hours), t)).otherwise(t)
     return frame_log.join(clocks, "device_id", "left").withColumn("received_at", whole_seconds(local)).drop("_clock")
 
 

@@ -1,297 +1,91 @@
 """Streaming ingest of frame logs and legacy field logs.
 
-Lines are parsed with the same column expressions as the batch jobs; only
-the per-device state machine runs in Python, through
-``applyInPandasWithState`` with one small state record per device (last
-values, state time, sequence bookkeeping and the next arrival number).
-Each micro-batch's rows and rejects are appended idempotently.
+Each micro-batch runs the operators of the batch jobs over its own lines. What
+a device carries over from earlier lines is a row of a state table, which
+enters the batch as a line before all others. A busy device's lines are cut
+into buckets and spread over many tasks, as in the batch jobs. Rows and rejects
+are appended idempotently.
 """
 
 from __future__ import annotations
 
-import bisect
-import math
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from glasshouse import schemas
-from glasshouse.operators import fields as fl
+from glasshouse.functions.calendar import wall_micros
 from glasshouse.operators import frames as fr
-from glasshouse.plans.ingest import recorded_offsets
+from glasshouse.operators.carry import position_bucket
+from glasshouse.operators.sampling import min_gap_keep
+from glasshouse.plans import ingest
 from glasshouse.streaming.io import append_batch, append_new_rows
+from glasshouse.streaming.state import SEED, load_state, merged_ranges, outside_ranges, save_state
 
-VALUE_FIELDS = [
-    T.StructField("is_run", T.BooleanType()),
-    T.StructField("sysfan", T.BooleanType()),
-    T.StructField("wpump", T.BooleanType()),
-    T.StructField("led", T.BooleanType()),
-    T.StructField("humidity", T.DoubleType()),
-    T.StructField("temperature", T.DoubleType()),
-    T.StructField("ground1", T.IntegerType()),
-    T.StructField("ground2", T.IntegerType()),
-]
-VALUES = [f.name for f in VALUE_FIELDS]
-
-EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("device_id", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("idx", T.LongType()),
-        T.StructField("state_ns", T.LongType()),
-        T.StructField("received_at", T.TimestampNTZType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("detail", T.StringType()),
-        *VALUE_FIELDS,
-    ]
-)
-
-
-def _ns(v) -> int:
-    return int(pd.Timestamp(v).value)
-
-
-def _none(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return v
-    return None if pd.isna(v) else v
-
-
-_INT_VALUES = ("ground1", "ground2")
-_BOOL_VALUES = ("is_run", "sysfan", "wpump", "led")
-
-
-def _typed_value(c: str, v):
-    """A state value as the Python type its state field expects."""
-    if v is None:
-        return None
-    if c in _INT_VALUES:
-        return int(v)
-    if c in _BOOL_VALUES:
-        return bool(v)
-    return float(v)
-
-
-def _event(device, kind, r, idx=None, state_ns=None, values=None, reason=None, detail=None):
-    vals = values or {}
-    return {
-        "device_id": device, "kind": kind, "seq": int(r["seq"]), "idx": idx, "state_ns": state_ns,
-        "received_at": r["received_at"], "line": r["line"], "reason": reason, "detail": detail,
-        **{c: vals.get(c) for c in VALUES},
-    }
-
-
-def _events_frame(rows: list[dict]) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=EVENT_SCHEMA.names)
-    for c in ("seq", "idx", "state_ns", "ground1", "ground2"):
-        out[c] = out[c].astype("Int64")
-    for c in ("is_run", "sysfan", "wpump", "led"):
-        out[c] = out[c].astype("boolean")
-    for c in ("humidity", "temperature"):
-        out[c] = out[c].astype("float64")
-    return out
-
-
-# Sequence bookkeeping: the seen sequence numbers of a device are
-# [lo, hi] minus a sorted list of gap ranges (lost or not yet landed lines).
-
-
-class _Gaps:
-    """Sorted, disjoint ``[start, end]`` ranges with logarithmic lookup."""
-
-    def __init__(self, text: str | None):
-        self.starts: list[int] = []
-        self.ends: list[int] = []
-        for part in (text or "").split(","):
-            if part:
-                a, b = part.split(":")
-                self.starts.append(int(a))
-                self.ends.append(int(b))
-
-    def dump(self) -> str:
-        return ",".join(f"{a}:{b}" for a, b in zip(self.starts, self.ends))
-
-    def find(self, s: int) -> int:
-        i = bisect.bisect_right(self.starts, s) - 1
-        return i if i >= 0 and self.ends[i] >= s else -1
-
-    def add(self, a: int, b: int) -> None:
-        i = bisect.bisect_left(self.starts, a)
-        self.starts.insert(i, a)
-        self.ends.insert(i, b)
-
-    def remove(self, i: int, s: int) -> None:
-        a, b = self.starts.pop(i), self.ends.pop(i)
-        if s + 1 <= b:
-            self.add(s + 1, b)
-        if a <= s - 1:
-            self.add(a, s - 1)
+_BUCKET = "_bucket"
+_VALUES = ("is_run boolean, sysfan boolean, wpump boolean, led boolean, humidity double, temperature double, "
+           "ground1 int, ground2 int")
 
 
-# Frame logs.
+def _place_of_seeds() -> list[Column]:
+    return [F.lit(SEED).alias("seq"), position_bucket(F.lit(SEED)).alias(_BUCKET)]
 
-FRAME_STATE = T.StructType(
-    [
-        *VALUE_FIELDS,
-        T.StructField("state_ns", T.LongType()),
-        T.StructField("lo_seq", T.LongType()),
-        T.StructField("hi_seq", T.LongType()),
-        T.StructField("hi_landed_ns", T.LongType()),
-        T.StructField("hi_seq_before", T.LongType()),
-        T.StructField("gaps", T.StringType()),
-        T.StructField("next_idx", T.LongType()),
-    ]
-)
-_FRAME_DEFAULTS = {"is_run": False, "sysfan": False, "wpump": False, "led": False,
-                   "humidity": 0.0, "temperature": 0.0, "ground1": 0, "ground2": 0}
-
-
-def parsed_frame_stream(frame_log: DataFrame, devices: DataFrame) -> DataFrame:
-    """Frame lines in farm-local time with their parsed values, ``ok``,
-    ``_touched`` and, for bad lines, the reject reason and item."""
-    items = fr.with_items(fr.localize_times(frame_log, devices))
-    parsed = fr.with_frame_values(items)
-    return parsed.select(
-        "device_id", "seq", "received_at", "line", "landed_at", "ok", "_touched", *fr.FIELD_COLUMNS,
-        F.isnan("humidity").alias("_nan_humidity"), F.isnan("temperature").alias("_nan_temperature"),
-        *fr.reject_columns(),
-    )
-
-
-def _value_lists(pdf: pd.DataFrame) -> dict[str, list]:
-    """Per value column, the row values as Python objects (None for null,
-    NaN kept where flagged) with the state's types."""
-    out = {}
-    for c in VALUES:
-        col = pdf[c]
-        present = col.notna().to_numpy()
-        raw = col.to_numpy(dtype=object)
-        vals = [_typed_value(c, v) if p else None for v, p in zip(raw, present)]
-        nan_col = f"_nan_{c}"
-        if nan_col in pdf:
-            for i in np.flatnonzero(pdf[nan_col].fillna(False).to_numpy(dtype=bool)):
-                vals[i] = float("nan")
-        out[c] = vals
-    return out
-
-
-def _frame_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    device = key[0]
-    st = dict(zip(FRAME_STATE.names, state.get)) if state.exists else None
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["landed_at", "seq"], kind="mergesort")
-    pdf = pdf.reset_index(drop=True)
-    seqs = pdf["seq"].to_numpy(dtype=np.int64).tolist()
-    landed_ns = pdf["landed_at"].to_numpy(dtype="datetime64[ns]").astype(np.int64).tolist()
-    received_ns = pdf["received_at"].to_numpy(dtype="datetime64[ns]").astype(np.int64).tolist()
-    oks = pdf["ok"].to_numpy(dtype=bool).tolist()
-    touched = pdf["_touched"].to_numpy(dtype=bool).tolist()
-    values = _value_lists(pdf)
-    records = pdf.to_dict("records") if len(pdf) else []
-    out: list[dict] = []
-    gaps = _Gaps(st["gaps"] if st else None)
-    for i, s in enumerate(seqs):
-        landed = landed_ns[i]
-        if st is None:
-            st = {**_FRAME_DEFAULTS, "state_ns": received_ns[i], "lo_seq": None, "hi_seq": None,
-                  "hi_landed_ns": None, "hi_seq_before": None, "gaps": "", "next_idx": 1}
-        lo, hi = st["lo_seq"], st["hi_seq"]
-        inside = hi is not None and lo <= s <= hi
-        gap_at = gaps.find(s) if inside else -1
-        if st["hi_landed_ns"] is None:
-            threshold = None
-        else:
-            threshold = hi if landed > st["hi_landed_ns"] else st["hi_seq_before"]
-        if st["hi_landed_ns"] is None or landed > st["hi_landed_ns"]:
-            st["hi_seq_before"], st["hi_landed_ns"] = hi, landed
-        if inside and gap_at < 0:
-            continue  # a copy of a line already seen
-        # Record the sequence number as seen.
-        if hi is None:
-            st["lo_seq"] = st["hi_seq"] = s
-        elif s > hi:
-            if s > hi + 1:
-                gaps.add(hi + 1, s - 1)
-            st["hi_seq"] = s
-        elif s < lo:
-            if s < lo - 1:
-                gaps.add(s + 1, lo - 1)
-            st["lo_seq"] = s
-        else:
-            gaps.remove(gap_at, s)
-        r = records[i]
-        if threshold is not None and s < threshold:
-            out.append(_event(device, "reject", r, reason="late"))
-            continue
-        for c in VALUES:
-            v = values[c][i]
-            if v is not None:
-                st[c] = v
-        if touched[i]:
-            st["state_ns"] = received_ns[i]
-        if oks[i]:
-            out.append(_event(device, "row", r, idx=int(st["next_idx"]), state_ns=int(st["state_ns"]),
-                              values={c: st[c] for c in VALUES}))
-            st["next_idx"] += 1
-        else:
-            out.append(_event(device, "reject", r, reason=r["reason"], detail=_none(r["bad_item"])))
-    if st is not None:
-        st["gaps"] = gaps.dump()
-        state.update(tuple(st[n] for n in FRAME_STATE.names))
-    if out:
-        yield _events_frame(out)
-
-
-def frame_events(frame_log: DataFrame, devices: DataFrame) -> DataFrame:
-    """Per-device stateful application of frame lines in landing order.
-
-    Emits ``kind = 'row'`` for each written reading and ``kind = 'reject'``
-    for lines that write none (reason ``late``, ``empty``, ``item_format``
-    or ``bad_value``). A copy of a line already seen is dropped; a line is
-    late when a line of the device with a greater ``seq`` landed strictly
-    earlier, and then changes nothing.
-    """
-    parsed = parsed_frame_stream(frame_log, devices)
-    return parsed.groupBy("device_id").applyInPandasWithState(
-        _frame_step, EVENT_SCHEMA, FRAME_STATE, "append", GroupStateTimeout.NoTimeout
-    )
 
+def _append_rows(rows: DataFrame, before: DataFrame, offsets: DataFrame, table_path: str) -> None:
+    """Append a batch's readings, numbered from 1, after the rows that the
+    stream has written and those that were stored when it started."""
+    rows = rows.join(before.select("device_id", "written"), "device_id", "left").join(offsets, "device_id", "left")
+    idx = F.col("idx") + F.coalesce("written", F.lit(0)) + F.coalesce("_offset", F.lit(0))
+    rows = rows.withColumn("idx", idx).select(*schemas.READING_COLUMNS)
+    append_new_rows(rows, table_path, ["device_id", "idx", "reading_date"], "reading_date")
 
-def _state_time() -> F.Column:
-    return F.timestamp_micros(F.floor(F.col("state_ns") / 1000)).cast("timestamp_ntz")
 
+def _start(log: DataFrame, table_path: str, checkpoint: str, trigger: dict | None,
+           apply: Callable[[DataFrame, int, str, DataFrame], None]) -> StreamingQuery:
+    """Run ``apply`` on every micro-batch, with its id, the folder for state and
+    the greatest ``idx`` that each device had stored when the stream first
+    started. Both are kept beside the checkpoint."""
+    root = checkpoint.rstrip("/")
+    offsets = ingest.recorded_offsets(log.sparkSession, table_path, f"{root}-idx-offsets")
 
-def _nan_null(c: str) -> F.Column:
-    return F.when(~F.isnan(c), F.col(c))
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            apply(batch, batch_id, f"{root}-state", offsets)
+        finally:
+            batch.unpersist()
 
+    return (log.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
-def _readings_from_events(
-    events: DataFrame, time_col: F.Column, is_run: F.Column, offsets: DataFrame
-) -> DataFrame:
-    rows = events.filter(F.col("kind") == "row").join(offsets, "device_id", "left")
-    idx = (F.col("idx") + F.coalesce(F.col("_offset"), F.lit(0))).alias("idx")
-    return rows.select(
-        "device_id", idx, is_run.alias("is_run"), "sysfan", "wpump", "led",
-        _nan_null("humidity").alias("humidity"), _nan_null("temperature").alias("temperature"),
-        "ground1", "ground2", time_col.alias("created_at"), time_col.alias("updated_at"),
-        F.lit(None).cast("timestamp_ntz").alias("deleted_at"), F.to_date(time_col).alias("reading_date"),
-    )
 
+# Frame logs.
 
-def _stream_offsets(spark, table_path: str, checkpoint: str) -> DataFrame:
-    """Per-device ``idx`` offsets fixed when the stream first starts (the
-    greatest ``idx`` stored then), kept beside the checkpoint so restarts
-    continue the same numbering."""
-    return recorded_offsets(spark, table_path, f"{checkpoint.rstrip('/')}-idx-offsets")
+#: ``highest`` is the greatest ``seq`` so far, ``landed_at`` the last landing and
+#: ``highest_before`` the greatest ``seq`` that landed before that.
+FRAME_STATE = (f"device_id string, {_VALUES}, _line_time timestamp_ntz, written bigint, "
+               "landed_at timestamp_ntz, highest bigint, highest_before bigint")
+
+
+def landings(lines: DataFrame, before: DataFrame) -> DataFrame:
+    """Per device and time of landing: the greatest ``seq`` that landed then
+    (``highest``) and strictly earlier (``highest_before``, null if none)."""
+    at = F.col("landed_at")
+    seen = (lines.select("device_id", "landed_at", F.col("seq").alias("highest"))
+            .union(before.select("device_id", "landed_at", "highest"))
+            .union(before.where("highest_before is not null").select(
+                "device_id", F.timestamp_add("MICROSECOND", F.lit(-1), at), "highest_before")))
+    hour = F.floor(wall_micros(at) / 3_600_000_000)
+    seen = seen.groupBy("device_id", hour.alias("hour"), "landed_at").agg(F.max("highest").alias("highest"))
+    earlier = Window.unboundedPreceding, -1
+    hours = seen.groupBy("device_id", "hour").agg(F.max("highest").alias("top")).select(
+        "device_id", "hour", F.max("top").over(Window.partitionBy("device_id").orderBy("hour").rowsBetween(*earlier)).alias("top"))
+    within = F.max("highest").over(Window.partitionBy("device_id", "hour").orderBy("landed_at").rowsBetween(*earlier))
+    return (seen.withColumn("within", within).join(hours, ["device_id", "hour"])
+            .select("device_id", "landed_at", "highest", F.greatest("within", "top").alias("highest_before")))
 
 
 def start_stream_ingest_frames(
@@ -299,120 +93,90 @@ def start_stream_ingest_frames(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Ingest frame lines continuously into a readings table partitioned by
-    ``reading_date``, quarantining bad and late lines."""
+    ``reading_date``, quarantining bad and late lines.
 
-    offsets = _stream_offsets(frame_log.sparkSession, table_path, checkpoint)
+    A copy of a line already seen is dropped. A line is late when a line of the
+    device with a greater ``seq`` landed strictly earlier, and changes nothing.
+    """
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        rows = _readings_from_events(batch, _state_time(), F.lit(True), offsets)
-        append_new_rows(rows.select(*schemas.READING_COLUMNS), table_path, ["device_id", "idx", "reading_date"], "reading_date")
-        rejects = batch.filter(F.col("kind") == "reject").select(
-            "device_id", "seq", "received_at", "line", "reason", F.col("detail").alias("bad_item"))
-        append_batch(rejects, rejects_path, batch_id, ["device_id", "seq"])
-        batch.unpersist()
-
-    return (
-        frame_events(frame_log, devices)
-        .writeStream.outputMode("append")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    def apply(batch: DataFrame, batch_id: int, root: str, offsets: DataFrame) -> None:
+        spark = batch.sparkSession
+        before = load_state(spark, f"{root}/devices", batch_id, FRAME_STATE)
+        seen = load_state(spark, f"{root}/seen", batch_id, "device_id string, start bigint, end bigint")
+        landed = landings(batch, before).persist(StorageLevel.MEMORY_AND_DISK)
+        lines = fr.first_deliveries(batch.withColumn(_BUCKET, position_bucket(F.col("seq"))), (_BUCKET,))
+        lines = (outside_ranges(lines, seen).join(landed.drop("highest"), ["device_id", "landed_at"])
+                 .withColumn("_late", F.coalesce(F.col("seq") < F.col("highest_before"), F.lit(False))))
+        lines = fr.localize_times(lines, devices).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = fr.with_items(lines.where("not _late").repartition("device_id", _BUCKET)).persist(StorageLevel.MEMORY_AND_DISK)
+        seeds = before.select("device_id", *_place_of_seeds(), F.col("_line_time").alias("received_at"), F.lit(False).alias("ok"), *fr.FIELD_COLUMNS, "_line_time")
+        states = ingest.frame_states(parsed, seeds).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _append_rows(ingest.frame_rows(states), before, offsets, table_path)
+            late = lines.where("_late").select(
+                "device_id", "seq", "received_at", "line", F.lit("late").alias("reason"), F.lit(None).cast("string").alias("bad_item"))
+            append_batch(ingest.frame_rejects(parsed).unionByName(late), rejects_path, batch_id, ["device_id", "seq"])
+
+            kept = [*fr.FIELD_COLUMNS, "_line_time"]
+            last = states.groupBy("device_id").agg(F.max_by(F.struct(*kept), "seq").alias("last"), F.coalesce(F.max("idx"), F.lit(0)).alias("new"))
+            order = landed.groupBy("device_id").agg(
+                F.max("landed_at").alias("landed_at"), F.max("highest").alias("highest"), F.max_by("highest_before", "landed_at").alias("highest_before"))
+            after = last.join(order, "device_id").join(before.select("device_id", "written"), "device_id", "left")
+            ranges = seen.union(lines.select("device_id", "seq", "seq"))
+            save_state(merged_ranges(ranges), f"{root}/seen", batch_id)
+            save_state(after.select(
+                "device_id", "last.*", (F.coalesce("written", F.lit(0)) + F.col("new")).alias("written"), "landed_at", "highest", "highest_before"),
+                f"{root}/devices", batch_id)
+        finally:
+            for df in (states, parsed, lines, landed):
+                df.unpersist()
+
+    return _start(frame_log, table_path, checkpoint, trigger, apply)
 
 
 # Legacy field logs.
 
-FIELD_STATE = T.StructType(
-    [
-        *VALUE_FIELDS,
-        T.StructField("last_written_ns", T.LongType()),
-        T.StructField("last_seq", T.LongType()),
-        T.StructField("next_idx", T.LongType()),
-    ]
-)
-
-
-def _field_step(seconds: float, started_at=None):
-    gap = int(round(seconds * 1_000_000_000))
-    start_ns = None if started_at is None else int(pd.Timestamp(started_at).value)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        device = key[0]
-        if state.exists:
-            st = dict(zip(FIELD_STATE.names, state.get))
-        else:
-            st = {**{c: None for c in VALUES}, "last_written_ns": start_ns, "last_seq": None, "next_idx": 1}
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="mergesort")
-        out: list[dict] = []
-        for r in pdf.to_dict("records"):
-            s = int(r["seq"])
-            if st["last_seq"] is not None and s <= st["last_seq"]:
-                continue
-            st["last_seq"] = s
-            if not r["ok"]:
-                out.append(_event(device, "reject", r, reason="bad_value", detail=_none(r["field"])))
-                continue
-            if r["field"] is not None:
-                v = float("nan") if r["_nan_value"] else float(r["value"])
-                if r["field"] in _BOOL_VALUES:
-                    v = v == 1.0
-                st[r["field"]] = _typed_value(r["field"], v)
-            if r["blank"]:
-                continue
-            t = _ns(r["received_at"])
-            if st["last_written_ns"] is None or t >= st["last_written_ns"] + gap:
-                st["last_written_ns"] = t
-                out.append(_event(device, "row", r, idx=st["next_idx"], state_ns=t,
-                                  values={c: st[c] for c in VALUES}))
-                st["next_idx"] += 1
-        state.update(tuple(st[n] for n in FIELD_STATE.names))
-        if out:
-            yield _events_frame(out)
-
-    return step
-
-
-def field_events(field_log: DataFrame, seconds: float = 1.0, started_at=None) -> DataFrame:
-    """Per-device stateful snapshots of legacy lines in ``seq`` order.
-
-    A line whose ``seq`` is not above the device's last applied one is a
-    copy and is dropped. Emits ``kind = 'row'`` snapshots (at most one per
-    ``seconds``; with ``started_at`` the clock starts there) and
-    ``kind = 'reject'`` lines with a bad value.
-    """
-    classified = fl.classify_lines(field_log).select(
-        "device_id", "seq", "received_at", "line", "field", "value", "ok", "blank",
-        F.isnan("value").alias("_nan_value"))
-    return classified.groupBy("device_id").applyInPandasWithState(
-        _field_step(seconds, started_at), EVENT_SCHEMA, FIELD_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+FIELD_STATE = f"device_id string, {_VALUES}, written_at timestamp_ntz, last_seq bigint, written bigint"
 
 
 def start_stream_field_snapshots(
     field_log: DataFrame, table_path: str, rejects_path: str, checkpoint: str, seconds: float = 1.0,
     trigger: dict | None = None, started_at=None,
 ) -> StreamingQuery:
-    """Emit legacy snapshots continuously into a readings table."""
+    """Emit legacy snapshots continuously into a readings table, at most one per
+    ``seconds`` and device; with ``started_at`` the clock starts there.
 
-    offsets = _stream_offsets(field_log.sparkSession, table_path, checkpoint)
+    A line whose ``seq`` is not above the device's greatest of earlier batches is
+    a copy and is dropped; lines with a bad value are quarantined.
+    """
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        t = fr.whole_seconds(F.col("received_at"))
-        rows = _readings_from_events(batch, t, F.col("is_run"), offsets)
-        append_new_rows(rows.select(*schemas.READING_COLUMNS), table_path, ["device_id", "idx", "reading_date"], "reading_date")
-        rejects = batch.filter(F.col("kind") == "reject").select(
-            "device_id", "seq", "received_at", "line", F.col("detail").alias("field"), "reason")
-        append_batch(rejects, rejects_path, batch_id, ["device_id", "seq"])
-        batch.unpersist()
-
-    return (
-        field_events(field_log, seconds, started_at)
-        .writeStream.outputMode("append")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    def apply(batch: DataFrame, batch_id: int, root: str, offsets: DataFrame) -> None:
+        known = load_state(batch.sparkSession, root, batch_id, FIELD_STATE)
+        new = batch.select("device_id").distinct().join(known, "device_id", "left_anti")
+        before = known.unionByName(new.select("device_id", F.lit(started_at).cast("timestamp_ntz").alias("written_at")), allowMissingColumns=True)
+        fresh = batch.join(known.select("device_id", "last_seq"), "device_id", "left").where("last_seq is null or seq > last_seq")
+        lines = ingest.first_field_lines(fresh.drop("last_seq")).persist(StorageLevel.MEMORY_AND_DISK)
+        # The last written row starts a device's chain of rows; without one, the
+        # device's first row does.
+        seeds = before.select("device_id", *_place_of_seeds(), F.col("written_at").alias("received_at"), F.col("written_at").isNull().alias("blank"), *fr.FIELD_COLUMNS)
+        states = ingest.field_states(lines, seeds).persist(StorageLevel.MEMORY_AND_DISK)
+        kept = min_gap_keep(states.where("not blank").drop("blank"), ["device_id"], ["seq"], "received_at", seconds, F.col(_BUCKET), numbered="idx")
+        chained = before.select("device_id", F.col("written_at").isNotNull().cast("int").alias("_seeded"))
+        kept = kept.join(chained, "device_id").withColumn("idx", F.col("idx") - F.col("_seeded")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _append_rows(ingest.snapshot_rows(kept.where(F.col("seq") > SEED)), before, offsets, table_path)
+            append_batch(ingest.field_rejects(lines), rejects_path, batch_id, ["device_id", "seq"])
+
+            last = states.groupBy("device_id").agg(F.max_by(F.struct(*fr.FIELD_COLUMNS), "seq").alias("last"))
+            written = kept.groupBy("device_id").agg(F.max_by("received_at", "seq").alias("written_at"), F.max("idx").alias("new"))
+            read = lines.groupBy("device_id").agg(F.max("seq").alias("read"))
+            after = (last.join(written, "device_id", "left").join(read, "device_id", "left")
+                     .join(before.select("device_id", "last_seq", "written"), "device_id", "left"))
+            save_state(after.select(
+                "device_id", "last.*", "written_at", F.greatest("read", "last_seq").alias("last_seq"),
+                (F.coalesce("written", F.lit(0)) + F.coalesce("new", F.lit(0))).alias("written")), root, batch_id)
+        finally:
+            for df in (kept, states, lines):
+                df.unpersist()
+
+    return _start(field_log, table_path, checkpoint, trigger, apply)

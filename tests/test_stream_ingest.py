@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from glasshouse import schemas
+from glasshouse.operators.carry import position_bucket
 from glasshouse.plans import streams
 from glasshouse.sources.tables import new_scratch_dir, read_path, read_table
 from glasshouse.streaming.ingest import start_stream_field_snapshots, start_stream_ingest_frames
 from glasshouse.streaming.io import run_until_caught_up
+from glasshouse.streaming.state import merged_ranges, outside_ranges
 from tests import brute
 from tests.compare import normalize, spark_rows
 
@@ -84,17 +88,27 @@ def test_field_stream_across_restart(spark, odd):
     assert normalize(spark_rows(got)) == normalize(expected)
 
 
-def test_gap_ranges():
-    from glasshouse.streaming.ingest import _Gaps
-
-    g = _Gaps("")
-    g.add(5, 9)
-    g.add(1, 2)
-    assert (g.find(1), g.find(3), g.find(7)) == (0, -1, 1)
-    g.remove(1, 7)
-    assert g.dump() == "1:2,5:6,8:9"
-    g.remove(g.find(5), 5)
-    assert _Gaps(g.dump()).dump() == "1:2,6:6,8:9"
+def test_ranges_of_seen_numbers(spark):
+    ranges = spark.createDataFrame([("a", 5, 9), ("a", 1, 2), ("a", 3, 3), ("a", 70_000, 70_000), ("b", 6, 6)], "device_id string, start long, end long")
+    merged = merged_ranges(ranges)
+    assert sorted(map(tuple, merged.collect())) == [("a", 1, 3), ("a", 5, 9), ("a", 70_000, 70_000), ("b", 6, 6)]
+    rows = spark.createDataFrame([(d, s) for d in "ab" for s in (0, 3, 4, 5, 9, 10, 69_999, 70_000, 200_000)], "device_id string, seq long")
+    new = outside_ranges(rows.withColumn("_bucket", position_bucket(F.col("seq"))), merged)
+    assert sorted((r.device_id, r.seq) for r in new.collect()) == [
+        *(("a", s) for s in (0, 4, 10, 69_999, 200_000)), *(("b", s) for s in (0, 3, 4, 5, 9, 10, 69_999, 70_000, 200_000))]
+
+
+def test_far_off_years(spark):
+    """Lines received before 1989 and in 2300, on a collector clock in UTC."""
+    work = new_scratch_dir(spark, "far-years")
+    times = [dt.datetime(1988, 7, 1), dt.datetime(2300, 1, 1)]
+    line = "IsRun: 1, SYSFAN: 0, WPUMP: 0, LED: 0, Humidity: 50.00 %, Temperature: 20.00 *C, Ground1: 1, Ground2: 2"
+    spark.createDataFrame([("n", i, t, line, t) for i, t in enumerate(times)], schemas.FRAME_LOG).write.parquet(f"{work}/in")
+    devices = spark.createDataFrame([("n", "utc")], "device_id string, log_clock string")
+    stream = spark.readStream.schema(schemas.FRAME_LOG).parquet(f"{work}/in")
+    run_until_caught_up(lambda: start_stream_ingest_frames(stream, devices, f"{work}/t", f"{work}/r", f"{work}/cp"))
+    got = read_path(spark, f"{work}/t", "readings").orderBy("idx").collect()
+    assert [r.created_at for r in got] == [t + dt.timedelta(hours=9) for t in times]
 
 
 def test_stream_continues_stored_numbering(spark, sf0001):
