@@ -39,8 +39,10 @@ def _append_rows(rows: DataFrame, before: DataFrame, offsets: DataFrame, table_p
     stream has written and those that were stored when it started."""
     rows = rows.join(before.select("device_id", "written"), "device_id", "left").join(offsets, "device_id", "left")
     idx = F.col("idx") + F.coalesce("written", F.lit(0)) + F.coalesce("_offset", F.lit(0))
-    rows = rows.withColumn("idx", idx).select(*schemas.READING_COLUMNS)
+    rows = rows.withColumn("idx", idx).select(*schemas.READING_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    ingest.record_greatest(rows, table_path, "stream")
     append_new_rows(rows, table_path, ["device_id", "idx", "reading_date"], "reading_date")
+    rows.unpersist()
 
 
 def _start(log: DataFrame, table_path: str, checkpoint: str, trigger: dict | None,

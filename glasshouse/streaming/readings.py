@@ -4,20 +4,17 @@ minimum-gap thinning in arrival order."""
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from glasshouse.functions.calendar import from_wall_micros, wall_micros
 from glasshouse.operators import picks
+from glasshouse.operators.carry import position_bucket
 from glasshouse.operators.picks import MEASURES
+from glasshouse.operators.sampling import min_gap_keep
 from glasshouse.streaming.io import append_batch, append_new_rows
+from glasshouse.streaming.state import SEED, load_state, save_state
 
 _LATEST_PAYLOAD = [*MEASURES, "sysfan", "wpump", "led"]
 
@@ -131,52 +128,7 @@ def start_stream_hourly(
 
 # Minimum-gap thinning in arrival order.
 
-_GAP_STATE = T.StructType([T.StructField("last_kept_us", T.LongType()), T.StructField("last_idx", T.LongType())])
-_GAP_OUT = T.StructType(
-    [
-        T.StructField("device_id", T.StringType()),
-        T.StructField("idx", T.LongType()),
-        T.StructField("us", T.LongType()),
-    ]
-)
-
-
-def _gap_filter(gap_us: int, start_us: int | None = None):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last_t, last_idx = state.get if state.exists else (start_us, None)
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values("idx", kind="mergesort").drop_duplicates("idx")
-        if last_idx is not None:
-            pdf = pdf[pdf["idx"] > last_idx]
-        if pdf.empty:
-            return
-        new_last_idx = int(pdf["idx"].iloc[-1])
-        timed = pdf[pdf["timed"]]
-        keep = []
-        for i, t in enumerate(timed["us"].tolist()):
-            if last_t is None or t >= last_t + gap_us:
-                keep.append(i)
-                last_t = t
-        state.update((last_t, new_last_idx))
-        yield timed.iloc[keep][["device_id", "idx", "us"]]
-
-    return step
-
-
-def min_gap_updates(readings: DataFrame, seconds: float = 10.0, started_at=None) -> DataFrame:
-    """Readings kept by minimum-gap thinning in ``idx`` order per device,
-    with the last kept time and the last seen ``idx`` held as state, so a
-    copy re-delivered later is ignored and batch cuts change nothing. With
-    ``started_at`` (a datetime), the clock starts there: a device's first
-    reading is kept only once ``seconds`` have passed since that start."""
-    gap_us = int(round(seconds * 1_000_000))
-    start_us = None if started_at is None else (started_at - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
-    at = F.col("created_at")
-    timed = readings.select("device_id", "idx", at.isNotNull().alias("timed"), F.coalesce(wall_micros(at), F.lit(0)).alias("us"))
-    kept = timed.groupBy("device_id").applyInPandasWithState(
-        _gap_filter(gap_us, start_us), _GAP_OUT, _GAP_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return kept.select("device_id", "idx", from_wall_micros(F.col("us")).alias("created_at"))
+_GAP_STATE = "device_id string, kept_at timestamp_ntz, last_idx bigint"
 
 
 def start_stream_min_gap(
@@ -187,16 +139,34 @@ def start_stream_min_gap(
     trigger: dict | None = None,
     started_at=None,
 ) -> StreamingQuery:
-    """Append the readings kept by :func:`min_gap_updates` to ``dest``."""
+    """Append readings at least ``seconds`` after the last kept one to ``dest``,
+    per device in ``idx`` order.
+
+    The last kept time and the greatest ``idx`` of each device are a table
+    beside the checkpoint, so copies that come later are ignored and batch cuts
+    change nothing. With ``started_at`` (a datetime), the clock starts there: a
+    device's first reading is kept only once ``seconds`` have passed since then.
+    """
+    root = f"{checkpoint.rstrip('/')}-state"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, dest, batch_id, ["device_id", "idx"])
+        known = load_state(batch.sparkSession, root, batch_id, _GAP_STATE)
+        rows = (batch.groupBy("device_id", "idx").agg(F.min("created_at").alias("created_at"))
+                .join(known.select("device_id", "last_idx"), "device_id", "left")
+                .where("last_idx is null or idx > last_idx").drop("last_idx").persist(StorageLevel.MEMORY_AND_DISK))
+        new = rows.select("device_id").distinct().join(known, "device_id", "left_anti")
+        before = known.unionByName(new.select("device_id", F.lit(started_at).cast("timestamp_ntz").alias("kept_at")), allowMissingColumns=True)
+        # A device's last kept reading starts its chain.
+        seeds = before.select("device_id", F.lit(SEED).alias("idx"), F.col("kept_at").alias("created_at"))
+        kept = min_gap_keep(rows.unionByName(seeds).where("created_at is not null"), ["device_id"], ["idx"], "created_at", seconds,
+                            position_bucket(F.col("idx"))).persist(StorageLevel.MEMORY_AND_DISK)
+        append_batch(kept.where(F.col("idx") > SEED).select("device_id", "idx", "created_at"), dest, batch_id, ["device_id", "idx"])
+        last = kept.groupBy("device_id").agg(F.max_by("created_at", "idx").alias("kept_at"))
+        read = rows.groupBy("device_id").agg(F.max("idx").alias("read"))
+        after = before.drop("kept_at").join(last, "device_id", "left").join(read, "device_id", "left")
+        save_state(after.select("device_id", "kept_at", F.greatest("read", "last_idx").alias("last_idx")), root, batch_id)
+        kept.unpersist()
+        rows.unpersist()
 
-    return (
-        min_gap_updates(readings, seconds, started_at)
-        .writeStream.outputMode("append")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return (readings.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
