@@ -5,9 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from glasshouse.operators import gaps
+from glasshouse.operators import climate, gaps
 from glasshouse.operators import requests as req
-from glasshouse.operators import rules
+from glasshouse.operators import rules, runs
 from glasshouse.sources.tables import new_scratch_dir, read_table, snapshot_table, table_path
 
 
@@ -76,3 +76,13 @@ def run_out_of_range_readings(spark: SparkSession, tables: str) -> DataFrame:
     copied off memory cards."""
     cards = spark.read.parquet(table_path(tables, "card_readings"))
     return rules.out_of_range_daily([read_table(spark, tables, "readings"), cards])
+
+
+def run_irrigation_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Watering runs of every device, a silence of 30 minutes ending one."""
+    return runs.irrigation_runs(read_table(spark, tables, "readings"))
+
+
+def run_site_climate_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Climate and soil of every site and day over all its nodes."""
+    return climate.site_climate_daily(*[read_table(spark, tables, t) for t in ("readings", "legacy_readings", "devices")])
