@@ -2,7 +2,7 @@
 
 A login payload is one JSON object with the keys ``id``, ``email``,
 ``verified_email``, ``name``, ``given_name``, ``family_name``, ``picture``
-and ``locale``. Payloads are decoded once into Spark's ``VARIANT`` type,
+and ``locale``. Their values are decoded into Spark's ``VARIANT`` type,
 which keeps JSON types, so a missing key (SQL null), an explicit JSON null
 and a value of the wrong type can all be told apart with column
 expressions.
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from glasshouse.operators.runs import running_sum, with_previous
+from glasshouse.operators.sampling import range_buckets
 from glasshouse.schemas import PROFILE_COLUMNS
 
 TEXT_FIELDS = ("id", "email", "name", "given_name", "family_name", "picture", "locale")
@@ -20,28 +22,27 @@ REQUIRED_KEYS = ("id", "email", "verified_email", "name", "given_name", "family_
 NON_NULL_KEYS = ("id", "email", "verified_email", "name", "given_name", "family_name")
 
 
-def _member(v: Column, key: str) -> Column:
-    """The JSON value under ``key`` (SQL null when the key is absent)."""
-    return F.try_variant_get(v, f"$.{key}", "variant")
+_PAYLOAD = f"array<struct<{', '.join(f'{k} variant' for k in PROFILE_COLUMNS)}, _end string>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _typed(v: Column, key: str, json_type: str, spark_type: str) -> Column:
-    m = _member(v, key)
-    return F.when(F.schema_of_variant(m) == json_type, F.try_variant_get(m, "$", spark_type))
+    return F.when(F.schema_of_variant(v[key]) == json_type, F.try_variant_get(v[key], "$", spark_type))
 
 
 def decode(payload: Column) -> Column:
-    """Payload as a VARIANT when it is a JSON object, else null.
-
-    The parser stops at the end of the first value. Whether more text follows
-    shows when the payload is put inside an array and inside an object: what
-    comes after it there is only reached if the payload is one whole value.
+    """The payload's eight keys as a struct of VARIANTs when it is a JSON
+    object, else null. An absent key is null, a JSON null is a VARIANT; of a
+    repeated key the last value counts. Other keys are checked for JSON syntax
+    only. A value that itself repeats a key counts as absent.
+
+    The parser ignores text after the first value. The payload is therefore put
+    in an array before an element that holds the payload's digest, which no
+    payload can contain: it is one whole value if that element comes second.
     """
-    v = F.try_parse_json(payload)
-    in_array = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(",0]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit(',"e":0}')))
-    whole = (F.try_variant_get(in_array, "$[1]", "int") == 0) & (F.try_variant_get(in_object, "$.e", "int") == 0)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT") & whole, v)
+    digest = F.sha2(payload, 256)
+    values = F.from_json(F.concat(F.lit("["), payload, F.lit(',{"_end":"'), digest, F.lit('"}]')), _PAYLOAD, _STRICT_JSON)
+    return F.when((F.size(values) == 2) & (values[1]["_end"] == digest), values[0])
 
 
 def profile_fields(v: Column) -> list[Column]:
@@ -55,7 +56,7 @@ def profile_fields(v: Column) -> list[Column]:
         else:
             value = _typed(v, name, "STRING", "string")
             if name == "family_name":
-                value = F.when(v.isNotNull() & _member(v, name).isNull(), F.lit("")).otherwise(value)
+                value = F.when(v.isNotNull() & v[name].isNull(), F.lit("")).otherwise(value)
         out.append(value.alias(name))
     return out
 
@@ -73,11 +74,11 @@ def validate_profile_events(events: DataFrame) -> DataFrame:
     ``null_value`` (id, email, verified_email or a name field null)."""
     v = F.col("_v")
     missing = F.filter(
-        F.array(*[F.when(_member(v, k).isNull(), F.lit(k)) for k in REQUIRED_KEYS]), lambda k: k.isNotNull()
+        F.array(*[F.when(v[k].isNull(), F.lit(k)) for k in REQUIRED_KEYS]), lambda k: k.isNotNull()
     )
     any_null = F.lit(False)
     for k in NON_NULL_KEYS:
-        any_null = any_null | F.is_variant_null(_member(v, k))
+        any_null = any_null | F.is_variant_null(v[k])
     reason = (
         F.when(v.isNull(), "not_json")
         .when(F.size("_missing") > 0, "missing_key")
@@ -96,22 +97,25 @@ def validate_profile_events(events: DataFrame) -> DataFrame:
     )
 
 
+def valid_logins(events: DataFrame) -> DataFrame:
+    """``received_at``, ``event_id`` and the eight fields of valid events, whose
+    payload is a JSON object with a non-empty string as id."""
+    parsed = events.withColumn("_v", decode(F.col("payload"))).select(
+        "received_at", "event_id", *profile_fields(F.col("_v"))
+    )
+    return parsed.filter(F.col("id") != "")
+
+
 def latest_valid_logins(events: DataFrame) -> DataFrame:
-    """Per id, the fields of the valid event with the greatest
-    ``(received_at, event_id)``. An event is valid when its payload is a
-    JSON object whose id is a non-empty string.
+    """Per id, the valid event with the greatest ``(received_at, event_id)``.
 
     The pick is a partially aggregated ``max`` of a struct, so an account
     that logs in very often contributes one candidate per task, not all of
     its events to one task.
     """
-    parsed = events.withColumn("_v", decode(F.col("payload"))).select(
-        "received_at", "event_id", *profile_fields(F.col("_v"))
-    )
-    valid = parsed.filter(F.col("id").isNotNull() & (F.col("id") != ""))
     others = [c for c in PROFILE_COLUMNS if c != "id"]
     pick = F.max(F.struct("received_at", "event_id", *others)).alias("_w")
-    return valid.groupBy("id").agg(pick).select("id", *[F.col(f"_w.{c}").alias(c) for c in others])
+    return valid_logins(events).groupBy("id").agg(pick).select("id", "_w.*")
 
 
 def invalid_logins(events: DataFrame) -> DataFrame:
@@ -130,3 +134,32 @@ def upsert_profiles(current: DataFrame, events: DataFrame) -> DataFrame:
     winners = latest_valid_logins(events).select(*PROFILE_COLUMNS)
     kept = current.select(*PROFILE_COLUMNS).join(winners.select("id"), "id", "left_anti")
     return kept.unionByName(winners)
+
+
+def profile_history(events: DataFrame) -> DataFrame:
+    """Every version of each profile with the period in which it applied.
+
+    Valid logins are taken per id by ``(received_at, event_id)``; one starts a
+    version if any field differs from the login before it, nulls being equal to
+    each other and different from ``''``. ``valid_to`` is the start of the next
+    version, null for the last, which equals the profile's row after
+    :func:`upsert_profiles`. ``login_count`` counts the version's logins.
+
+    Logins are cut into range buckets; a bucket learns the login before it and
+    the number of earlier versions from small summaries. An account with very
+    many logins or versions therefore uses many tasks.
+    """
+    order = ["received_at", "event_id"]
+    others = [c for c in PROFILE_COLUMNS if c != "id"]
+    rows = range_buckets(valid_logins(events), ["id"], order)
+    rows = with_previous(rows, ["id"], "_bucket", order, others, "_before")
+    starts = F.when(F.col("_before").eqNullSafe(F.struct(*others)), 0).otherwise(1)
+    rows = running_sum(rows.withColumn("_starts", starts).drop("_before"), ["id"], "_bucket", order, "_starts", "version")
+    versions = rows.groupBy("id", "version").agg(
+        *[F.any_value(c).alias(c) for c in others], F.min("received_at").alias("valid_from"), F.count("*").alias("login_count"))
+    # A version also tells the one before it when that one ended.
+    own = F.struct(F.col("version"), F.struct(*others, "valid_from", "login_count").alias("_own"), F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+    ended = F.struct((F.col("version") - 1).alias("version"), F.lit(None).alias("_own"), F.col("valid_from").alias("valid_to"))
+    return (versions.select("id", F.inline(F.array(own, ended))).where("version > 0")
+            .groupBy("id", "version").agg(F.max("_own").alias("_own"), F.max("valid_to").alias("valid_to"))
+            .select("id", F.col("version").cast("int").alias("version"), *[f"_own.{c}" for c in (*others, "valid_from")], "valid_to", "_own.login_count"))

@@ -30,6 +30,16 @@ def with_previous(rows: DataFrame, keys: Sequence[str], bucket: str, order: Sequ
             .withColumn(name, F.coalesce(name, "_carry")).drop("_carry"))
 
 
+def running_sum(rows: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str], col: str, name: str) -> DataFrame:
+    """Replace ``col`` by ``name``, its sum over the key's rows up to this one."""
+    within = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = rows.groupBy(*keys, bucket).agg(F.sum(col).alias("_sum")).select(
+        *keys, bucket, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carry"))
+    return (rows.withColumn(name, F.sum(col).over(within)).join(carry, [*keys, bucket])
+            .withColumn(name, F.col(name) + F.col("_carry")).drop(col, "_carry"))
+
+
 def irrigation_runs(readings: DataFrame, most_minutes: int = 30) -> DataFrame:
     """Every watering run of each device, with the soil at its start and end.
 

@@ -38,3 +38,8 @@ def run_parse_profile_events(spark: SparkSession, tables: str) -> DataFrame:
 def run_validate_profile_events(spark: SparkSession, tables: str) -> DataFrame:
     """Every login payload checked strictly, with reasons."""
     return pr.validate_profile_events(read_table(spark, tables, "profile_events"))
+
+
+def run_profile_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of each profile that the login payloads tell."""
+    return pr.profile_history(read_table(spark, tables, "profile_events"))

@@ -18,16 +18,6 @@ from glasshouse.schemas import PROFILE_COLUMNS
 from glasshouse.streaming.io import append_batch
 
 
-def _batch_winners(events: DataFrame) -> DataFrame:
-    parsed = events.withColumn("_v", pr.decode(F.col("payload"))).select(
-        "received_at", "event_id", *pr.profile_fields(F.col("_v"))
-    )
-    valid = parsed.filter(F.col("id").isNotNull() & (F.col("id") != ""))
-    others = [c for c in PROFILE_COLUMNS if c != "id"]
-    pick = F.max(F.struct("received_at", "event_id", *others)).alias("_w")
-    return valid.groupBy("id").agg(pick).select("id", "_w.received_at", "_w.event_id", *[f"_w.{c}" for c in others])
-
-
 def start_stream_upsert_profiles(
     events: DataFrame, winners_path: str, rejects_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -35,7 +25,7 @@ def start_stream_upsert_profiles(
     and quarantine invalid events; :func:`current_profiles` applies them."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        append_batch(_batch_winners(batch), winners_path, batch_id, ["id"])
+        append_batch(pr.latest_valid_logins(batch), winners_path, batch_id, ["id"])
         append_batch(pr.invalid_logins(batch), rejects_path, batch_id, ["event_id"])
 
     return (

@@ -268,6 +268,27 @@ def upsert(profiles, events):
     return list(table.values())
 
 
+def history(events):
+    """Profile versions from (event_id, received_at, payload), as 12-tuples."""
+    logins = {}
+    for event_id, received_at, payload in events:
+        _, fields = lenient_profile(payload)
+        if fields[0]:
+            logins.setdefault(fields[0], []).append((received_at, event_id, fields))
+    out = []
+    for pid, seen in logins.items():
+        versions = []
+        for at, _, fields in sorted(seen, key=lambda e: e[:2]):
+            if versions and versions[-1][0] == fields:
+                versions[-1][3] += 1
+                continue
+            if versions:
+                versions[-1][2] = at
+            versions.append([fields, at, None, 1])
+        out += [(pid, n, *fields[1:], *rest) for n, (fields, *rest) in enumerate(versions, 1)]
+    return out
+
+
 def late_frames(frame_rows):
     """(device_id, seq) of first landings that are late: a line of the same
     device with a greater seq landed strictly earlier."""
