@@ -3,9 +3,12 @@ completeness filters and request validation."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from glasshouse.operators import climate, gaps
+from glasshouse.operators.forecast import soil_forecast
 from glasshouse.operators import requests as req
 from glasshouse.operators import rules, runs
 from glasshouse.sources.tables import new_scratch_dir, read_table, snapshot_table, table_path
@@ -86,3 +89,8 @@ def run_irrigation_runs(spark: SparkSession, tables: str) -> DataFrame:
 def run_site_climate_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Climate and soil of every site and day over all its nodes."""
     return climate.site_climate_daily(*[read_table(spark, tables, t) for t in ("readings", "legacy_readings", "devices")])
+
+
+def run_soil_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Soil of every sensor forecast for the week from 2024-06-24, next to what was measured."""
+    return soil_forecast(read_table(spark, tables, "readings"), dt.date(2024, 6, 24))
