@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from glasshouse.operators import climate, gaps
+from glasshouse.operators.fan_trial import fan_threshold_trial
 from glasshouse.operators.forecast import soil_forecast
 from glasshouse.operators import requests as req
 from glasshouse.operators import rules, runs
@@ -94,3 +95,8 @@ def run_site_climate_daily(spark: SparkSession, tables: str) -> DataFrame:
 def run_soil_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Soil of every sensor forecast for the week from 2024-06-24, next to what was measured."""
     return soil_forecast(read_table(spark, tables, "readings"), dt.date(2024, 6, 24))
+
+
+def run_fan_threshold_trial(spark: SparkSession, tables: str) -> DataFrame:
+    """Every device's fan replayed under 24 settings."""
+    return fan_threshold_trial(read_table(spark, tables, "readings"))
