@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from glasshouse.functions import calendar as cal
 from glasshouse.operators import picks
+from glasshouse.operators.carry import position_bucket
 from glasshouse.operators.requests import resolve_requests
 from glasshouse.operators.picks import DEVICE, MEASURES
 from glasshouse.plans.periods import month_period, parse_day, week_period
@@ -352,6 +353,7 @@ def run_newest_n_readings(spark: SparkSession, tables: str, n: int = 100) -> Dat
 # Bulk answers to a table of report requests.
 
 FAN_OUT_SALTS = 64
+FAN_OUT_PARTS = 1024
 
 
 def _every_device(requests: DataFrame, devices: DataFrame, salts: int = FAN_OUT_SALTS) -> DataFrame:
@@ -376,24 +378,24 @@ _ANSWER_COLUMNS = [
 ]
 
 
-def answer_requests(requests: DataFrame, readings: DataFrame, prune_partitions: bool = False) -> DataFrame:
-    """Rows of every valid request's report, for its device or every device.
+def report_rows(valid: DataFrame, readings: DataFrame, prune_partitions: bool = False) -> DataFrame:
+    """Rows of every report that some resolved request asks for, each report
+    once however many requests ask for it.
 
-    ``latest`` gives one row as :func:`picks.latest_by_time`, ``first100``
-    the rows of :func:`picks.top_n_by_idx`, ``hourly`` 24 slots, ``week`` 7
-    days and ``month`` the month's length in days from its first Monday.
-    ``slot`` numbers the rows of one report from 0.
+    A report is named by ``kind_norm``, ``period_start``, ``device_id`` and
+    ``_every``, which tells reports over every device from those for a named
+    device.
 
-    Hourly, weekly and monthly requests share one slot spine and one
+    Hourly, weekly and monthly reports share one slot spine and one
     aggregate: readings are semi-joined to the days some request asks for,
     and a single grouping-sets aggregate picks both each hour's and each
     day's first reading. With ``prune_partitions`` the semi-join is on
     ``reading_date`` too, so only the requested partitions are read.
     """
-    valid = resolve_requests(requests).filter("ok").drop("ok", "reject_reason")
-    devices = device_list(readings)
-    scoped = valid.filter(F.col("device_id").isNotNull()).unionByName(
-        _every_device(valid.filter(F.col("device_id").isNull()).drop("device_id"), devices)
+    asked = valid.select("device_id", "kind_norm", "period_start", "period_days").distinct()
+    scoped = asked.filter(F.col("device_id").isNotNull()).withColumn("_every", F.lit(False)).unionByName(
+        _every_device(asked.filter(F.col("device_id").isNull()).drop("device_id"), device_list(readings))
+        .withColumn("_every", F.lit(True))
     )
     none_int = F.lit(None).cast("int")
 
@@ -414,22 +416,21 @@ def answer_requests(requests: DataFrame, readings: DataFrame, prune_partitions:
     )
     per_device = (
         scoped.filter(F.col("kind_norm").isin("latest", "first100"))
-        .select("request_id", "device_id", "kind_norm")
+        .select("device_id", "kind_norm", "period_start", "_every")
         .join(latest.unionByName(first), ["device_id", "kind_norm"])
-        .drop("kind_norm")
     )
 
     hourly = F.col("kind_norm") == "hourly"
     spine = (
         scoped.filter(F.col("kind_norm").isin("hourly", "week", "month"))
         .select(
-            "request_id", "device_id", "kind_norm", "period_start",
+            "device_id", "kind_norm", "period_start", "_every",
             F.explode(
                 F.sequence(F.lit(0), F.when(hourly, F.lit(23)).otherwise(F.col("period_days") - 1))
             ).alias("slot"),
         )
         .select(
-            "request_id", "device_id", "kind_norm", "slot",
+            "device_id", "kind_norm", "period_start", "_every", "slot",
             F.when(hourly, F.col("period_start")).otherwise(F.date_add("period_start", F.col("slot"))).alias("day"),
             F.when(hourly, F.col("slot")).otherwise(F.lit(-1)).alias("hour"),
         )
@@ -457,7 +458,7 @@ def answer_requests(requests: DataFrame, readings: DataFrame, prune_partitions:
     slots = (
         spine.join(slot_picks, ["device_id", "day", "hour"], "left")
         .select(
-            "request_id", "device_id", "slot",
+            "device_id", "kind_norm", "period_start", "_every", "slot",
             *[F.col(f"_pick.{m}").alias(m) for m in MEASURES],
             F.when(hourly, F.col("_pick.created_at"))
             .otherwise(F.coalesce(F.col("_pick.created_at"), F.col("day").cast("timestamp_ntz")))
@@ -465,8 +466,49 @@ def answer_requests(requests: DataFrame, readings: DataFrame, prune_partitions:
             none_int.alias("sysfan"), none_int.alias("wpump"), none_int.alias("led"),
         )
     )
-    out = per_device.unionByName(slots)
-    return out.select(*[F.col(c).cast("int") if c == "slot" else F.col(c) for c in _ANSWER_COLUMNS])
+    return per_device.unionByName(slots).withColumn("slot", F.col("slot").cast("int"))
+
+
+def answer_requests(requests: DataFrame, readings: DataFrame, prune_partitions: bool = False) -> DataFrame:
+    """Rows of every valid request's report, for its device or every device.
+
+    ``latest`` gives one row as :func:`picks.latest_by_time`, ``first100``
+    the rows of :func:`picks.top_n_by_idx`, ``hourly`` 24 slots, ``week`` 7
+    days and ``month`` the month's length in days from its first Monday.
+    ``slot`` numbers the rows of one report from 0.
+
+    Each report is built once (:func:`report_rows`) and meets the requests for
+    it as lists of their ids, so a row for each request is made only at the
+    very end, where nothing is shuffled any more. The rows of a report over
+    every device are spread over ``FAN_OUT_PARTS`` keys.
+    """
+    valid = resolve_requests(requests).filter("ok").drop("ok", "reject_reason")
+    rows = report_rows(valid, readings, prune_partitions)
+    no_device, no_part = F.lit(""), F.lit(-1)
+    report = ["_device", "_part", "kind_norm", "_period"]
+    period = F.coalesce(F.unix_date("period_start"), F.lit(0)).alias("_period")
+
+    every = F.col("device_id").isNull()
+    parts = F.when(every, F.sequence(F.lit(0), F.lit(FAN_OUT_PARTS - 1))).otherwise(F.array(no_part))
+    no_ids = F.array_repeat(F.lit(None).cast("long"), F.count_if(F.col("request_id").isNull()).cast("int"))
+    askers = (
+        valid.groupBy("device_id", "kind_norm", period, position_bucket(F.col("request_id")).alias("_block"))
+        .agg(F.concat(F.collect_list("request_id"), no_ids).alias("_ids"))
+        .select(F.coalesce("device_id", no_device).alias("_device"), F.explode(parts).alias("_part"), "kind_norm", "_period", "_ids")
+    )
+    part = F.pmod(F.xxhash64("device_id", "slot"), F.lit(FAN_OUT_PARTS)).cast("int")
+    # As many tasks as set, however few bytes they read: each writes many rows.
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.withColumn("_device", F.when(F.col("_every"), no_device).otherwise(F.col("device_id")))
+        .withColumn("_part", F.when(F.col("_every"), part).otherwise(no_part))
+        .withColumn("_period", period)
+        .drop("_every", "period_start")
+        .repartition(tasks, *report)
+        .join(askers.repartition(tasks, *report).hint("merge"), report)
+        .withColumn("request_id", F.explode("_ids"))
+        .select(*_ANSWER_COLUMNS)
+    )
 
 
 def run_answer_report_requests(spark: SparkSession, tables: str) -> DataFrame:

@@ -104,3 +104,19 @@ def test_request_calendar_cases(spark):
     assert dates[:7] == [(1, None)] * 7
     assert [d for _, d in dates[7:]] == [
         "2024-12-30", "2024-12-31", "2025-01-01", "2025-01-02", "2025-01-03", "2025-01-04", "2025-01-05"]
+
+
+def test_equal_requests_share_one_report(spark):
+    """Forty requests for one day, over every device and for one device."""
+    day = dt.datetime(2024, 5, 6, 7, 30)
+    readings = spark.createDataFrame([(d, 1, True, True, False, True, 40.0, 20.0, 1, 2, day) for d in "ab"],
+        "device_id string, idx long, is_run boolean, sysfan boolean, wpump boolean, led boolean, humidity double, "
+        "temperature double, ground1 int, ground2 int, created_at timestamp_ntz")
+    requests = _requests(spark, [(i, kind, "a" if i % 2 else None, "2024-5-6", None, None, None)
+                                 for i in range(40) for kind in ("hourly", "latest")])
+    valid = req.resolve_requests(requests).filter("ok")
+    assert reports.report_rows(valid, readings).count() == 3 * (24 + 1)
+    rows = reports.answer_requests(requests, readings).collect()
+    assert len(rows) == (20 * 2 + 20) * (24 + 1)
+    assert {(r.request_id, r.device_id) for r in rows} == {(i, d) for i in range(40) for d in ("a" if i % 2 else "ab")}
+    assert {(r.slot, r.sysfan) for r in rows if r.created_at} == {(7, None), (0, 1)}
