@@ -171,6 +171,14 @@ def _fast_struct(texts: list[Column]) -> Column:
     )
 
 
+def with_form(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``_form``: 1 for a full frame, 2 for a single item, 3 for any other
+    line. Kept with persisted lines, it spares :func:`with_items` matching
+    the patterns once for each form."""
+    full, single = F.col(line_col).rlike(FULL_FRAME), F.col(line_col).rlike(SINGLE_ITEM)
+    return lines.withColumn("_form", F.when(full, 1).when(single, 2).when(F.col(line_col).isNotNull(), 3))
+
+
 def with_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse the item structure of every frame line.
 
@@ -194,8 +202,12 @@ def with_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
     full = _fast_struct([_number_of(F.try_element_at(pieces, F.lit(i + 1)), k) for i, k in enumerate(_KEYS)])
     key = F.replace(F.lower(F.trim(F.substring_index(line, ":", 1))), F.lit(" "), F.lit(""))
     single = _fast_struct([F.when(key == k, _number_of(line, k)) for k in _KEYS])
-    is_full = line.rlike(FULL_FRAME)
-    is_single = ~is_full & line.rlike(SINGLE_ITEM)
+    if "_form" in lines.columns:
+        is_full, is_single, is_other = (F.col("_form") == n for n in (1, 2, 3))
+    else:
+        is_full = line.rlike(FULL_FRAME)
+        is_single = ~is_full & line.rlike(SINGLE_ITEM)
+        is_other = ~is_full & ~line.rlike(SINGLE_ITEM)
     # Separate branches keep the fast paths inside whole-stage code
     # generation; the union keeps the input's partitioning.
     parsed = (
@@ -204,7 +216,8 @@ def with_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .withColumn("_gen", full)
         .drop("_pieces")
         .unionByName(lines.filter(is_single).withColumn("_gen", single))
-        .unionByName(lines.filter(~is_full & ~line.rlike(SINGLE_ITEM)).withColumn("_gen", general))
+        .unionByName(lines.filter(is_other).withColumn("_gen", general))
+        .drop("_form")
     )
     return parsed.withColumn("_first_bad", F.col("_gen.first_bad")).withColumn(
         "_format_bad", F.col("_gen.format_bad")

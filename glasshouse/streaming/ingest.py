@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from glasshouse import schemas
-from glasshouse.functions.calendar import wall_micros
 from glasshouse.operators import frames as fr
 from glasshouse.operators.carry import position_bucket
 from glasshouse.operators.sampling import min_gap_keep
 from glasshouse.plans import ingest
 from glasshouse.streaming.io import append_batch, append_new_rows
-from glasshouse.streaming.state import SEED, load_state, merged_ranges, outside_ranges, save_state
+from glasshouse.streaming.state import SEED, load_state, merged_ranges, outside_ranges, runs, save_state
 
 _BUCKET = "_bucket"
 _VALUES = ("is_run boolean, sysfan boolean, wpump boolean, led boolean, humidity double, temperature double, "
@@ -36,13 +35,13 @@ def _place_of_seeds() -> list[Column]:
 
 def _append_rows(rows: DataFrame, before: DataFrame, offsets: DataFrame, table_path: str) -> None:
     """Append a batch's readings, numbered from 1, after the rows that the
-    stream has written and those that were stored when it started."""
+    stream has written and those that were stored when it started. ``rows`` are
+    read several times, so they should come from persisted ones."""
     rows = rows.join(before.select("device_id", "written"), "device_id", "left").join(offsets, "device_id", "left")
     idx = F.col("idx") + F.coalesce("written", F.lit(0)) + F.coalesce("_offset", F.lit(0))
-    rows = rows.withColumn("idx", idx).select(*schemas.READING_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.withColumn("idx", idx).select(*schemas.READING_COLUMNS)
     ingest.record_greatest(rows, table_path, "stream")
     append_new_rows(rows, table_path, ["device_id", "idx", "reading_date"], "reading_date")
-    rows.unpersist()
 
 
 def _start(log: DataFrame, table_path: str, checkpoint: str, trigger: dict | None,
@@ -54,11 +53,7 @@ def _start(log: DataFrame, table_path: str, checkpoint: str, trigger: dict | Non
     offsets = ingest.recorded_offsets(log.sparkSession, table_path, f"{root}-idx-offsets")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            apply(batch, batch_id, f"{root}-state", offsets)
-        finally:
-            batch.unpersist()
+        apply(batch, batch_id, f"{root}-state", offsets)
 
     return (log.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
@@ -72,22 +67,37 @@ FRAME_STATE = (f"device_id string, {_VALUES}, _line_time timestamp_ntz, written
                "landed_at timestamp_ntz, highest bigint, highest_before bigint")
 
 
-def landings(lines: DataFrame, before: DataFrame) -> DataFrame:
-    """Per device and time of landing: the greatest ``seq`` that landed then
-    (``highest``) and strictly earlier (``highest_before``, null if none)."""
-    at = F.col("landed_at")
-    seen = (lines.select("device_id", "landed_at", F.col("seq").alias("highest"))
-            .union(before.select("device_id", "landed_at", "highest"))
-            .union(before.where("highest_before is not null").select(
-                "device_id", F.timestamp_add("MICROSECOND", F.lit(-1), at), "highest_before")))
-    hour = F.floor(wall_micros(at) / 3_600_000_000)
-    seen = seen.groupBy("device_id", hour.alias("hour"), "landed_at").agg(F.max("highest").alias("highest"))
-    earlier = Window.unboundedPreceding, -1
-    hours = seen.groupBy("device_id", "hour").agg(F.max("highest").alias("top")).select(
-        "device_id", "hour", F.max("top").over(Window.partitionBy("device_id").orderBy("hour").rowsBetween(*earlier)).alias("top"))
-    within = F.max("highest").over(Window.partitionBy("device_id", "hour").orderBy("landed_at").rowsBetween(*earlier))
-    return (seen.withColumn("within", within).join(hours, ["device_id", "hour"])
-            .select("device_id", "landed_at", "highest", F.greatest("within", "top").alias("highest_before")))
+def landing_state(batch: DataFrame, before: DataFrame) -> DataFrame:
+    """``landed_at``, ``highest`` and ``highest_before`` of every device after a batch."""
+    landed = (batch.select("device_id", "landed_at", "seq")
+              .union(before.select("device_id", "landed_at", "highest"))
+              .union(before.where("highest_before is not null").select(
+                  "device_id", F.timestamp_add("MICROSECOND", F.lit(-1), F.col("landed_at")), "highest_before")))
+    last = landed.groupBy("device_id").agg(F.max("landed_at").alias("_last"))
+    earlier = F.when(F.col("landed_at") < F.col("_last"), F.col("seq"))
+    return landed.join(last, "device_id").groupBy("device_id").agg(
+        F.max("landed_at").alias("landed_at"), F.max("seq").alias("highest"), F.max(earlier).alias("highest_before"))
+
+
+def with_late(lines: DataFrame, before: DataFrame) -> DataFrame:
+    """Add ``_late``, whether a line with a greater ``seq`` landed strictly
+    earlier, and ``_highest``, the device's greatest ``seq`` before the batch.
+
+    ``lines`` are the batch's first deliveries. The earliest landing of all
+    greater numbers is a running minimum within a bucket, and one over buckets.
+    """
+    greater = Window.unboundedPreceding, -1
+    within = Window.partitionBy("device_id", _BUCKET).orderBy(F.desc("seq")).rowsBetween(*greater)
+    over = Window.partitionBy("device_id").orderBy(F.desc(_BUCKET)).rowsBetween(*greater)
+    buckets = lines.groupBy("device_id", _BUCKET).agg(F.min("landed_at").alias("least"))
+    buckets = buckets.select("device_id", _BUCKET, F.min("least").over(over).alias("_over"))
+    state = before.select("device_id", F.col("landed_at").alias("_last"), F.col("highest").alias("_highest"), F.col("highest_before").alias("_earlier"))
+    at, seq = F.col("landed_at"), F.col("seq")
+    late = [F.least("_within", "_over") < at, (seq < F.col("_highest")) & (at > F.col("_last")), (seq < F.col("_earlier")) & (at >= F.col("_last"))]
+    return (lines.withColumn("_within", F.min("landed_at").over(within))
+            .join(buckets, ["device_id", _BUCKET]).join(state, "device_id", "left")
+            .withColumn("_late", F.greatest(*[F.coalesce(x, F.lit(False)) for x in late]))
+            .drop("_within", "_over", "_last", "_earlier"))
 
 
 def start_stream_ingest_frames(
@@ -105,14 +115,17 @@ def start_stream_ingest_frames(
         spark = batch.sparkSession
         before = load_state(spark, f"{root}/devices", batch_id, FRAME_STATE)
         seen = load_state(spark, f"{root}/seen", batch_id, "device_id string, start bigint, end bigint")
-        landed = landings(batch, before).persist(StorageLevel.MEMORY_AND_DISK)
-        lines = fr.first_deliveries(batch.withColumn(_BUCKET, position_bucket(F.col("seq"))), (_BUCKET,))
-        lines = (outside_ranges(lines, seen).join(landed.drop("highest"), ["device_id", "landed_at"])
-                 .withColumn("_late", F.coalesce(F.col("seq") < F.col("highest_before"), F.lit(False))))
-        lines = fr.localize_times(lines, devices).persist(StorageLevel.MEMORY_AND_DISK)
-        parsed = fr.with_items(lines.where("not _late").repartition("device_id", _BUCKET)).persist(StorageLevel.MEMORY_AND_DISK)
+        first = fr.first_deliveries(batch.withColumn(_BUCKET, position_bucket(F.col("seq"))), (_BUCKET,))
+        marked = fr.with_form(fr.localize_times(with_late(first, before), devices)).persist(StorageLevel.MEMORY_AND_DISK)
+        # Only numbers up to the greatest so far can have been seen.
+        known = F.coalesce(F.col("seq") <= F.col("_highest"), F.lit(False))
+        lines = marked.where(~known).unionByName(outside_ranges(marked.where(known), seen)).drop("_highest")
+        parsed = fr.with_frame_values(fr.with_items(lines.where("not _late"))).drop("_gen")
+        # The text is needed only where a line writes no reading.
+        parsed = parsed.withColumn("line", F.when(~F.col("ok"), F.col("line"))).persist(StorageLevel.MEMORY_AND_DISK)
         seeds = before.select("device_id", *_place_of_seeds(), F.col("_line_time").alias("received_at"), F.lit(False).alias("ok"), *fr.FIELD_COLUMNS, "_line_time")
         states = ingest.frame_states(parsed, seeds).persist(StorageLevel.MEMORY_AND_DISK)
+        ranges = seen.union(runs(lines)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _append_rows(ingest.frame_rows(states), before, offsets, table_path)
             late = lines.where("_late").select(
@@ -121,16 +134,14 @@ def start_stream_ingest_frames(
 
             kept = [*fr.FIELD_COLUMNS, "_line_time"]
             last = states.groupBy("device_id").agg(F.max_by(F.struct(*kept), "seq").alias("last"), F.coalesce(F.max("idx"), F.lit(0)).alias("new"))
-            order = landed.groupBy("device_id").agg(
-                F.max("landed_at").alias("landed_at"), F.max("highest").alias("highest"), F.max_by("highest_before", "landed_at").alias("highest_before"))
+            order = landing_state(batch, before)
             after = last.join(order, "device_id").join(before.select("device_id", "written"), "device_id", "left")
-            ranges = seen.union(lines.select("device_id", "seq", "seq"))
             save_state(merged_ranges(ranges), f"{root}/seen", batch_id)
             save_state(after.select(
                 "device_id", "last.*", (F.coalesce("written", F.lit(0)) + F.col("new")).alias("written"), "landed_at", "highest", "highest_before"),
                 f"{root}/devices", batch_id)
         finally:
-            for df in (states, parsed, lines, landed):
+            for df in (ranges, states, parsed, marked):
                 df.unpersist()
 
     return _start(frame_log, table_path, checkpoint, trigger, apply)
@@ -153,6 +164,7 @@ def start_stream_field_snapshots(
     """
 
     def apply(batch: DataFrame, batch_id: int, root: str, offsets: DataFrame) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         known = load_state(batch.sparkSession, root, batch_id, FIELD_STATE)
         new = batch.select("device_id").distinct().join(known, "device_id", "left_anti")
         before = known.unionByName(new.select("device_id", F.lit(started_at).cast("timestamp_ntz").alias("written_at")), allowMissingColumns=True)
@@ -178,7 +190,7 @@ def start_stream_field_snapshots(
                 "device_id", "last.*", "written_at", F.greatest("read", "last_seq").alias("last_seq"),
                 (F.coalesce("written", F.lit(0)) + F.coalesce("new", F.lit(0))).alias("written")), root, batch_id)
         finally:
-            for df in (kept, states, lines):
+            for df in (kept, states, lines, batch):
                 df.unpersist()
 
     return _start(field_log, table_path, checkpoint, trigger, apply)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from glasshouse import schemas
-from glasshouse.sources.tables import path_exists, table_path, without_stored
+from glasshouse.sources.tables import append_partitioned, path_exists, table_path, without_stored
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
@@ -47,7 +47,7 @@ def append_new_rows(df: DataFrame, path: str, keys: Sequence[str], date_col: str
     reads only the partitions between the batch's first and last date, so its
     cost follows the batch and not the whole history.
     """
-    without_stored(df, path, keys, date_col).write.mode("append").partitionBy(date_col).parquet(path)
+    append_partitioned(without_stored(df, path, keys, date_col), path, date_col)
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int, keys: Sequence[str]) -> None:

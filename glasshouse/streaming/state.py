@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glasshouse.operators.carry import assign_idx, fill_forward, position_bucket
@@ -47,6 +47,15 @@ def outside_ranges(rows: DataFrame, ranges: DataFrame, bucket: str = "_bucket")
     return filled.where(F.col("_row") & (F.col("_end").isNull() | (F.col("_end") < F.col("seq")))).drop("_row", "_end")
 
 
+def runs(rows: DataFrame, bucket: str = "_bucket") -> DataFrame:
+    """Ranges of consecutive ``seq`` among rows with distinct numbers, cut
+    where a bucket ends."""
+    place = F.row_number().over(Window.partitionBy("device_id", bucket).orderBy("seq"))
+    numbered = rows.select("device_id", bucket, "seq").withColumn("_run", F.col("seq") - place)
+    return (numbered.groupBy("device_id", bucket, "_run").agg(F.min("seq").alias("start"), F.max("seq").alias("end"))
+            .select("device_id", "start", "end"))
+
+
 def merged_ranges(ranges: DataFrame) -> DataFrame:
     """Ranges without overlaps, those that touch joined into one."""
     starts = ranges.join(ranges.select("device_id", (F.col("end") + 1).alias("start")), ["device_id", "start"], "left_anti")

@@ -13,7 +13,7 @@ from glasshouse.plans import streams
 from glasshouse.sources.tables import new_scratch_dir, read_path, read_table
 from glasshouse.streaming.ingest import start_stream_field_snapshots, start_stream_ingest_frames
 from glasshouse.streaming.io import run_until_caught_up
-from glasshouse.streaming.state import merged_ranges, outside_ranges
+from glasshouse.streaming.state import merged_ranges, outside_ranges, runs
 from tests import brute
 from tests.compare import normalize, spark_rows
 
@@ -126,3 +126,28 @@ def test_stream_continues_stored_numbering(spark, sf0001):
     streamed = table.filter(F.col("idx") > 0).groupBy("device_id").agg(F.min("idx").alias("lo"), F.max("idx").alias("hi"))
     for r in streamed.collect():
         assert r.hi > stored.get(r.device_id, 0)
+
+
+def test_frame_stream_cut_between_lines_that_land_together(spark):
+    """A line may be late against an earlier batch, not against one that landed
+    with it; a batch writes one file for each date, whatever its devices."""
+    work = new_scratch_dir(spark, "cut-landing")
+    at = [dt.datetime(2024, 5, 6, 7, 0, s) for s in range(3)]
+    devices = spark.createDataFrame([], "device_id string, log_clock string")
+    # Lines made up for this test: (seq, landing) of every device, for each batch.
+    for k, part in enumerate([[(1, 0), (5, 1)], [(3, 1), (4, 2), (5, 2), (6, 2), (2, 2)]]):
+        rows = [(f"n{d}", seq, at[0], f"Ground1: {seq}", at[t]) for d in range(12) for seq, t in part]
+        spark.createDataFrame(rows, schemas.FRAME_LOG).coalesce(1).write.parquet(f"{work}/in/part-{k}")
+        stream = spark.readStream.schema(schemas.FRAME_LOG).parquet(f"{work}/in/part-{{{','.join(map(str, range(k + 1)))}}}")
+        run_until_caught_up(lambda: start_stream_ingest_frames(stream, devices, f"{work}/t", f"{work}/r", f"{work}/cp"))
+        assert len(read_path(spark, f"{work}/t", "readings").inputFiles()) == k + 1
+    got = read_path(spark, f"{work}/t", "readings").orderBy("device_id", "idx").collect()
+    assert [(r.idx, r.ground1) for r in got] == [(1, 1), (2, 5), (3, 3), (4, 6)] * 12
+    late = spark.read.parquet(f"{work}/r").where("reason = 'late'").collect()
+    assert sorted({r.seq for r in late}) == [2, 4] and len(late) == 24
+
+
+def test_runs_of_numbers(spark):
+    rows = spark.createDataFrame([(d, s) for d in "ab" for s in (1, 2, 3, 7, 65_535, 65_536)], "device_id string, seq long")
+    got = runs(rows.withColumn("_bucket", position_bucket(F.col("seq"))))
+    assert sorted(map(tuple, got.collect())) == [(d, *r) for d in "ab" for r in ((1, 3), (7, 7), (65_535, 65_535), (65_536, 65_536))]
